@@ -1,0 +1,3 @@
+SELECT patient_id, doctor_id, full_date, disease_name, appointment_count, no_show_count,
+       billing_amount
+FROM fact

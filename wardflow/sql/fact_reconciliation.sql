@@ -1,0 +1,7 @@
+SELECT (SELECT count(*) FROM clean_appointments) AS validated_appointments,
+       (SELECT CAST(coalesce(sum(appointment_count), 0) AS BIGINT) FROM fact) AS fact_appointments,
+       (SELECT count(*) FROM clean_appointments WHERE status = 'NO_SHOW') AS validated_no_shows,
+       (SELECT CAST(coalesce(sum(no_show_count), 0) AS BIGINT) FROM fact) AS fact_no_shows,
+       (SELECT CAST(coalesce(sum(CAST(amount AS DECIMAL(20,2))), 0) AS DECIMAL(22,2))
+          FROM clean_billing) AS validated_amount,
+       (SELECT CAST(coalesce(sum(billing_amount), 0) AS DECIMAL(22,2)) FROM fact) AS fact_amount
