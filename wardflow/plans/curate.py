@@ -45,10 +45,15 @@ def patient_states(patients_raw: DataFrame) -> DataFrame:
         F.coalesce(F.col("r.city"), F.lit(UNKNOWN)).alias("city"))
 
 
+def patient_history(patients_raw: DataFrame) -> DataFrame:
+    """Patient versions (without surrogate keys), with the opening batch's load_ts."""
+    return scd2_versions(patient_states(patients_raw), "patient_id", ["city", "age"])
+
+
 def dim_patient(patients_raw: DataFrame) -> DataFrame:
     """Patient history: a new version whenever the validated city or age changes."""
-    versions = scd2_versions(patient_states(patients_raw), "patient_id", ["city", "age"])
-    keyed = assign_keys(versions, "patient_sk", ["patient_id"], batch="load_ts")
+    keyed = assign_keys(patient_history(patients_raw), "patient_sk", ["patient_id"],
+                        batch="load_ts")
     return keyed.select("patient_sk", "patient_id", "name", "gender", "age", "city",
                         "start_date", "end_date", "is_current")
 
@@ -115,39 +120,36 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
 
 # ------------------------------------------------------------------ fact
 
-def build_fact(validated: Validated, dim_pat: DataFrame, dim_doc: DataFrame,
-               dim_diag: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The visit fact, one row per (patient, doctor, date, diagnosis).
+def build_fact(validated: Validated, calendar: DataFrame) -> DataFrame:
+    """The visit fact by natural keys, one row per (patient, doctor, date, disease).
 
-    1. Appointments join the current patient and doctor rows and the
-       calendar; others drop out.
+    1. An appointment joins when its patient and doctor have current
+       dimension rows (every validated patient and doctor has exactly one)
+       and its date is in the calendar; others drop out.
     2. Each (patient, doctor, date) counts its appointments and no-shows.
     3. It fans out to one row per distinct disease of the patient (or one row
        with no disease). Counts go on the row with the smallest disease, so
        nothing is counted twice.
     4. The patient's bills of that day are summed once and go on the
        patient-day's row with the smallest (doctor_id, disease).
-
-    Rows carry both natural keys and the dimensions' surrogate keys.
     """
-    cur_pat = dim_pat.filter("is_current").select("patient_id", "patient_sk")
-    cur_doc = dim_doc.filter("is_current").select("doctor_id", "doctor_sk")
-    cal = F.broadcast(calendar.select(F.col("full_date").alias("appointment_date"), "date_sk"))
+    patients = validated.patients.select("patient_id")
+    doctors = validated.doctors.select("doctor_id")
+    # The calendar has a fixed 1,000 rows, so broadcasting it is always safe.
+    cal = F.broadcast(calendar.select(F.col("full_date").alias("appointment_date")))
 
     visits = (validated.appointments
               .select("appointment_id", "patient_id", "doctor_id", "appointment_date", "status")
-              .join(cal, "appointment_date")
-              .join(cur_pat, "patient_id")
-              .join(cur_doc, "doctor_id"))
-    # Validated appointment ids are unique and each joins one current
-    # patient row and one current doctor row, so a row count is the number
-    # of distinct appointments without a second aggregation pass.
-    groups = visits.groupBy("patient_id", "patient_sk", "doctor_id", "doctor_sk",
-                            "appointment_date", "date_sk").agg(
+              .join(cal, "appointment_date", "left_semi")
+              .join(patients, "patient_id", "left_semi")
+              .join(doctors, "doctor_id", "left_semi"))
+    # Validated appointment ids are unique, so a row count is the number of
+    # distinct appointments without a second aggregation pass.
+    groups = visits.groupBy("patient_id", "doctor_id", "appointment_date").agg(
         F.count(F.lit(1)).alias("appointment_count"),
         F.sum(F.when(F.col("status") == "NO_SHOW", 1).otherwise(0)).alias("no_show_count"))
     # The patient-day's smallest doctor, and the patient's smallest disease:
-    # both windows hold one patient-day's doctors or one patient's diseases.
+    # one window holds a patient-day's doctors, the other a patient's diseases.
     groups = groups.withColumn(
         "_min_doctor", F.min("doctor_id").over(Window.partitionBy("patient_id", "appointment_date")))
     diseases = (validated.medical.select("patient_id", F.col("disease").alias("disease_name"))
@@ -163,40 +165,44 @@ def build_fact(validated: Validated, dim_pat: DataFrame, dim_doc: DataFrame,
               .join(day_bills, ["patient_id", "appointment_date"], "left"))
     counts_here = F.col("disease_name").eqNullSafe(F.col("_min_disease"))
     bill_here = counts_here & (F.col("doctor_id") == F.col("_min_doctor"))
-    diag = dim_diag.select("disease_name", "diagnosis_sk")
-    return (fanned.join(diag, "disease_name", "left")
-            .select(
-                "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk",
-                "patient_id", "doctor_id", F.col("appointment_date").alias("full_date"),
-                "disease_name",
-                F.when(counts_here, F.col("appointment_count")).otherwise(0)
-                .cast("bigint").alias("appointment_count"),
-                F.when(counts_here, F.col("no_show_count")).otherwise(0)
-                .cast("bigint").alias("no_show_count"),
-                F.when(bill_here, F.coalesce("_day_amount", F.lit(0.0))).otherwise(0.0)
-                .cast("decimal(12,2)").alias("billing_amount")))
+    return fanned.select(
+        "patient_id", "doctor_id", F.col("appointment_date").alias("full_date"), "disease_name",
+        F.when(counts_here, F.col("appointment_count")).otherwise(0)
+        .cast("bigint").alias("appointment_count"),
+        F.when(counts_here, F.col("no_show_count")).otherwise(0)
+        .cast("bigint").alias("no_show_count"),
+        F.when(bill_here, F.coalesce("_day_amount", F.lit(0.0))).otherwise(0.0)
+        .cast("decimal(12,2)").alias("billing_amount"))
 
 
-def with_fact_keys(fact: DataFrame) -> DataFrame:
-    """fact_sk, numbered afresh at each rebuild in a repeatable order."""
-    return assign_keys(fact, "fact_sk", ["patient_id", "doctor_id", "full_date", "disease_name"])
+def keyed_fact(fact: DataFrame, dim_pat: DataFrame, dim_doc: DataFrame,
+               dim_diag: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The fact as stored: surrogate keys of the current dimension rows, the
+    calendar and the diagnosis, plus fact_sk numbered afresh at each rebuild."""
+    cur_pat = dim_pat.filter("is_current").select("patient_id", "patient_sk")
+    cur_doc = dim_doc.filter("is_current").select("doctor_id", "doctor_sk")
+    cal = F.broadcast(calendar.select("full_date", "date_sk"))
+    diag = dim_diag.select("disease_name", "diagnosis_sk")
+    joined = (fact.join(cur_pat, "patient_id").join(cur_doc, "doctor_id").join(cal, "full_date")
+              .join(diag, "disease_name", "left"))
+    keyed = assign_keys(joined, "fact_sk", ["patient_id", "doctor_id", "full_date", "disease_name"])
+    return keyed.select("fact_sk", "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk",
+                        "appointment_count", "no_show_count", "billing_amount")
 
 
 @dataclass
 class Curated:
-    dim_patient: DataFrame
-    dim_doctor: DataFrame
-    dim_diagnosis: DataFrame
+    """Star schema tables; `fact` carries natural keys, `patients` is the
+    keyless patient history the KPIs read current names from."""
+
+    patients: DataFrame
+    doctors: DataFrame
     dim_date: DataFrame
     fact: DataFrame
 
 
 def curate_all(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> Curated:
-    """Dimensions, calendar and fact from the raw patient history and the
-    validated tables."""
-    dp = dim_patient(patients_raw)
-    dd = dim_doctor(validated.doctors)
-    dg = dim_diagnosis(validated.medical)
+    """Patient history, doctors, calendar and the natural-key fact."""
     cal = dim_date(spark)
-    fact = build_fact(validated, dp, dd, dg, cal)
-    return Curated(dp, dd, dg, cal, fact)
+    return Curated(patient_history(patients_raw), validated.doctors, cal,
+                   build_fact(validated, cal))

@@ -21,18 +21,28 @@ RISK_MEDIUM_VISITS = (4, 8)
 ROW_RISK_AMOUNT = 5000
 
 
+def _current(dim: DataFrame) -> DataFrame:
+    return dim.filter("is_current") if "is_current" in dim.columns else dim
+
+
 def _with_patient(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    pat = dim_patient.select("patient_sk", "patient_id", "name")
-    return fact.drop("patient_id", "name").join(pat, "patient_sk")
+    """Fact rows with their patient's current dimension row.
+
+    Every fact row references the current version of its patient, so joining
+    the current rows on the natural key is the surrogate-key join.
+    """
+    pat = _current(dim_patient).select("patient_id", "name")
+    return fact.join(pat, "patient_id")
 
 
 def _with_doctor(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
-    return fact.join(dim_doctor.select("doctor_sk", "doctor_name"), "doctor_sk")
+    return fact.join(_current(dim_doctor).select("doctor_id", "doctor_name"), "doctor_id")
 
 
 def _with_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     # The calendar has a fixed 1,000 rows, so broadcasting it is always safe.
-    return fact.join(F.broadcast(dim_date.select("date_sk", "year", "month")), "date_sk")
+    cal = dim_date.select("full_date", "year", "month")
+    return fact.join(F.broadcast(cal), "full_date")
 
 
 def _patient_totals(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:

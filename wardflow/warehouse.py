@@ -132,12 +132,12 @@ def fact_healthcare(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_patient_360(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.patient_360(c.fact, c.dim_patient)
+    return kp.patient_360(c.fact, c.patients)
 
 
 def kpi_risk_index(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.risk_index(c.fact, c.dim_patient)
+    return kp.risk_index(c.fact, c.patients)
 
 
 def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -147,17 +147,17 @@ def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_noshows(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.noshows(c.fact, c.dim_doctor)
+    return kp.noshows(c.fact, c.doctors)
 
 
 def kpi_patient_360_v1(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.patient_rows(c.fact, c.dim_patient)
+    return kp.patient_rows(c.fact, c.patients)
 
 
 def kpi_risk_index_v1(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.row_risk(c.fact, c.dim_patient)
+    return kp.row_risk(c.fact, c.patients)
 
 
 def kpi_revenue_v1(spark: SparkSession, root: str) -> DataFrame:
@@ -167,12 +167,12 @@ def kpi_revenue_v1(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_noshows_v1(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.missed(c.fact, c.dim_doctor)
+    return kp.missed(c.fact, c.doctors)
 
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     _, c = _curated(spark, root)
-    return kp.risk_tier_distribution(c.fact, c.dim_patient)
+    return kp.risk_tier_distribution(c.fact, c.patients)
 
 
 # ------------------------------------------------------------- anomalies
