@@ -81,13 +81,8 @@ def dim_doctor(doctors: DataFrame) -> DataFrame:
 def dim_diagnosis(medical: DataFrame) -> DataFrame:
     """One row per disease name, with the greatest chronic flag of the batch
     that first validated it."""
-    first = medical.groupBy("disease").agg(
-        F.max(F.struct(batch_order(earliest_first=True).alias("o"),
-                       F.col("chronic_flag"), F.col("load_ts"))).alias("f"))
-    rows = first.select(F.col("disease").alias("disease_name"),
-                        F.col("f.chronic_flag").alias("chronic_flag"),
-                        F.col("f.load_ts").alias("load_ts"))
-    keyed = assign_keys(rows, "diagnosis_sk", ["disease_name"], batch="load_ts")
+    keyed = assign_keys(dim_diagnosis_rows(medical), "diagnosis_sk", ["disease_name"],
+                        batch="load_ts")
     return keyed.select("diagnosis_sk", "disease_name", "chronic_flag")
 
 
@@ -206,3 +201,103 @@ def curate_all(spark: SparkSession, patients_raw: DataFrame, validated: Validate
     cal = dim_date(spark)
     return Curated(patient_history(patients_raw), validated.doctors, cal,
                    build_fact(validated, cal))
+
+
+# ------------------------------------------------- incremental curation
+#
+# A refresh applies new raw batches to stored dimensions. Existing rows keep
+# their surrogate keys; new rows are numbered after the previous maximum in
+# (batch, md5, identity) order, so the stored tables equal the one-shot
+# history functions above.
+
+def _max_key(dim: DataFrame | None, key: str) -> int:
+    """The largest surrogate key in use: one scalar, read on the driver."""
+    if dim is None:
+        return 0
+    row = dim.agg(F.max(key)).first()
+    return int(row[0]) if row and row[0] is not None else 0
+
+
+def run_patient_states(patients_raw: DataFrame, validated_patients: DataFrame) -> DataFrame:
+    """Per (patient, batch) of the run's rows: the validated state after that
+    batch. Gender never changes after insert, so it comes from the validated
+    table after the run."""
+    rows = patients_raw.filter(F.col("patient_id").isNotNull())
+    per_batch = rows.groupBy("patient_id", "load_ts").agg(
+        F.max(F.struct("name", "gender", "age", "city")).alias("r"))
+    genders = validated_patients.select("patient_id", "gender")
+    return per_batch.join(genders, "patient_id").select(
+        "patient_id", "load_ts",
+        F.coalesce(F.col("r.name"), F.lit(UNKNOWN)).alias("name"),
+        "gender",
+        whole_age(F.col("r.age")).alias("age"),
+        F.coalesce(F.col("r.city"), F.lit(UNKNOWN)).alias("city"))
+
+
+STORED_PATIENT_COLUMNS = ["patient_sk", "patient_id", "name", "gender", "age", "city",
+                          "start_date", "end_date", "is_current", "start_ts"]
+
+
+def merge_dim_patient(dim: DataFrame | None, states: DataFrame) -> DataFrame:
+    """Apply the run's patient states to the stored patient dimension.
+
+    Only patients touched by the run are re-versioned: their current row is
+    put in front of their new states and the history rule runs over that
+    short sequence. The stored dimension keeps `start_ts`, the load time of
+    the batch that opened each version.
+    """
+    fresh = states.withColumn("patient_sk", F.lit(None).cast("bigint"))
+    if dim is None:
+        combined = fresh
+        untouched = None
+    else:
+        touched = states.select("patient_id").distinct()
+        current = dim.filter("is_current").join(touched, "patient_id", "left_semi")
+        combined = current.select("patient_id", F.col("start_ts").alias("load_ts"), "name",
+                                  "gender", "age", "city", "patient_sk").unionByName(fresh)
+        untouched = dim.join(current.select("patient_sk"), "patient_sk", "left_anti")
+    versions = scd2_versions(combined, "patient_id", ["city", "age"]) \
+        .withColumnRenamed("load_ts", "start_ts")
+    kept = versions.filter(F.col("patient_sk").isNotNull())
+    new = assign_keys(versions.filter(F.col("patient_sk").isNull()).drop("patient_sk"),
+                      "patient_sk", ["patient_id"], batch="start_ts",
+                      start=_max_key(dim, "patient_sk"))
+    out = kept.select(*STORED_PATIENT_COLUMNS).unionByName(new.select(*STORED_PATIENT_COLUMNS))
+    return out if untouched is None else untouched.select(*STORED_PATIENT_COLUMNS).unionByName(out)
+
+
+STORED_DOCTOR_COLUMNS = ["doctor_sk", "doctor_id", "doctor_name", "specialization",
+                         "start_date", "end_date", "is_current"]
+
+
+def merge_dim_doctor(dim: DataFrame | None, doctors: DataFrame) -> DataFrame:
+    """Add a version for every validated doctor without one. Validated doctors
+    are insert-only, so an existing doctor's specialization never differs."""
+    new = doctors if dim is None else doctors.join(dim.select("doctor_id"), "doctor_id", "left_anti")
+    rows = new.select("doctor_id", "doctor_name", "specialization", "load_ts",
+                      F.to_date("load_ts").alias("start_date"),
+                      F.lit(None).cast("date").alias("end_date"), F.lit(True).alias("is_current"))
+    keyed = assign_keys(rows, "doctor_sk", ["doctor_id"], batch="load_ts",
+                        start=_max_key(dim, "doctor_sk")).select(*STORED_DOCTOR_COLUMNS)
+    return keyed if dim is None else dim.select(*STORED_DOCTOR_COLUMNS).unionByName(keyed)
+
+
+def merge_dim_diagnosis(dim: DataFrame | None, new_medical: DataFrame) -> DataFrame:
+    """Add diseases first seen among the run's newly validated medical rows."""
+    first = dim_diagnosis_rows(new_medical)
+    if dim is not None:
+        first = first.join(dim.select("disease_name"), "disease_name", "left_anti")
+    keyed = assign_keys(first, "diagnosis_sk", ["disease_name"], batch="load_ts",
+                        start=_max_key(dim, "diagnosis_sk"))
+    cols = ["diagnosis_sk", "disease_name", "chronic_flag"]
+    return keyed.select(*cols) if dim is None else dim.select(*cols).unionByName(keyed.select(*cols))
+
+
+def dim_diagnosis_rows(medical: DataFrame) -> DataFrame:
+    """Per disease: its first batch and the greatest flag among that batch's rows."""
+    first = medical.groupBy("disease").agg(
+        F.max(F.struct(batch_order(earliest_first=True).alias("o"),
+                       F.col("chronic_flag"), F.col("load_ts"))).alias("f"))
+    return first.select(F.col("disease").alias("disease_name"),
+                        F.col("f.chronic_flag").alias("chronic_flag"),
+                        F.col("f.load_ts").alias("load_ts"))

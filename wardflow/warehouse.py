@@ -18,8 +18,10 @@ from wardflow.plans import errors as er
 from wardflow.plans import kpis as kp
 from wardflow.plans import profile as pr
 from wardflow.plans import reconcile as rc
+from wardflow.plans import refresh as rf
 from wardflow.plans import validate as va
 from wardflow.sources import csv_lines as cl
+from wardflow.session import fresh_dir
 from wardflow.sources.raw import RawTables, read_consumed_files, read_landed_lines
 
 
@@ -347,3 +349,38 @@ def csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
     return cl.malformed_lines(read_landed_lines(spark, root))
+
+
+# ----------------------------------------------------- stored warehouse
+
+def _fresh_warehouse(spark: SparkSession, name: str) -> rf.Warehouse:
+    return rf.Warehouse(spark, fresh_dir(spark, name))
+
+
+def clean_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Clean every raw batch into a new stored warehouse; rows per table."""
+    w = _fresh_warehouse(spark, "clean-warehouse")
+    w.refresh(_raw(spark, root), curate=False, detect=False)
+    return w.row_counts(rf.VALIDATED_TABLES + ["error_log"])
+
+
+def load_curated(spark: SparkSession, root: str) -> DataFrame:
+    """Clean and curate every raw batch into a new stored warehouse; rows of
+    the dimensions, calendar and fact."""
+    w = _fresh_warehouse(spark, "load-curated")
+    w.refresh(_raw(spark, root), curate=True, detect=False)
+    return w.row_counts(rf.CURATED_TABLES)
+
+
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The scheduled refresh on top of the earlier ones.
+
+    The files listed in consumed_files were cleaned by earlier refreshes, so
+    they are replayed first as one run; the scheduled refresh then applies
+    only the files that are still pending, behind the has-data gate.
+    """
+    w = _fresh_warehouse(spark, "incremental-refresh")
+    raw = _raw(spark, root)
+    w.refresh(raw, only_files=read_consumed_files(spark, root))
+    w.refresh(raw)
+    return w.row_counts(rf.VALIDATED_TABLES + ["error_log"] + rf.CURATED_TABLES + ["anomaly_log"])
