@@ -23,6 +23,8 @@ from wardflow.plans import validate as va
 from wardflow.sources import csv_lines as cl
 from wardflow.session import fresh_dir
 from wardflow.sources.raw import RawTables, read_consumed_files, read_landed_lines
+from wardflow.streaming import feeds as sf
+from wardflow.streaming import ingest as si
 
 
 def _raw(spark: SparkSession, root: str) -> RawTables:
@@ -384,3 +386,50 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     w.refresh(raw, only_files=read_consumed_files(spark, root))
     w.refresh(raw)
     return w.row_counts(rf.VALIDATED_TABLES + ["error_log"] + rf.CURATED_TABLES + ["anomaly_log"])
+
+
+# ------------------------------------------------------------ streaming
+
+def stream_clean_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the five raw feeds as streams; rows per validated table and errors."""
+    cleaners = sf.clean_feeds(spark, root, fresh_dir(spark, "stream-clean-feeds"))
+    return sf.feed_counts(spark, cleaners)
+
+
+def stream_error_log(spark: SparkSession, root: str) -> DataFrame:
+    """The error log built by three exactly-once streams over the raw feeds."""
+    work = fresh_dir(spark, "stream-error-log")
+    outs = []
+    for feed in ("patients", "appointments", "billing"):
+        out = f"{work}/{feed}/rows"
+        sf.error_stream(spark, root, feed, out, f"{work}/{feed}/_checkpoint").awaitTermination()
+        outs.append(out)
+    parts = [spark.read.parquet(o) for o in outs]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("table_name", "error_type", "record_data", "error_time")
+
+
+def stream_doctor_overload(spark: SparkSession, root: str) -> DataFrame:
+    """Overloaded doctor-days kept up to date as appointment rows stream in."""
+    query, cleaner = sf.run_feed_stream(spark, root, "appointments",
+                                        fresh_dir(spark, "stream-doctor-overload"),
+                                        on_state=sf.overload_on_state)
+    query.awaitTermination()
+    return cleaner.store.read("overloaded_days")
+
+
+def stream_billing_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly bill counts and amounts kept up to date as bills stream in."""
+    query, cleaner = sf.run_feed_stream(spark, root, "billing",
+                                        fresh_dir(spark, "stream-billing-month-totals"),
+                                        on_state=sf.month_totals_on_state)
+    query.awaitTermination()
+    return cleaner.store.read("month_totals")
+
+
+def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed CSV lines into raw tables; one summary row per file."""
+    loader = si.ingest_landed_lines(spark, root, fresh_dir(spark, "ingest-feeds"))
+    return loader.summary().select("feed", "src_file", "load_ts", "rows_loaded", "rows_skipped")
