@@ -433,3 +433,12 @@ def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Stream the landed CSV lines into raw tables; one summary row per file."""
     loader = si.ingest_landed_lines(spark, root, fresh_dir(spark, "ingest-feeds"))
     return loader.summary().select("feed", "src_file", "load_ts", "rows_loaded", "rows_skipped")
+
+
+def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Train a no-show model on visits before 2026 and score the 2026 visits."""
+    from wardflow.plans import propensity as pp
+    raw = _raw(spark, root)
+    model_path = f"{fresh_dir(spark, 'noshow-model')}/model"
+    return pp.train_and_score(va.clean_appointments(raw.appointments),
+                              va.clean_patients(raw.patients), model_path)
