@@ -16,6 +16,7 @@ from wardflow.plans import anomalies as an
 from wardflow.plans import curate as cu
 from wardflow.plans import errors as er
 from wardflow.plans import kpis as kp
+from wardflow.plans import literal as lt
 from wardflow.plans import profile as pr
 from wardflow.plans import reconcile as rc
 from wardflow.plans import refresh as rf
@@ -442,3 +443,24 @@ def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
     model_path = f"{fresh_dir(spark, 'noshow-model')}/model"
     return pp.train_and_score(va.clean_appointments(raw.appointments),
                               va.clean_patients(raw.patients), model_path)
+
+
+# ---------------------------------------------- as the source script does
+
+def clean_patients_literal(spark: SparkSession, root: str) -> DataFrame:
+    return lt.clean_patients_literal(_raw(spark, root).patients)
+
+
+def dim_patient_literal(spark: SparkSession, root: str) -> DataFrame:
+    return lt.dim_patient_literal(_raw(spark, root).patients)
+
+
+def fact_healthcare_literal(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    return lt.fact_literal(spark, raw.patients, va.validate_all(raw))
+
+
+def kpi_patient_360_literal(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    fact = lt.fact_literal(spark, raw.patients, va.validate_all(raw))
+    return lt.patient_360_literal(fact, lt.dim_patient_literal(raw.patients))
