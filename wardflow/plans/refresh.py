@@ -22,6 +22,7 @@ over the same pending files and overwrites its partial folders.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,21 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
+def in_parallel(steps: dict) -> dict:
+    """Run independent steps (each submits its own Spark jobs) side by side.
+
+    Spark schedules jobs from several threads of one application together,
+    so small writes that would each leave most cores idle share the cluster.
+    The first failure is raised once every step has finished.
+    """
+    if len(steps) == 1:
+        name, fn = next(iter(steps.items()))
+        return {name: fn()}
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = {name: pool.submit(fn) for name, fn in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def stored_error_rows(patients: DataFrame, appointments: DataFrame, billing: DataFrame,
                       run_ts: dt.datetime) -> DataFrame:
     """Error rows as stored: the payload as a semi-structured VARIANT, and
@@ -129,54 +145,70 @@ class Warehouse:
         if not any(counts.values()):
             return RunOutcome(last, True, counts)
 
-        frozen = {f: store.write(df, f"staging_{f}", run) for f, df in pending.items()}
-
-        store.write(stored_error_rows(frozen["patients"], frozen["appointments"],
-                                      frozen["billing"], run_ts), "error_log", run)
-
-        validated = {}
-        for feed, f in FEEDS.items():
-            before = store.read(f.validated_table, as_of=last)
+        frozen = in_parallel({f: (lambda f=f, df=df: store.write(df, f"staging_{f}", run))
+                              for f, df in pending.items()})
+
+        def errors():
+            return store.write(stored_error_rows(frozen["patients"], frozen["appointments"],
+                                                 frozen["billing"], run_ts), "error_log", run)
+
+        def consumed():
+            parts = [df.select(F.col("src_file").alias("file_path")).distinct()
+                     .select("file_path", F.lit(feed).alias("feed")) for feed, df in frozen.items()]
+            union = parts[0]
+            for p in parts[1:]:
+                union = union.unionByName(p)
+            return store.write(union.select(
+                "file_path", "feed", F.lit(run).cast("bigint").alias("batch_id"),
+                F.lit(run_ts).cast("timestamp_ntz").alias("consumed_ts")), "consumed_files", run)
+
+        def merge(feed):
+            table = FEEDS[feed].validated_table
+            before = store.read(table, as_of=last)
             if before is not None and counts[feed] == 0:
-                validated[f.validated_table] = before
-                continue
-            merged = _CLEANERS[feed](frozen[feed], before)
-            validated[f.validated_table] = store.write(merged, f.validated_table, run)
-        v = va.Validated(validated["patients"], validated["doctors"], validated["appointments"],
-                         validated["billing"], validated["medical_records"])
+                return before
+            return store.write(_CLEANERS[feed](frozen[feed], before), table, run)
+
+        steps = {feed: (lambda feed=feed: merge(feed)) for feed in FEEDS}
+        steps["_errors"] = errors
+        steps["_consumed"] = consumed
+        done = in_parallel(steps)
+        v = va.Validated(done["patients"], done["doctors"], done["appointments"],
+                         done["billing"], done["medical"])
 
+        later = {}
         if curate:
-            self._curate(frozen, v, last, run)
+            later["curate"] = lambda: self._curate(frozen, v, last, run)
         if detect:
-            store.write(an.anomaly_log(v.billing, v.appointments, run_ts), "anomaly_log", run)
-
-        consumed = None
-        for feed, df in frozen.items():
-            part = df.select(F.col("src_file").alias("file_path")).distinct().select(
-                "file_path", F.lit(feed).alias("feed"), F.lit(run).cast("bigint").alias("batch_id"),
-                F.lit(run_ts).cast("timestamp_ntz").alias("consumed_ts"))
-            consumed = part if consumed is None else consumed.unionByName(part)
-        store.write(consumed, "consumed_files", run)
+            later["detect"] = lambda: store.write(
+                an.anomaly_log(v.billing, v.appointments, run_ts), "anomaly_log", run)
+        if later:
+            in_parallel(later)
         store.commit(run, run_ts)
         return RunOutcome(run, False, counts)
 
     def _curate(self, frozen: dict[str, DataFrame], v: va.Validated, last: int, run: int) -> None:
         store = self.store
-        states = cu.run_patient_states(frozen["patients"], v.patients)
-        dim_patient = store.write(cu.merge_dim_patient(store.read("dim_patient", last), states),
-                                  "dim_patient", run)
-        dim_doctor = store.write(cu.merge_dim_doctor(store.read("dim_doctor", last), v.doctors),
-                                 "dim_doctor", run)
         run_batches = frozen["medical"].select("load_ts").distinct()
         new_medical = v.medical.join(run_batches, "load_ts", "left_semi")
-        dim_diagnosis = store.write(
-            cu.merge_dim_diagnosis(store.read("dim_diagnosis", last), new_medical),
-            "dim_diagnosis", run)
-        calendar = store.read("dim_date", last)
-        if calendar is None:
-            calendar = store.write(cu.dim_date(self.spark), "dim_date", run)
-        fact = cu.keyed_fact(cu.build_fact(v, calendar), dim_patient, dim_doctor,
-                             dim_diagnosis, calendar)
+
+        def calendar():
+            existing = store.read("dim_date", last)
+            return existing if existing is not None else \
+                store.write(cu.dim_date(self.spark), "dim_date", run)
+
+        dims = in_parallel({
+            "patient": lambda: store.write(cu.merge_dim_patient(
+                store.read("dim_patient", last),
+                cu.run_patient_states(frozen["patients"], v.patients)), "dim_patient", run),
+            "doctor": lambda: store.write(cu.merge_dim_doctor(store.read("dim_doctor", last),
+                                                              v.doctors), "dim_doctor", run),
+            "diagnosis": lambda: store.write(cu.merge_dim_diagnosis(
+                store.read("dim_diagnosis", last), new_medical), "dim_diagnosis", run),
+            "calendar": calendar,
+        })
+        fact = cu.keyed_fact(cu.build_fact(v, dims["calendar"]), dims["patient"], dims["doctor"],
+                             dims["diagnosis"], dims["calendar"])
         store.write(fact, "fact_healthcare", run)
 
     # ------------------------------------------------------------ views
