@@ -33,6 +33,7 @@ from wardflow.plans import curate as cu
 from wardflow.plans import errors as er
 from wardflow.plans import validate as va
 from wardflow.plans.store import TableStore
+from wardflow.session import work_root
 from wardflow.schemas import FEEDS, VALIDATED_SCHEMAS
 
 VALIDATED_TABLES = ["patients", "doctors", "appointments", "billing", "medical_records"]
@@ -104,26 +105,46 @@ class Warehouse:
             out = out.unionByName(p)
         return out.distinct()
 
-    def pending(self, raw, earlier: DataFrame | None = None) -> dict[str, DataFrame]:
+    def pending_files(self, raw, earlier: DataFrame | None = None,
+                      only_files: DataFrame | None = None) -> DataFrame:
+        """One row per raw file not yet consumed: feed, src_file, first load
+        time and rows. Only two columns of each raw table are read, and files
+        are few next to rows."""
         consumed = self.consumed(earlier)
+        parts = []
+        for feed in FEEDS:
+            files = raw[feed].groupBy("src_file").agg(
+                F.min("load_ts").alias("load_ts"), F.count(F.lit(1)).alias("rows"))
+            parts.append(files.select(F.lit(feed).alias("feed"), "src_file", "load_ts", "rows"))
+        files = parts[0]
+        for p in parts[1:]:
+            files = files.unionByName(p)
+        if consumed is not None:
+            files = files.join(consumed.withColumnRenamed("file_path", "src_file"),
+                               "src_file", "left_anti")
+        if only_files is not None:
+            files = files.join(only_files.select(F.col("file_path").alias("src_file")).distinct(),
+                               "src_file", "left_semi")
+        return files
+
+    def pending(self, raw, files: DataFrame, starts: dict) -> dict[str, DataFrame]:
+        """The raw rows of the pending files, per feed.
+
+        The earliest load time of a feed's pending files is a plain filter on
+        load_ts, which the parquet scan uses to skip row groups of older
+        loads; the file list then picks the exact rows.
+        """
         out = {}
         for feed in FEEDS:
             rows = raw[feed]
-            if consumed is not None:
-                rows = rows.join(consumed.withColumnRenamed("file_path", "src_file"),
-                                 "src_file", "left_anti")
-            out[feed] = rows
+            if starts.get(feed) is None:
+                out[feed] = rows.limit(0)
+                continue
+            mine = files.filter(F.col("feed") == feed).select("src_file")
+            out[feed] = rows.filter(F.col("load_ts") >= F.lit(starts[feed])) \
+                .join(mine, "src_file", "left_semi")
         return out
 
-    def pending_counts(self, pending: dict[str, DataFrame]) -> dict[str, int]:
-        """Pending rows per feed, in one small job: files are counted, not rows shipped."""
-        parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(f).alias("feed"), "n")
-                 for f, df in pending.items()]
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionByName(p)
-        return {r["feed"]: int(r["n"]) for r in union.collect()}
-
     # --------------------------------------------------------- refresh
     def refresh(self, raw, run_ts: dt.datetime | None = None, curate: bool = True,
                 detect: bool = True, earlier_consumed: DataFrame | None = None,
@@ -135,15 +156,16 @@ class Warehouse:
         """
         run_ts = run_ts or _now()
         store = self.store
+        work_root(self.spark)
         last = store.last_committed()
         run = last + 1
-        pending = self.pending(raw, earlier_consumed)
-        if only_files is not None:
-            keep = only_files.select(F.col("file_path").alias("src_file")).distinct()
-            pending = {f: df.join(keep, "src_file", "left_semi") for f, df in pending.items()}
-        counts = self.pending_counts(pending)
+        files = self.pending_files(raw, earlier_consumed, only_files).checkpoint()
+        per_feed = {r["feed"]: r for r in files.groupBy("feed").agg(
+            F.sum("rows").alias("rows"), F.min("load_ts").alias("start")).collect()}
+        counts = {feed: int(per_feed[feed]["rows"]) if feed in per_feed else 0 for feed in FEEDS}
         if not any(counts.values()):
             return RunOutcome(last, True, counts)
+        pending = self.pending(raw, files, {f: r["start"] for f, r in per_feed.items()})
 
         frozen = in_parallel({f: (lambda f=f, df=df: store.write(df, f"staging_{f}", run))
                               for f, df in pending.items()})
