@@ -1,0 +1,12 @@
+SELECT 'kpi_patient_360' AS view_name,
+       (SELECT count(*) FROM (SELECT DISTINCT p.patient_id, p.name FROM fact f
+                              JOIN dim_patient p ON p.patient_sk = f.patient_sk)) AS rows
+UNION ALL
+SELECT 'kpi_risk_index', (SELECT count(*) FROM (SELECT DISTINCT p.patient_id, p.name FROM fact f
+                                                JOIN dim_patient p ON p.patient_sk = f.patient_sk))
+UNION ALL
+SELECT 'kpi_revenue', (SELECT count(*) FROM (SELECT DISTINCT d.year, d.month FROM fact f
+                                             JOIN dim_date d ON d.date_sk = f.date_sk))
+UNION ALL
+SELECT 'kpi_noshows', (SELECT count(*) FROM (SELECT DISTINCT d.doctor_name FROM fact f
+                                             JOIN dim_doctor d ON d.doctor_sk = f.doctor_sk))

@@ -464,3 +464,55 @@ def kpi_patient_360_literal(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     fact = lt.fact_literal(spark, raw.patients, va.validate_all(raw))
     return lt.patient_360_literal(fact, lt.dim_patient_literal(raw.patients))
+
+
+# ------------------------------------------------------ building blocks
+
+def ingest_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted landed lines as the raw rows a load appends: feed, the file as
+    src_file, its landing time stamped as load_ts, line number and key."""
+    lines = read_landed_lines(spark, root)
+    accepted = cl.parse_lines(lines).filter("accepted")
+    return accepted.select("feed", F.col("file_path").alias("src_file"),
+                           F.col("landed_ts").alias("load_ts"), "line_no",
+                           F.col("fields")[0].alias("record_key"))
+
+
+KPI_VIEWS = ("kpi_patient_360", "kpi_risk_index", "kpi_revenue", "kpi_noshows")
+
+
+def named_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the four KPI views by name, then read each back through the
+    catalog: view name and row count."""
+    _, c = _curated(spark, root)
+    kp.register_views({
+        "kpi_patient_360": kp.patient_360(c.fact, c.patients),
+        "kpi_risk_index": kp.risk_index(c.fact, c.patients),
+        "kpi_revenue": kp.revenue(c.fact, c.dim_date),
+        "kpi_noshows": kp.noshows(c.fact, c.doctors),
+    })
+    parts = [spark.table(v).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+             .select(F.lit(v).alias("view_name"), "rows") for v in KPI_VIEWS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """The raw rows each feed's change stream delivers since its checkpoint:
+    per feed and source file, the rows handed on and their load time."""
+    work = fresh_dir(spark, "change-feed")
+    outs = []
+    for feed in sf.FEEDS:
+        out = f"{work}/{feed}/rows"
+        f = sf.FEEDS[feed]
+        stream = sf.stream_table(spark, root, f.raw_table, f.raw_schema) \
+            .withColumn("feed", F.lit(feed))
+        (stream.select("feed", "src_file", "load_ts").writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", f"{work}/{feed}/_checkpoint")
+         .trigger(availableNow=True).start().awaitTermination())
+        outs.append(out)
+    rows = spark.read.parquet(*outs)
+    return rows.groupBy("feed", "src_file").agg(F.max("load_ts").alias("load_ts"),
+                                                F.count(F.lit(1)).cast("bigint").alias("rows"))
