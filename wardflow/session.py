@@ -44,7 +44,7 @@ def work_root(spark: SparkSession) -> str:
     folder created and recorded in the session, so that every later job of the
     same session shares it.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="wardflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
