@@ -120,3 +120,48 @@ def test_error_stream_restart(spark, split_sources):
         .select("table_name", "error_type", "record_data")
     assert _same(got, want)
     assert got.filter(F.col("error_type") != "INVALID_DATE").count() == 0
+
+
+def test_derived_streams_equal_batch(spark):
+    from wardflow import warehouse as wh
+    from wardflow.plans import anomalies as an
+    folder = data_dir("odd")
+    raw = RawTables(spark, folder)
+    overload = wh.stream_doctor_overload(spark, folder)
+    want = an.overloaded_days(va.clean_appointments(raw.appointments)) \
+        .select("doctor_id", "appointment_date", F.col("appointments").cast("bigint"))
+    assert _same(overload, want)
+    totals = wh.stream_billing_month_totals(spark, folder)
+    bills = va.clean_billing(raw.billing)
+    want = bills.groupBy(F.year("billing_date").alias("year"), F.month("billing_date").alias("month")) \
+        .agg(F.count(F.lit(1)).cast("bigint").alias("bills"), F.sum("amount").alias("amount"))
+    assert _same(totals, want)
+
+
+def test_ingest_loads_each_file_once(spark):
+    from wardflow.sources import csv_lines as cl
+    from wardflow.sources.raw import read_landed_lines
+    from wardflow.streaming.ingest import ingest_landed_lines
+    lines = read_landed_lines(spark, data_dir("sf0.001"))
+    files = sorted(r.file_path for r in lines.select("file_path").distinct().collect())
+    landing = tempfile.mkdtemp(prefix="wardflow-landed-")
+    folder = os.path.join(landing, "landed_lines.parquet")
+    work = tempfile.mkdtemp(prefix="wardflow-ingest-")
+
+    def land(i, path):
+        lines.filter(F.col("file_path") == path).coalesce(1).write.parquet(
+            os.path.join(folder, f"arrival={i:04d}"))
+
+    for i, path in enumerate(files[:2]):
+        land(i, path)
+    ingest_landed_lines(spark, landing, work, max_files_per_trigger=1)
+    for i, path in enumerate(files[2:], start=2):
+        land(i, path)
+    land(len(files), files[0])          # the first file lands a second time
+    loader = ingest_landed_lines(spark, landing, work, max_files_per_trigger=1)
+
+    got = loader.summary().select("feed", "src_file", "load_ts", "rows_loaded", "rows_skipped")
+    assert _same(got, cl.ingest_summary(lines))
+    for feed, f in FEEDS.items():
+        expected = cl.feed_rows(cl.parse_lines(lines).filter("accepted"), feed)
+        assert _same(loader.raw(feed).select(*expected.columns), expected), feed
