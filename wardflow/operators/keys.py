@@ -32,8 +32,18 @@ def identity_hash(identity: Sequence[str]) -> Column:
 
 def assign_keys(df: DataFrame, key_col: str, identity: Sequence[str],
                 batch: str | None = None, start: int | Column = 0,
-                bucket_digits: int = DEFAULT_BUCKET_DIGITS) -> DataFrame:
-    """Add `key_col`, a unique bigint per row, ordered by (batch, md5, identity)."""
+                bucket_digits: int = DEFAULT_BUCKET_DIGITS,
+                materialize: bool = False) -> DataFrame:
+    """Add `key_col`, a unique bigint per row, ordered by (batch, md5, identity).
+
+    Numbering reads the rows twice (to number them and to count each
+    bucket). With `materialize`, an expensive input is checkpointed to the
+    shared checkpoint folder first, so its plan runs once.
+    """
+    if materialize:
+        from wardflow.session import work_root
+        work_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
     h = "_key_md5"
     b = "_key_bucket"
     batch_cols = [batch] if batch else []
@@ -42,7 +52,9 @@ def assign_keys(df: DataFrame, key_col: str, identity: Sequence[str],
     order = [F.col(h).asc()] + [F.col(c).asc_nulls_first() for c in identity]
     within = Window.partitionBy(*batch_cols, b).orderBy(*order)
     numbered = with_hash.withColumn("_key_pos", F.row_number().over(within))
-    counts = with_hash.groupBy(*batch_cols, b).agg(F.count(F.lit(1)).alias("_key_n"))
+    # Counted from the numbered rows themselves, so both branches share one
+    # shuffle of the input instead of computing it twice.
+    counts = numbered.groupBy(*batch_cols, b).agg(F.max("_key_pos").alias("_key_n"))
     running = Window.orderBy(*[F.col(c).asc() for c in batch_cols], F.col(b).asc()) \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*batch_cols, b,

@@ -53,7 +53,7 @@ def patient_history(patients_raw: DataFrame) -> DataFrame:
 def dim_patient(patients_raw: DataFrame) -> DataFrame:
     """Patient history: a new version whenever the validated city or age changes."""
     keyed = assign_keys(patient_history(patients_raw), "patient_sk", ["patient_id"],
-                        batch="load_ts")
+                        batch="load_ts", materialize=True)
     return keyed.select("patient_sk", "patient_id", "name", "gender", "age", "city",
                         "start_date", "end_date", "is_current")
 
@@ -180,7 +180,8 @@ def keyed_fact(fact: DataFrame, dim_pat: DataFrame, dim_doc: DataFrame,
     diag = dim_diag.select("disease_name", "diagnosis_sk")
     joined = (fact.join(cur_pat, "patient_id").join(cur_doc, "doctor_id").join(cal, "full_date")
               .join(diag, "disease_name", "left"))
-    keyed = assign_keys(joined, "fact_sk", ["patient_id", "doctor_id", "full_date", "disease_name"])
+    keyed = assign_keys(joined, "fact_sk", ["patient_id", "doctor_id", "full_date", "disease_name"],
+                        materialize=True)
     return keyed.select("fact_sk", "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk",
                         "appointment_count", "no_show_count", "billing_amount")
 
