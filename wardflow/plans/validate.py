@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions import parse_date, whole_number
-from wardflow.operators.picks import batch_order, first_batch_rows, pick_greatest
+from wardflow.operators.picks import batch_order, first_batch_rows
 from wardflow.schemas import VALIDATED_SCHEMAS
 
 # Defaults written in place of missing values.
@@ -199,4 +199,4 @@ def validate_all(raw) -> Validated:
 
 
 __all__ = ["clean_patients", "clean_doctors", "clean_appointments", "clean_billing",
-           "clean_medical", "Validated", "validate_all", "pick_greatest"]
+           "clean_medical", "Validated", "validate_all"]
