@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions import pct
@@ -142,3 +142,42 @@ def approx_billing_amount_quantiles(billing: DataFrame, accuracy: int = 10000) -
         F.count(F.lit(1)).alias("bills"),
         F.percentile_approx("amount", 0.5, accuracy).alias("p50"),
         F.percentile_approx("amount", 0.95, accuracy).alias("p95"))
+
+
+# A completed inpatient stay counts as readmitted when the same patient has
+# another completed inpatient stay this many days later or sooner.
+READMISSION_DAYS = 30
+INPATIENT = "INPATIENT"
+
+
+def readmission_rate_by_month(appointments: DataFrame, days: int = READMISSION_DAYS) -> DataFrame:
+    """Per (year, month) of a completed inpatient stay: stays, stays followed
+    by another within `days` days, and the readmission rate.
+
+    Stays are counted per patient-day first, so the window that finds the
+    next stay holds one row per day of a patient, not one per visit.
+    """
+    stays = (appointments.filter((F.col("visit_type") == INPATIENT) &
+                                 (F.col("status") == COMPLETED) & F.col("patient_id").isNotNull())
+             .groupBy("patient_id", "appointment_date").agg(F.count(F.lit(1)).alias("stays")))
+    nxt = F.lead("appointment_date").over(
+        Window.partitionBy("patient_id").orderBy("appointment_date"))
+    flagged = stays.withColumn("_gap", F.datediff(nxt, F.col("appointment_date")))
+    t = flagged.groupBy(F.year("appointment_date").alias("year"),
+                        F.month("appointment_date").alias("month")).agg(
+        F.sum("stays").cast("bigint").alias("stays"),
+        F.sum(F.when(F.col("_gap") <= days, F.col("stays")).otherwise(0)).cast("bigint")
+        .alias("readmitted"))
+    return t.withColumn("readmission_rate", pct("readmitted", "stays"))
+
+
+def noshow_rate_by_age_band(appointments: DataFrame, patients: DataFrame) -> DataFrame:
+    """No-show rate of completed-or-missed visits per patient age decade
+    (0 for 0-9, 10 for 10-19, ...), by the patient's validated age."""
+    ages = patients.select("patient_id", (F.floor(F.col("age") / 10) * 10).cast("int")
+                           .alias("age_band"))
+    t = (appointments.filter(F.col("status").isin(COMPLETED, NO_SHOW))
+         .join(ages, "patient_id")
+         .groupBy("age_band").agg(F.count(F.lit(1)).alias("visits"),
+                                  _count_if(F.col("status") == NO_SHOW).alias("no_shows")))
+    return t.withColumn("no_show_rate", pct("no_shows", "visits"))

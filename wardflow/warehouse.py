@@ -516,3 +516,15 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
     rows = spark.read.parquet(*outs)
     return rows.groupBy("feed", "src_file").agg(F.max("load_ts").alias("load_ts"),
                                                 F.count(F.lit(1)).cast("bigint").alias("rows"))
+
+
+def readmission_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Completed inpatient stays followed by another within 30 days, per month."""
+    return al.readmission_rate_by_month(va.clean_appointments(_raw(spark, root).appointments))
+
+
+def noshow_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
+    """No-show rate of completed or missed visits per patient age decade."""
+    raw = _raw(spark, root)
+    return al.noshow_rate_by_age_band(va.clean_appointments(raw.appointments),
+                                      va.clean_patients(raw.patients))
