@@ -1,7 +1,8 @@
-"""The warehouse exactly as the source script computes it.
+"""The warehouse as the legacy stored procedures compute it.
 
 The corrected jobs elsewhere remove double counting; these reproduce the
-script's own results, for reconciliation with systems that still report them.
+legacy procedures' own figures, for reconciliation with reports that are
+still built on them.
 
 * Patient cleaning inserts every copy of a key the first time it is seen,
   and a batch in which a known patient arrives twice makes the patient merge
@@ -61,7 +62,7 @@ def failed_patient_batches(patients_raw: DataFrame, max_rounds: int = 10_000) ->
 
 
 def clean_patients_literal(patients_raw: DataFrame) -> DataFrame:
-    """Validated patients with the script's merge: copies of new keys are all
+    """Validated patients with the legacy merge: copies of new keys are all
     inserted; updates set name, age, city and load_ts on every copy."""
     work_root(patients_raw.sparkSession)
     rows = patients_raw.filter(F.col("patient_id").isNotNull())
@@ -102,7 +103,7 @@ aggregate(versions,
 
 
 def dim_patient_literal(patients_raw: DataFrame) -> DataFrame:
-    """Patient history with the script's re-insert rule.
+    """Patient history with the legacy re-insert rule.
 
     Each patient's versions (one per change, at most one per load) are
     gathered into one array per patient and the copy counts follow from a
@@ -131,7 +132,7 @@ def dim_doctor_rows(doctors: DataFrame) -> DataFrame:
 
 
 def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> DataFrame:
-    """The script's fact: join current rows of every patient copy, the doctor,
+    """The legacy fact: join current rows of every patient copy, the doctor,
     the calendar, the patient's diseases, their diagnosis rows by name and
     the day's summed bills; group by the four keys and the bill total."""
     dp = dim_patient_literal(patients_raw).filter("is_current").select("patient_id", "patient_sk")
@@ -159,7 +160,7 @@ def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Valida
 
 
 def patient_360_literal(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Per (patient_id, name) of the joined patient row: the script's sums."""
+    """Per (patient_id, name) of the joined patient row: the legacy sums."""
     t = (fact.drop("patient_id").join(dim_patient.select("patient_sk", "patient_id", "name"),
                                       "patient_sk")
          .groupBy("patient_id", "name").agg(

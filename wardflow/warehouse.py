@@ -445,7 +445,7 @@ def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
                               va.clean_patients(raw.patients), model_path)
 
 
-# ---------------------------------------------- as the source script does
+# ------------------------------------- as the legacy procedures compute
 
 def clean_patients_literal(spark: SparkSession, root: str) -> DataFrame:
     return lt.clean_patients_literal(_raw(spark, root).patients)
