@@ -105,3 +105,61 @@ class TableStore:
             part = cnt.select(F.lit(t).alias("table_name"), F.col("rows").cast("bigint"))
             out = part if out is None else out.unionByName(part)
         return out
+
+
+class BucketedTable:
+    """A keyed table stored as hash buckets, where a run rewrites only the
+    buckets its new rows fall into.
+
+    Rows live in `{root}/{name}/run={n}/_bucket={b}/`. A small manifest
+    table (bucket, run) records which run holds the current copy of each
+    bucket; it is rewritten each run and has at most `buckets` rows. Reading
+    the table reads each bucket's current folder; reading some buckets
+    touches only those folders, so merging a small batch costs the buckets it
+    hits, not the whole table.
+    """
+
+    def __init__(self, store: TableStore, name: str, bucket_of, buckets: int = 64):
+        self.store = store
+        self.name = name
+        self.bucket_of = bucket_of
+        self.buckets = buckets
+
+    def bucket_col(self):
+        return F.pmod(F.xxhash64(self.bucket_of()), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, as_of: int | None) -> dict[int, int]:
+        m = self.store.read(f"{self.name}_manifest", as_of)
+        return {} if m is None else {int(r["bucket"]): int(r["run"]) for r in m.collect()}
+
+    def _paths(self, manifest: dict[int, int], only=None) -> list[str]:
+        chosen = manifest if only is None else {b: r for b, r in manifest.items() if b in only}
+        return [f"{self.store.path(self.name, r)}/_bucket={b}" for b, r in sorted(chosen.items())]
+
+    def read(self, as_of: int | None = None, only=None) -> DataFrame | None:
+        paths = self._paths(self._manifest(as_of), only)
+        return self.store.spark.read.parquet(*paths) if paths else None
+
+    def touched(self, rows: DataFrame) -> list[int]:
+        """The buckets some of these rows fall into (at most `buckets` values)."""
+        return [int(r[0]) for r in rows.select(self.bucket_col()).distinct().collect()]
+
+    def write(self, rows: DataFrame, run: int, touched: list[int],
+              as_of: int | None = None) -> None:
+        """Replace the touched buckets with `rows` (which must hold all of
+        their rows) as this run's version, and record it in the manifest."""
+        target = self.store.path(self.name, run)
+        rows.withColumn("_bucket", self.bucket_col()).write.mode("overwrite") \
+            .partitionBy("_bucket").parquet(target)
+        written = set()
+        base = self.store._path_cls(target)
+        if self.store._fs.exists(base):
+            for status in self.store._fs.listStatus(base):
+                name = status.getPath().getName()
+                if name.startswith("_bucket="):
+                    written.add(int(name.split("=", 1)[1]))
+        manifest = {b: r for b, r in self._manifest(as_of).items() if b not in set(touched)}
+        manifest.update({b: run for b in written})
+        rows_m = [(b, r) for b, r in sorted(manifest.items())]
+        self.store.write(self.store.spark.createDataFrame(rows_m, "bucket int, run bigint"),
+                         f"{self.name}_manifest", run)

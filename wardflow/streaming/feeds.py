@@ -24,7 +24,7 @@ from wardflow.operators.picks import batch_order, pick_greatest
 from wardflow.plans import anomalies as an
 from wardflow.plans import errors as er
 from wardflow.plans import refresh as rf
-from wardflow.plans.store import TableStore
+from wardflow.plans.store import BucketedTable, TableStore
 from wardflow.schemas import FEEDS
 from wardflow.streaming.sources import stream_table
 
@@ -64,12 +64,27 @@ ERROR_FEEDS = {
 }
 
 
+def state_bucket_key(feed: str):
+    """The column a feed's state is bucketed by: its key, or for medical
+    records without an id, the patient."""
+    f = FEEDS[feed]
+    if feed == "medical":
+        return lambda: F.coalesce(F.col("record_id"), F.col("patient_id"))
+    return lambda: F.col(f.key)
+
+
 class FeedCleaner:
-    """foreachBatch handler that keeps one feed's state and error log."""
+    """foreachBatch handler that keeps one feed's state and error log.
+
+    The state is bucketed by key: a micro-batch reads and rewrites only the
+    buckets its rows fall into.
+    """
 
-    def __init__(self, spark: SparkSession, feed: str, root: str, on_state=None):
+    def __init__(self, spark: SparkSession, feed: str, root: str, on_state=None,
+                 buckets: int = 64):
         self.feed = feed
         self.store = TableStore(spark, root)
+        self.state_table = BucketedTable(self.store, "state", state_bucket_key(feed), buckets)
         self.on_state = on_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,18 +96,20 @@ class FeedCleaner:
                 errors = ERROR_FEEDS[self.feed](rows, run_ts)
                 store.write(errors, "error_log", batch_id)
             fields = [c for c in FEEDS[self.feed].fields] + ["load_ts"]
-            prev = store.read("state", as_of=batch_id - 1)
             incoming = rows.select(*fields)
-            union = incoming if prev is None else prev.unionByName(incoming)
-            state = store.write(reduce_state(self.feed, union), "state", batch_id)
+            touched = self.state_table.touched(incoming)
+            prev = self.state_table.read(as_of=batch_id - 1, only=set(touched))
+            union = incoming if prev is None else prev.select(*fields).unionByName(incoming)
+            self.state_table.write(reduce_state(self.feed, union), batch_id, touched,
+                                   as_of=batch_id - 1)
             if self.on_state is not None:
-                self.on_state(store, state, batch_id)
+                self.on_state(store, self.state_table.read(as_of=batch_id), batch_id)
             store.commit(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         finally:
             rows.unpersist()
 
     def state(self) -> DataFrame | None:
-        return self.store.read("state")
+        return self.state_table.read()
 
     def validated(self) -> DataFrame | None:
         s = self.state()
