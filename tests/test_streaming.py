@@ -165,3 +165,25 @@ def test_ingest_loads_each_file_once(spark):
     for feed, f in FEEDS.items():
         expected = cl.feed_rows(cl.parse_lines(lines).filter("accepted"), feed)
         assert _same(loader.raw(feed).select(*expected.columns), expected), feed
+
+
+def test_derived_streams_fold_over_many_batches(spark, split_sources):
+    from wardflow.plans import anomalies as an
+    src, full = split_sources
+    raw = RawTables(spark, src)
+    work = tempfile.mkdtemp(prefix="wardflow-derived-")
+    q, cleaner = sf.run_feed_stream(spark, full, "appointments", work + "/a",
+                                    on_state=sf.overload_on_state, max_files_per_trigger=1)
+    q.awaitTermination()
+    want = an.overloaded_days(va.clean_appointments(raw.appointments)) \
+        .select("doctor_id", "appointment_date", F.col("appointments").cast("bigint"))
+    assert _same(cleaner.store.read("overloaded_days"), want)
+    q, cleaner = sf.run_feed_stream(spark, full, "billing", work + "/b",
+                                    on_state=sf.month_totals_on_state, max_files_per_trigger=1)
+    q.awaitTermination()
+    bills = va.clean_billing(raw.billing)
+    want = bills.groupBy(F.year("billing_date").alias("year"), F.month("billing_date").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("amount"))
+    got = cleaner.store.read("month_totals")
+    assert _same(got.select("year", "month", F.col("bills").cast("bigint"), "amount"),
+                 want.select("year", "month", F.col("bills").cast("bigint"), "amount"))

@@ -85,6 +85,8 @@ class FeedCleaner:
         self.feed = feed
         self.store = TableStore(spark, root)
         self.state_table = BucketedTable(self.store, "state", state_bucket_key(feed), buckets)
+        # on_state(store, before, after, batch_id) sees the touched buckets'
+        # state before and after the micro-batch.
         self.on_state = on_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +105,8 @@ class FeedCleaner:
             self.state_table.write(reduce_state(self.feed, union), batch_id, touched,
                                    as_of=batch_id - 1)
             if self.on_state is not None:
-                self.on_state(store, self.state_table.read(as_of=batch_id), batch_id)
+                after = self.state_table.read(as_of=batch_id, only=set(touched))
+                self.on_state(store, prev, after, batch_id)
             store.commit(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         finally:
             rows.unpersist()
@@ -173,20 +176,51 @@ def feed_counts(spark: SparkSession, cleaners: dict[str, FeedCleaner]) -> DataFr
 
 # ----------------------------------------------------- derived streams
 
-def overload_on_state(store: TableStore, state: DataFrame, batch_id: int) -> None:
-    """Keep the overloaded doctor-days of the validated appointments so far."""
-    days = an.overloaded_days(validated_from_state("appointments", state))
+def _fold(store: TableStore, table: str, batch_id: int, keys: list[str], measures: list[str],
+          before: DataFrame | None, after: DataFrame | None, summarize) -> DataFrame:
+    """Keep `table` = summary of the whole state, by adding the summary of the
+    touched buckets after the micro-batch and subtracting it before.
+
+    The running table has one row per group (doctor-day, month), so each
+    micro-batch costs its own buckets plus that small table.
+    """
+    parts = []
+    for state, sign in ((after, 1), (before, -1)):
+        if state is not None:
+            t = summarize(state)
+            parts.append(t.select(*keys, *[(F.col(m) * sign).alias(m) for m in measures]))
+    previous = store.read(table, as_of=batch_id - 1)
+    if previous is not None:
+        parts.append(previous.select(*keys, *measures))
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    folded = union.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]) \
+        .filter(F.col(measures[0]) != 0)
+    return store.write(folded, table, batch_id)
+
+
+def overload_on_state(store: TableStore, before, after, batch_id: int) -> None:
+    """Keep appointments per doctor-day of the validated appointments so far,
+    and the overloaded ones among them."""
+    def summarize(state):
+        return validated_from_state("appointments", state) \
+            .groupBy("doctor_id", "appointment_date").agg(F.count(F.lit(1)).alias("appointments"))
+    counts = _fold(store, "doctor_day_counts", batch_id, ["doctor_id", "appointment_date"],
+                   ["appointments"], before, after, summarize)
+    days = counts.filter(F.col("appointments") > an.DOCTOR_DAY_LIMIT)
     store.write(days.select("doctor_id", "appointment_date",
                             F.col("appointments").cast("bigint")), "overloaded_days", batch_id)
 
 
-def month_totals_on_state(store: TableStore, state: DataFrame, batch_id: int) -> None:
+def month_totals_on_state(store: TableStore, before, after, batch_id: int) -> None:
     """Keep bill counts and amounts per month of the validated bills so far."""
-    bills = validated_from_state("billing", state)
-    totals = bills.groupBy(F.year("billing_date").alias("year"),
-                           F.month("billing_date").alias("month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("bills"), F.sum("amount").alias("amount"))
-    store.write(totals, "month_totals", batch_id)
+    def summarize(state):
+        return validated_from_state("billing", state).groupBy(
+            F.year("billing_date").alias("year"), F.month("billing_date").alias("month")).agg(
+            F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("amount"))
+    _fold(store, "month_totals", batch_id, ["year", "month"], ["bills", "amount"],
+                   before, after, summarize)
 
 
 def error_stream(spark: SparkSession, raw_root: str, feed: str, out: str, checkpoint: str,

@@ -427,7 +427,8 @@ def stream_billing_month_totals(spark: SparkSession, root: str) -> DataFrame:
                                         fresh_dir(spark, "stream-billing-month-totals"),
                                         on_state=sf.month_totals_on_state)
     query.awaitTermination()
-    return cleaner.store.read("month_totals")
+    totals = cleaner.store.read("month_totals")
+    return totals.select("year", "month", F.col("bills").cast("bigint"), "amount")
 
 
 def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
