@@ -90,10 +90,12 @@ def dim_diagnosis_pairs(medical: DataFrame) -> DataFrame:
     """The diagnosis rows inserted when every (disease, flag) pair of a
     disease's first batch becomes its own row: a disease first seen with
     both flags gets two rows."""
-    first_batch = medical.groupBy("disease").agg(F.min("load_ts").alias("load_ts"))
-    pairs = (medical.join(first_batch, ["disease", "load_ts"])
-             .select(F.col("disease").alias("disease_name"), "chronic_flag", "load_ts")
-             .distinct())
+    # Pre-aggregated to one row per (disease, flag) first, so the window
+    # holds a disease's few flags rather than its records.
+    pair_first = medical.groupBy("disease", "chronic_flag").agg(F.min("load_ts").alias("load_ts"))
+    disease_first = F.min("load_ts").over(Window.partitionBy("disease"))
+    pairs = (pair_first.filter(F.col("load_ts") == disease_first)
+             .select(F.col("disease").alias("disease_name"), "chronic_flag", "load_ts"))
     keyed = assign_keys(pairs, "diagnosis_sk", ["disease_name", "chronic_flag"], batch="load_ts")
     return keyed.select("diagnosis_sk", "disease_name", "chronic_flag")
 
