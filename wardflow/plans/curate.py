@@ -94,7 +94,8 @@ def dim_diagnosis_pairs(medical: DataFrame) -> DataFrame:
     # holds a disease's few flags rather than its records.
     pair_first = medical.groupBy("disease", "chronic_flag").agg(F.min("load_ts").alias("load_ts"))
     disease_first = F.min("load_ts").over(Window.partitionBy("disease"))
-    pairs = (pair_first.filter(F.col("load_ts") == disease_first)
+    pairs = (pair_first.withColumn("_disease_first", disease_first)
+             .filter(F.col("load_ts") == F.col("_disease_first"))
              .select(F.col("disease").alias("disease_name"), "chronic_flag", "load_ts"))
     keyed = assign_keys(pairs, "diagnosis_sk", ["disease_name", "chronic_flag"], batch="load_ts")
     return keyed.select("diagnosis_sk", "disease_name", "chronic_flag")
