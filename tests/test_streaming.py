@@ -16,7 +16,7 @@ from wardflow.streaming.feeds import FeedCleaner
 from tests.conftest import data_dir
 
 
-def _split_feed(spark, src_root, feed, out_root, pieces=6):
+def _split_feed(spark, src_root, feed, out_root, pieces=4):
     """Write a raw table as several files, cutting inside load_ts batches.
 
     Rows are ordered by load_ts and split by row position, so at least one
@@ -43,7 +43,7 @@ def _same(a, b):
 
 @pytest.fixture(scope="module")
 def split_sources(spark):
-    src = data_dir("odd")
+    src = data_dir("sf0.001")
     full = tempfile.mkdtemp(prefix="wardflow-split-")
     for feed in ("patients", "appointments", "billing", "medical"):
         _split_feed(spark, src, feed, full)
