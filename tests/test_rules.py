@@ -200,3 +200,17 @@ def test_keys_stable_when_batches_are_added(spark):
     added = {r.k: r.sk for r in assign_keys(spark.createDataFrame(late, schema), "sk", ["k"],
                                             batch="load_ts", start=50).collect()}
     assert all(both[k] == v for k, v in added.items())
+
+
+def test_results_do_not_depend_on_the_session_zone(spark):
+    from wardflow import warehouse as wh
+    from tests.conftest import data_dir
+    folder = data_dir("sf0.001")
+    before = {n: sorted(map(tuple, getattr(wh, n)(spark, folder).collect()))
+              for n in ("clean_patients", "clean_appointments", "dim_patient")}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = {n: sorted(map(tuple, getattr(wh, n)(spark, folder).collect())) for n in before}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after

@@ -21,12 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def ntz_micros(c: Column) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp, as a bigint.
+
+    Built from the date and clock parts, which a zone-less value carries as
+    they are, so the order never depends on the session time zone (a
+    conversion through a zone would reorder times inside a clock change).
+    """
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("bigint")
+    clock = (F.hour(c) * 3600 + F.minute(c) * 60).cast("bigint")
+    seconds = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+    return days * 86_400_000_000 + clock * 1_000_000 + seconds
+
+
 def batch_order(batch_col: str = "load_ts", earliest_first: bool = True) -> Column:
     """A sortable number for the batch: larger for earlier batches when asked.
 
     The negated microsecond timestamp lets a maximum select the earliest batch.
     """
-    micros = F.unix_micros(F.col(batch_col).cast("timestamp"))
+    micros = ntz_micros(F.col(batch_col))
     return (F.lit(0) - micros) if earliest_first else micros
 
 

@@ -141,7 +141,8 @@ class Warehouse:
                 out[feed] = rows.limit(0)
                 continue
             mine = files.filter(F.col("feed") == feed).select("src_file")
-            out[feed] = rows.filter(F.col("load_ts") >= F.lit(starts[feed])) \
+            start = F.lit(starts[feed].isoformat(sep=" ")).cast("timestamp_ntz")
+            out[feed] = rows.filter(F.col("load_ts") >= start) \
                 .join(mine, "src_file", "left_semi")
         return out
 
