@@ -72,18 +72,22 @@ def clean_medical(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ error log
 
 def errors_patients(spark: SparkSession, root: str) -> DataFrame:
+    """Error rows for raw patients without an id or with a missing or non-numeric age."""
     return er.patient_errors(_raw(spark, root).patients)
 
 
 def errors_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Error rows for raw appointments whose date is missing or does not parse."""
     return er.appointment_errors(_raw(spark, root).appointments)
 
 
 def errors_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Error rows for raw bills whose amount is missing or not numeric."""
     return er.billing_errors(_raw(spark, root).billing)
 
 
 def error_log(spark: SparkSession, root: str) -> DataFrame:
+    """The whole error log: the three rules over every raw row, copies kept."""
     raw = _raw(spark, root)
     return er.error_log(raw.patients, raw.appointments, raw.billing)
 
@@ -110,10 +114,12 @@ def patient_version_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_doctor(spark: SparkSession, root: str) -> DataFrame:
+    """Doctor dimension: one version per validated doctor, opened by its first load."""
     return cu.dim_doctor(_validated(spark, root).doctors)
 
 
 def dim_diagnosis(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnosis dimension: one row per disease with the flag of its first load."""
     return cu.dim_diagnosis(va.clean_medical(_raw(spark, root).medical))
 
 
@@ -123,6 +129,7 @@ def dim_diagnosis_literal(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The 1,000-day calendar dimension from 2024-01-01."""
     return cu.dim_date(spark)
 
 
@@ -136,46 +143,55 @@ def fact_healthcare(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ KPIs
 
 def kpi_patient_360(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: visits, revenue, no-shows and no-show rate."""
     _, c = _curated(spark, root)
     return kp.patient_360(c.fact, c.patients)
 
 
 def kpi_risk_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient risk tier from total visits and revenue."""
     _, c = _curated(spark, root)
     return kp.risk_index(c.fact, c.patients)
 
 
 def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per calendar year and month, in date order."""
     _, c = _curated(spark, root)
     return kp.revenue(c.fact, c.dim_date)
 
 
 def kpi_noshows(spark: SparkSession, root: str) -> DataFrame:
+    """Per doctor name: appointments, missed visits and rate, highest first."""
     _, c = _curated(spark, root)
     return kp.noshows(c.fact, c.doctors)
 
 
 def kpi_patient_360_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row with the patient's name, visit count and amount."""
     _, c = _curated(spark, root)
     return kp.patient_rows(c.fact, c.patients)
 
 
 def kpi_risk_index_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row marked HIGH above 5000 billed, else LOW."""
     _, c = _curated(spark, root)
     return kp.row_risk(c.fact, c.patients)
 
 
 def kpi_revenue_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per month number, all years together."""
     _, c = _curated(spark, root)
     return kp.month_revenue(c.fact, c.dim_date)
 
 
 def kpi_noshows_v1(spark: SparkSession, root: str) -> DataFrame:
+    """Missed visits per doctor name."""
     _, c = _curated(spark, root)
     return kp.missed(c.fact, c.doctors)
 
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Patients and revenue in each risk tier."""
     _, c = _curated(spark, root)
     return kp.risk_tier_distribution(c.fact, c.patients)
 
@@ -183,174 +199,211 @@ def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- anomalies
 
 def anomaly_high_billing(spark: SparkSession, root: str) -> DataFrame:
+    """Validated bills above 10000."""
     return an.high_billing(va.clean_billing(_raw(spark, root).billing))
 
 
 def anomaly_doctor_overload(spark: SparkSession, root: str) -> DataFrame:
+    """Doctors with more than five appointments on a day, once per day."""
     return an.doctor_overload(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def anomaly_high_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Patients with more than ten validated appointments."""
     return an.high_risk(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def run_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """The anomaly log: high bills, overloaded doctor-days, high-visit patients."""
     raw = _raw(spark, root)
     return an.anomaly_log(va.clean_billing(raw.billing), va.clean_appointments(raw.appointments))
 
 
 def anomaly_chronic_high_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Patients with more than ten visits and a chronic diagnosis."""
     raw = _raw(spark, root)
     return an.chronic_high_risk(va.clean_appointments(raw.appointments),
                                 va.clean_medical(raw.medical))
 
 
 def anomaly_schedule_clash(spark: SparkSession, root: str) -> DataFrame:
+    """Patient-days booked with two or more different doctors."""
     return an.schedule_clash(va.clean_appointments(_raw(spark, root).appointments))
 
 
 # -------------------------------------------------------- reconciliation
 
 def orphan_appointments(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments whose patient or doctor is not validated."""
     v = _validated(spark, root)
     return rc.orphan_appointments(v.appointments, v.patients, v.doctors)
 
 
 def billing_without_visit(spark: SparkSession, root: str) -> DataFrame:
+    """Bills with no appointment of the patient on the bill's date."""
     raw = _raw(spark, root)
     return rc.billing_without_visit(va.clean_billing(raw.billing),
                                     va.clean_appointments(raw.appointments))
 
 
 def appointments_outside_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments dated outside the calendar dimension."""
     return rc.appointments_outside_calendar(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def fact_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """One row comparing validated totals with what the fact keeps."""
     v, c = _curated(spark, root)
     return rc.fact_reconciliation(v.appointments, v.billing, c.fact)
 
 
 def ignored_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of insert-only feeds re-sent later with other values."""
     return rc.ignored_corrections_all(_raw(spark, root))
 
 
 # ------------------------------------------------------------- analytics
 
 def doctor_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments, completions and no-shows per doctor and day."""
     return al.doctor_daily_load(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def patient_visit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per patient: visits, no-shows, doctors, first and last date."""
     return al.patient_visit_counts(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def noshow_rate_by_specialization_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly no-show rate per specialization."""
     raw = _raw(spark, root)
     return al.noshow_rate_by_specialization_month(
         va.clean_appointments(raw.appointments), cu.dim_doctor(va.clean_doctors(raw.doctors)))
 
 
 def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+    """Billed revenue per patient city and month."""
     raw = _raw(spark, root)
     return al.revenue_by_city_month(va.clean_billing(raw.billing), va.clean_patients(raw.patients))
 
 
 def disease_prevalence_by_city(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct patients and records per city and disease."""
     raw = _raw(spark, root)
     return al.disease_prevalence_by_city(va.clean_medical(raw.medical),
                                          va.clean_patients(raw.patients))
 
 
 def visit_type_mix_by_doctor(spark: SparkSession, root: str) -> DataFrame:
+    """Appointments per doctor and visit type."""
     return al.visit_type_mix_by_doctor(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def severity_by_disease(spark: SparkSession, root: str) -> DataFrame:
+    """Records and distinct patients per disease and severity."""
     return al.severity_by_disease(va.clean_medical(_raw(spark, root).medical))
 
 
 def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per calendar day: appointments, no-shows, bills and amount billed."""
     raw = _raw(spark, root)
     return al.daily_activity(cu.dim_date(spark), va.clean_appointments(raw.appointments),
                              va.clean_billing(raw.billing))
 
 
 def weekday_noshow_rate(spark: SparkSession, root: str) -> DataFrame:
+    """No-show rate per weekday among completed or missed visits."""
     return al.weekday_noshow_rate(va.clean_appointments(_raw(spark, root).appointments))
 
 
 def chronic_patient_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per chronic disease: carrying patients and their billed revenue."""
     raw = _raw(spark, root)
     return al.chronic_patient_revenue(va.clean_medical(raw.medical), va.clean_billing(raw.billing))
 
 
 def approx_distinct_patients_by_doctor_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct patients per doctor and month."""
     return al.approx_distinct_patients_by_doctor_month(
         va.clean_appointments(_raw(spark, root).appointments))
 
 
 def approx_billing_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Bill count, approximate median and 95th percentile per month."""
     return al.approx_billing_amount_quantiles(va.clean_billing(_raw(spark, root).billing))
 
 
 # ------------------------------------------------------------ raw profile
 
 def raw_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, nulls and distinct values per raw feed column."""
     return pr.raw_profile(_raw(spark, root))
 
 
 def duplicate_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: rows, distinct rows and exact copies."""
     return pr.duplicate_raw_rows(_raw(spark, root))
 
 
 def category_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every spelling of the coded raw columns with row counts."""
     return pr.category_values(_raw(spark, root))
 
 
 def unparseable_values(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values of typed columns that fail their rule, with counts."""
     return pr.unparseable_values(_raw(spark, root))
 
 
 def resend_rate_by_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: keys, keys sent in several loads, and their share."""
     return pr.resend_rate_by_feed(_raw(spark, root))
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Raw appointment rows loaded more than four weeks after the visit."""
     return pr.late_arrivals(_raw(spark, root).appointments)
 
 
 def latest_appointment_status(spark: SparkSession, root: str) -> DataFrame:
+    """The last status sent per appointment and how often it was sent."""
     return pr.latest_appointment_status(_raw(spark, root).appointments)
 
 
 def error_rate_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and load: rows, error rows and their share."""
     return pr.error_rate_by_batch(_raw(spark, root))
 
 
 def ingest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: loaded files, rows and the latest load time."""
     return pr.ingest_status(_raw(spark, root))
 
 
 def pending_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw files with rows cleaning has not consumed yet."""
     return pr.pending_changes(_raw(spark, root), read_consumed_files(spark, root))
 
 
 def has_data_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and overall: pending raw rows and whether to refresh."""
     return pr.has_data_gate(_raw(spark, root), read_consumed_files(spark, root))
 
 
 # --------------------------------------------------------- landed files
 
 def stage_listing(spark: SparkSession, root: str) -> DataFrame:
+    """Landed files with feed, lines, bytes and landing time."""
     return pr.stage_listing(read_landed_lines(spark, root))
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted landed CSV lines split into their field values."""
     return cl.csv_scan(read_landed_lines(spark, root))
 
 
 def malformed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landed data lines the load skips, with their field count."""
     return cl.malformed_lines(read_landed_lines(spark, root))
 
 
@@ -449,19 +502,23 @@ def noshow_propensity(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------- as the legacy procedures compute
 
 def clean_patients_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Patients cleaned with the legacy merge rules."""
     return lt.clean_patients_literal(_raw(spark, root).patients)
 
 
 def dim_patient_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Patient history with the legacy re-insert rule."""
     return lt.dim_patient_literal(_raw(spark, root).patients)
 
 
 def fact_healthcare_literal(spark: SparkSession, root: str) -> DataFrame:
+    """The visit fact with the legacy repeated measures."""
     raw = _raw(spark, root)
     return lt.fact_literal(spark, raw.patients, va.validate_all(raw))
 
 
 def kpi_patient_360_literal(spark: SparkSession, root: str) -> DataFrame:
+    """The patient KPI over the legacy fact and patient history."""
     raw = _raw(spark, root)
     fact = lt.fact_literal(spark, raw.patients, va.validate_all(raw))
     return lt.patient_360_literal(fact, lt.dim_patient_literal(raw.patients))
