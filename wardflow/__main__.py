@@ -3,6 +3,7 @@
     python -m wardflow refresh --raw RAW_FOLDER --store STORE_FOLDER
     python -m wardflow job kpi_noshows --raw RAW_FOLDER [--out OUT_FOLDER]
     python -m wardflow stream --raw RAW_FOLDER --store STORE_FOLDER --every "1 minute"
+    python -m wardflow ingest --landing LANDING --raw RAW_FOLDER --checkpoints FOLDER
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--store", required=True)
     stream.add_argument("--every", default="1 minute", help="trigger interval")
 
+    ingest = sub.add_parser("ingest", help="load landed CSV files into the raw tables")
+    ingest.add_argument("--landing", required=True, help="folder with one sub-folder per feed")
+    ingest.add_argument("--raw", required=True)
+    ingest.add_argument("--checkpoints", required=True)
+    ingest.add_argument("--every", help="keep running on this interval instead of draining once")
+
     args = parser.parse_args(argv)
     spark = build_session(args.master)
 
@@ -58,6 +65,11 @@ def main(argv: list[str] | None = None) -> int:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(50, truncate=False)
+    elif args.command == "ingest":
+        from wardflow.sources.csv_files import ingest_feed_files
+        for q in ingest_feed_files(spark, args.landing, args.raw, args.checkpoints,
+                                   processing_time=args.every):
+            q.awaitTermination()
     else:
         from wardflow.schemas import FEEDS
         from wardflow.streaming.feeds import run_feed_stream
