@@ -124,14 +124,18 @@ class FeedCleaner:
 
 def run_feed_stream(spark: SparkSession, raw_root: str, feed: str, work: str,
                     on_state=None, max_files_per_trigger: int | None = None,
-                    available_now: bool = True, processing_time: str | None = None):
+                    available_now: bool = True, processing_time: str | None = None,
+                    state_buckets: int = 64):
     """Start the cleaning stream of one feed with its own checkpoint.
 
     By default it drains what is there (availableNow) and returns the
     finished query; with `processing_time` it keeps running on that schedule.
+    `state_buckets` sets how finely the state is split; choose it so a bucket
+    stays near a gigabyte (state size / 1 GB), and keep it for the life of the
+    checkpoint, since the state layout depends on it.
     """
     f = FEEDS[feed]
-    cleaner = FeedCleaner(spark, feed, f"{work}/{feed}", on_state)
+    cleaner = FeedCleaner(spark, feed, f"{work}/{feed}", on_state, buckets=state_buckets)
     source = stream_table(spark, raw_root, f.raw_table, f.raw_schema, max_files_per_trigger)
     writer = (source.writeStream.foreachBatch(cleaner)
               .option("checkpointLocation", f"{work}/{feed}/_checkpoint")
@@ -142,10 +146,12 @@ def run_feed_stream(spark: SparkSession, raw_root: str, feed: str, work: str,
 
 
 def clean_feeds(spark: SparkSession, raw_root: str, work: str,
-                max_files_per_trigger: int | None = None) -> dict[str, "FeedCleaner"]:
+                max_files_per_trigger: int | None = None,
+                state_buckets: int = 64) -> dict[str, "FeedCleaner"]:
     """Drain all five feed streams; each keeps its own checkpoint and state."""
     started = {feed: run_feed_stream(spark, raw_root, feed, work,
-                                     max_files_per_trigger=max_files_per_trigger)
+                                     max_files_per_trigger=max_files_per_trigger,
+                                     state_buckets=state_buckets)
                for feed in FEEDS}
     for query, _ in started.values():
         query.awaitTermination()
