@@ -38,7 +38,11 @@ from wardflow.schemas import FEEDS, VALIDATED_SCHEMAS
 
 VALIDATED_TABLES = ["patients", "doctors", "appointments", "billing", "medical_records"]
 CURATED_TABLES = ["dim_patient", "dim_doctor", "dim_diagnosis", "dim_date", "fact_healthcare"]
-APPEND_ONLY = ("error_log", "consumed_files")
+# Tables kept as one part per run. The insert-only validated tables are among
+# them: a run only ever adds rows for keys they lack, so it appends those rows
+# instead of rewriting the table.
+INSERT_ONLY = ("doctors", "appointments", "billing", "medical_records")
+APPEND_ONLY = ("error_log", "consumed_files") + INSERT_ONLY
 
 _CLEANERS = {
     "patients": va.clean_patients,
@@ -85,6 +89,21 @@ def stored_error_rows(patients: DataFrame, appointments: DataFrame, billing: Dat
                        F.col("record_data").alias("record_text"), "error_time")
 
 
+def new_validated_rows(feed: str, raw: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Rows an insert-only feed adds: the new rows' picks for keys the table
+    lacks (only its key column is read), and for medical records also every
+    row without a record id."""
+    fresh = _CLEANERS[feed](raw)
+    if before is None:
+        return fresh
+    key = FEEDS[feed].key
+    keyed = fresh.filter(F.col(key).isNotNull()).join(
+        before.filter(F.col(key).isNotNull()).select(key), key, "left_anti")
+    if feed == "medical":
+        return keyed.unionByName(fresh.filter(F.col(key).isNull()))
+    return keyed
+
+
 class Warehouse:
     """Raw feeds in, a stored, incrementally refreshed warehouse out."""
 
@@ -187,6 +206,12 @@ class Warehouse:
 
         def merge(feed):
             table = FEEDS[feed].validated_table
+            if table in INSERT_ONLY:
+                before = store.read_parts(table, as_of=last)
+                if before is not None and counts[feed] == 0:
+                    return before
+                store.write(new_validated_rows(feed, frozen[feed], before), table, run)
+                return store.read_parts(table, as_of=run)
             before = store.read(table, as_of=last)
             if before is not None and counts[feed] == 0:
                 return before
