@@ -44,13 +44,7 @@ CURATED_TABLES = ["dim_patient", "dim_doctor", "dim_diagnosis", "dim_date", "fac
 INSERT_ONLY = ("doctors", "appointments", "billing", "medical_records")
 APPEND_ONLY = ("error_log", "consumed_files") + INSERT_ONLY
 
-_CLEANERS = {
-    "patients": va.clean_patients,
-    "doctors": va.clean_doctors,
-    "appointments": va.clean_appointments,
-    "billing": va.clean_billing,
-    "medical": va.clean_medical,
-}
+
 
 
 @dataclass
@@ -93,7 +87,7 @@ def new_validated_rows(feed: str, raw: DataFrame, before: DataFrame | None) -> D
     """Rows an insert-only feed adds: the new rows' picks for keys the table
     lacks (only its key column is read), and for medical records also every
     row without a record id."""
-    fresh = _CLEANERS[feed](raw)
+    fresh = va.CLEANERS[feed](raw)
     if before is None:
         return fresh
     key = FEEDS[feed].key
@@ -215,7 +209,7 @@ class Warehouse:
             before = store.read(table, as_of=last)
             if before is not None and counts[feed] == 0:
                 return before
-            return store.write(_CLEANERS[feed](frozen[feed], before), table, run)
+            return store.write(va.CLEANERS[feed](frozen[feed], before), table, run)
 
         steps = {feed: (lambda feed=feed: merge(feed)) for feed in FEEDS}
         steps["_errors"] = errors

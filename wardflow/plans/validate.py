@@ -168,6 +168,16 @@ def clean_medical(raw: DataFrame, existing: DataFrame | None = None) -> DataFram
 
 # --------------------------------------------------------------- all feeds
 
+# The cleaning function of each feed, by feed name.
+CLEANERS = {
+    "patients": clean_patients,
+    "doctors": clean_doctors,
+    "appointments": clean_appointments,
+    "billing": clean_billing,
+    "medical": clean_medical,
+}
+
+
 @dataclass
 class Validated:
     """The five validated tables."""
@@ -199,4 +209,4 @@ def validate_all(raw) -> Validated:
 
 
 __all__ = ["clean_patients", "clean_doctors", "clean_appointments", "clean_billing",
-           "clean_medical", "Validated", "validate_all"]
+           "clean_medical", "CLEANERS", "Validated", "validate_all"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.picks import batch_order, pick_greatest
 from wardflow.plans import anomalies as an
 from wardflow.plans import errors as er
-from wardflow.plans import refresh as rf
+from wardflow.plans import validate as va
 from wardflow.plans.store import BucketedTable, TableStore
 from wardflow.schemas import FEEDS
 from wardflow.streaming.sources import stream_table
@@ -54,7 +54,7 @@ def reduce_state(feed: str, rows: DataFrame) -> DataFrame:
 
 
 def validated_from_state(feed: str, state: DataFrame) -> DataFrame:
-    return rf._CLEANERS[feed](state)
+    return va.CLEANERS[feed](state)
 
 
 ERROR_FEEDS = {
