@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions import pct
 from wardflow.operators.keys import assign_keys
-from wardflow.plans.curate import dim_diagnosis_pairs, dim_date, patient_history
+from wardflow.plans.curate import dim_date, dim_diagnosis_pairs, dim_doctor, patient_history
 from wardflow.plans.validate import UNKNOWN, Validated, whole_age
 from wardflow.session import work_root
 
@@ -126,17 +126,12 @@ def dim_patient_literal(patients_raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ fact
 
-def dim_doctor_rows(doctors: DataFrame) -> DataFrame:
-    from wardflow.plans.curate import dim_doctor
-    return dim_doctor(doctors)
-
-
 def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> DataFrame:
     """The legacy fact: join current rows of every patient copy, the doctor,
     the calendar, the patient's diseases, their diagnosis rows by name and
     the day's summed bills; group by the four keys and the bill total."""
     dp = dim_patient_literal(patients_raw).filter("is_current").select("patient_id", "patient_sk")
-    dd = dim_doctor_rows(validated.doctors).select("doctor_id", "doctor_sk")
+    dd = dim_doctor(validated.doctors).select("doctor_id", "doctor_sk")
     cal = F.broadcast(dim_date(spark).select(F.col("full_date").alias("appointment_date"),
                                              "date_sk"))
     diseases = validated.medical.select("patient_id", "disease").distinct()
