@@ -40,22 +40,22 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that setting is always
-    honoured. Only when it is unset (a local run or a test) is a fresh private
-    folder created and recorded in the session, so that every later job of the
-    same session shares it.
+    honoured. Only a local session may leave it unset: a fresh private folder
+    is then created and recorded, so that every later job of the session
+    shares it. On a cluster a folder of one machine would lose data, so the
+    setting is required there.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="wardflow-")
         spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, empty folder under the work root for one run of a job."""
-    root = work_root(spark)
-    if "://" in root:
-        return f"{root.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """The path of a new folder under the work root; the first write makes it."""
+    return f"{work_root(spark).rstrip('/')}/{name}-{os.urandom(8).hex()}"
