@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import embedding_dedup, language_id, order_minhash, quality_trees
+from wardflow.llm import (
+    decontaminate,
+    embedding_dedup,
+    hidden_markov,
+    language_id,
+    licenses,
+    order_minhash,
+    packing,
+    quality_trees,
+    token_files,
+)
+from wardflow.llm.frames import saved
+from wardflow.session import fresh_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -17,6 +31,12 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def tokenizer_json(name: str, folder: str | None = None) -> str:
+    """A tokenizer's definition from `folder`, by default the one TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def similar_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Vectors of one label linked by cosine 0.98 or more, with their groups."""
     return embedding_dedup.embedding_groups(_table(spark, root, "embeddings"), 0.98)
@@ -43,3 +63,34 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     score = quality_trees.scorer(docs, quality_trees.fit(docs, labels))
     return (docs.select("doc_id", (_fold(5) == 0).alias("held_out"), score("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def token_file_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the ids of every document to token files and sums up what they hold."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, root, "documents"), path, tokenizer_json("byte_bpe_50k.json"))
+    return (token_files.read_tokens(spark, path)
+            .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Places the token pieces of every document in sequences of 4096 tokens."""
+    pieces = packing.token_pieces(_table(spark, root, "documents"), tokenizer_json("word_bpe_49k.json"))
+    pieces = saved(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    return packing.pack(pieces)
+
+
+def license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements in every document."""
+    return licenses.scan(_table(spark, root, "documents")).drop("places")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents, a row for each document and item."""
+    return decontaminate.leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; one fold in five is never learned from."""
+    scores = hidden_markov.score_texts(_table(spark, root, "documents").select("doc_id", "text", (_fold(5) != 1).alias("learn")))
+    return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), *scores.columns[1:])
