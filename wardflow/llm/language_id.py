@@ -80,7 +80,6 @@ class ContextTrees:
         self.classes[seen] = np.arange(size - 1)
         sequence = self.classes[sequence]
         which = np.searchsorted(self.langs, lang)
-        unseen = max(1, 256 - len(seen))
         known = [np.zeros(1, np.int64)]
         cost = np.full((len(self.langs), 1, size), 1 / 256)
         rows = []
@@ -119,7 +118,6 @@ class ContextTrees:
             self.row[known[order + 1]] = first + np.arange(len(known[order + 1]))
             first += len(known[order + 1])
         bits = -np.log2(np.concatenate(rows, axis=1))
-        bits[:, :, -1] += np.log2(unseen)
         self.bits = np.ascontiguousarray(bits.transpose(1, 2, 0).reshape(-1, len(self.langs)), np.float32)
 
     def code_lengths(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
