@@ -24,7 +24,7 @@ from wardflow.llm.frames import saved
 from wardflow.llm.words import VISIBLE, word_blocks
 
 STATES = 8
-FREQUENT = 30_000      # words with emissions of their own
+FREQUENT = 30_000      # words with emissions of their own, at most
 START_TEXTS = 1500     # texts that the first model is fitted on
 START_PASSES, PASSES = 20, 2
 PIECE = 512            # longest piece of a text in training; all pieces are used
@@ -131,6 +131,19 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """A count that at most `most` words reach, from the number of words at each
+    sixteenth of a doubling: a few hundred rows for any corpus."""
+    level = F.floor(F.log2("n") * 16).alias("level")
+    room, least = most, 1 << 62
+    for row in counts.groupBy(level).agg(F.count(F.lit(1)).alias("words"), F.min("n").alias("n")).orderBy(F.desc("level")).collect():
+        room -= row["words"]
+        if room < 0:
+            break
+        least = row["n"]
+    return least
+
+
 def _pieces(column: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """The symbols in a column of binaries, and where sequences of at most `longest` start."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -155,7 +168,7 @@ def score_texts(documents: DataFrame, states: int = STATES, frequent: int = FREQ
     size = counts.agg(F.count(F.lit(1)).alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
     ends = docs.where("learn").count()
     tokens, kinds = size["tokens"] + ends, size["words"] + (ends > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    top = counts.where(F.col("n") >= _least_count(counts, frequent)).toArrow()
     words = np.asarray(top.column("word")).astype(np.int64)
     n = np.asarray(top.column("n")).astype(np.int64)
     by_hash = np.argsort(words)
