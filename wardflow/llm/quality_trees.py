@@ -127,7 +127,8 @@ def fit(documents: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS) -> F
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(list(statistics(texts)), pa.list_(pa.float64()))
 
-    rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
+    # `chosen` has a fixed size at most, so the texts stay where they are.
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("label", F.arrow_udf(measure, "array<double>")("text").alias("x")).toArrow())
     if not rows.num_rows:
         return None
