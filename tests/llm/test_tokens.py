@@ -17,7 +17,7 @@ from wardflow.session import fresh_dir
 
 FILES = {"byte_bpe_50k.json": True, "word_bpe_49k.json": False}
 ODD = [None, "", " ", "a  b", " a b ", "a \n b", "x\x1cy z", "don't they'll 'tis", "é ́x", "İstanbul ΑΣ", "日本 語",
-       "a<|endoftext|>b <|endoftext|>", "½ x² 12 345", "a'.s b", "\x85 q\x85 r", "foo.'s #'s", "long " * 6000]
+       "a<|endoftext|>b <|endoftext|>", "½ x² 12 345", "a'.s b", "\x85 q\x85 r", "foo.'s #'s", "\0abc \0 x\0y a.\nB", "long " * 6000]
 
 
 def plain_ids(name, text):
@@ -28,7 +28,7 @@ def plain_ids(name, text):
 @pytest.mark.parametrize("name", FILES)
 def test_ids_equal_those_of_whole_texts(name):
     encoder, rng = WordEncoder(tokenizer_json(name), FILES[name]), random.Random(1)
-    signs = " \n\t\r\x0b\x1c\x85  aB'sS.,é1²ñ́語<|#_"
+    signs = " \n\t\r\0\x0b\x1c\x85  aB'sS.,é1²ñ́語<|#_"
     texts = ODD[1:] + ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 40))) for _ in range(3000)]
     for text in texts:
         assert encoder.encode(text) == array("I", encoder.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

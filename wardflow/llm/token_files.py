@@ -56,7 +56,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
         encode_text = encoder(tokenizer_json, spaced=True).encode
         end = np.array([end_id], "<u4").tobytes()
         part, chunk, start = TaskContext.get().partitionId(), 0, 0
-        docs, sizes, parts = [], [], []
+        docs, sizes, parts, held = [], [], [], 0
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(parts), np.uint32)
@@ -71,10 +71,11 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
                 docs.append(doc)
                 sizes.append(len(ids) // 4)
                 parts.append(ids)
-                if sum(sizes) >= CHUNK_IDS or len(sizes) >= CHUNK_IDS // 64:
+                held += sizes[-1]
+                if held >= CHUNK_IDS or len(sizes) >= CHUNK_IDS // 64:
                     yield row()
-                    chunk, start = chunk + 1, start + sum(sizes)
-                    docs, sizes, parts = [], [], []
+                    chunk, start = chunk + 1, start + held
+                    docs, sizes, parts, held = [], [], [], 0
         if docs:
             yield row()
 

@@ -2,7 +2,7 @@
 
 No token of the supported vocabularies reaches across the start of a word, so a
 text's ids are the ids of its words, one after the other. A process keeps the
-ids of the words it has met; only new ones go to the tokenizer.
+ids of the words it has met lately; only others go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from array import array
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-KEPT_WORDS = 400_000   # words with kept ids in a process; beyond it starts anew
+KEPT_WORDS = 400_000   # at this many words, those not used since the last time are forgotten
 
 _MARKS = ".,;:!?$%&*#|"
 _NOT_BEFORE_WORD = re.compile(r" (?!\S)")
@@ -46,24 +46,33 @@ class WordEncoder:
         self.spaced = spaced
         self.letters = _byte_letters()
         self.kept: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _ids(self, word: str) -> bytes:
+        """Ids of a word, or after a space those of a text's beginning."""
+        ids = self.kept.get(word) or self.older.get(word)
+        if ids is None:
+            ids = self._whole(word[1:]) if word[:1] == " " else self._word(word)
+        self.kept[word] = ids
+        return ids
+
     def _word(self, word: str) -> bytes:
         """Ids of a word that starts after white space, or after nothing if not spaced."""
         bare = word.rstrip(_MARKS)
-        if not bare.isalpha() or max(bare) > "ɏ" or "İ" in bare:   # its small form holds a mark
+        if not bare.isalpha() or not bare.isascii() and (max(bare) > "ɏ" or "İ" in bare):   # its small form holds a mark
+            line, end, rest = word.partition("\n")
+            if end and line and rest and not line[-1].isspace() and not rest[0].isspace():
+                return self._ids(line) + self._ids(" \n") + self._ids(" " + rest)
             return self._whole(" " + word if self.spaced else word)
         if len(bare) < len(word):   # marks after letters are a token group of their own
-            marks = word[len(bare):]
-            ids = self.kept.get(bare) or self._word(bare)
-            tail = self.kept.get("\0" + marks)
-            if tail is None:
-                tail = self.kept["\0" + marks] = self._whole(marks)
-            return ids + tail
-        text = " " + bare if self.spaced else bare.lower()
-        ids = self.model.tokenize(text.encode().decode("latin-1").translate(self.letters))
+            return self._ids(bare) + self._ids(" " + word[len(bare):])
+        text = bare if self.spaced else bare.lower()
+        if not text.isascii():   # ASCII letters stand for themselves
+            text = text.encode().decode("latin-1").translate(self.letters)
+        ids = self.model.tokenize(self.letters[32] + text if self.spaced else text)
         return array("I", [t.id for t in ids]).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -78,18 +87,11 @@ class WordEncoder:
         else:
             words = _BLANKS.split(text) if _SEPARATORS.search(text) else text.split()
             first = b""
-        kept = self.kept
-        found = list(map(kept.get, words))
+        if len(self.kept) > KEPT_WORDS:
+            self.kept, self.older = {}, self.kept
+        found = list(map(self.kept.get, words))
         if None in found:
-            if len(kept) > KEPT_WORDS:
-                kept.clear()
-            for i, ids in enumerate(found):
-                if ids is None:
-                    word = words[i]
-                    ids = kept.get(word)
-                    if ids is None:
-                        ids = kept[word] = self._word(word)
-                    found[i] = ids
+            found = [self._ids(word) if ids is None else ids for word, ids in zip(words, found)]
         return first + b"".join(found)
 
 
