@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow import warehouse as wh
+from wardflow.plans import curate as cu
 from wardflow.plans import refresh as rf
+from wardflow.plans import validate as va
 from wardflow.sources.raw import RawTables, read_consumed_files
 
 from tests.conftest import data_dir
@@ -15,7 +17,7 @@ from tests.conftest import data_dir
 # Jobs that run streams, write stores or train a model while being built.
 EAGER = {"clean_warehouse", "load_curated", "incremental_refresh", "stream_clean_feeds",
          "stream_error_log", "stream_doctor_overload", "stream_billing_month_totals",
-         "ingest_feeds", "noshow_propensity", "change_feed", "named_views",
+         "ingest_feeds", "noshow_propensity", "change_feed",
          "clean_patients_literal"}
 
 
@@ -37,7 +39,7 @@ def test_no_python_in_plan(spark, name):
 
 
 def test_picks_combine_before_the_shuffle(spark):
-    plan = _plan(wh.clean_appointments(spark, data_dir("sf0.001")))
+    plan = _plan(va.clean_appointments(RawTables(spark, data_dir("sf0.001")).appointments))
     assert "partial_max" in plan
     assert "isnotnull(appointment_id" in plan.split("FileScan")[1]
 
@@ -57,5 +59,26 @@ def test_pending_rows_prune_the_scan(spark):
 def test_fact_has_no_key_window_over_patients(spark):
     """The fact's windows are per patient-day and per patient disease list,
     never a numbering over whole tables."""
-    plan = _plan(wh.fact_healthcare(spark, data_dir("sf0.001")))
-    assert "row_number" not in plan
+    v = va.validate_all(RawTables(spark, data_dir("sf0.001")))
+    assert "row_number" not in _plan(cu.build_fact(v, cu.dim_date(spark)))
+
+
+def test_visits_are_counted_below_the_doctor_join(spark):
+    """A doctor with a tenth of all visits is joined by groups, not by visits."""
+    v = va.validate_all(RawTables(spark, data_dir("sf0.001")))
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(cu.build_fact(v, cu.dim_date(spark)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    lines = plan.splitlines()
+    joins = [i for i, line in enumerate(lines) if "LeftSemi" in line and "doctor_id" in line]
+    counts = [i for i, line in enumerate(lines) if "Aggregate" in line and "no_show_count" in line or "partial_sum(CASE WHEN (status" in line]
+    assert joins and counts and min(counts) > max(joins)
+
+
+def test_kpis_scan_the_fact_and_one_dimension(spark):
+    plan = _plan(wh.kpi_patient_360(spark, data_dir("sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and sum("appointment_count" in s for s in scans) == sum("is_current" in s for s in scans) == 1

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow import warehouse as wh
+from wardflow.plans import curate as cu
 from wardflow.plans import refresh as rf
+from wardflow.plans import validate as va
 from wardflow.plans.store import TableStore
 from wardflow.sources.raw import RawTables, read_consumed_files
 
@@ -28,6 +30,8 @@ def _snapshot(w):
             df = df.select("table_name", "error_type", "record_text")
         elif t == "anomaly_log":
             df = df.drop("detected_at")
+        elif t == "fact_healthcare":
+            df = df.drop("fact_sk")   # numbered afresh by every rebuild
         out[t] = df
     return out
 
@@ -53,11 +57,12 @@ def test_gate_skips_replay(spark, folder, full_run):
 
 
 def test_stored_tables_equal_queries(spark, folder, full_run):
-    assert _same(full_run.table("dim_patient").drop("start_ts"), wh.dim_patient(spark, folder))
-    assert _same(full_run.table("dim_doctor"), wh.dim_doctor(spark, folder))
+    raw = RawTables(spark, folder)
+    assert _same(full_run.table("dim_patient").drop("start_ts"), cu.dim_patient(raw.patients))
+    assert _same(full_run.table("dim_doctor"), cu.dim_doctor(va.clean_doctors(raw.doctors)))
     assert _same(full_run.table("dim_diagnosis"), wh.dim_diagnosis(spark, folder))
-    assert _same(full_run.table("patients"), wh.clean_patients(spark, folder))
-    assert _same(full_run.table("medical_records"), wh.clean_medical(spark, folder))
+    assert _same(full_run.table("patients"), va.clean_patients(raw.patients))
+    assert _same(full_run.table("medical_records"), va.clean_medical(raw.medical))
     fact = full_run.table("fact_healthcare")
     assert fact.select("fact_sk").distinct().count() == fact.count()
     total = fact.agg(F.sum("appointment_count")).first()[0]
@@ -67,7 +72,7 @@ def test_stored_tables_equal_queries(spark, folder, full_run):
 
 def test_many_runs_equal_one(spark, folder, full_run):
     """Applying the loads in four runs, with a stop inside one, gives the
-    same tables and the same surrogate keys as one run over everything."""
+    same tables and the same dimension keys as one run over everything."""
     raw = RawTables(spark, folder)
     files = (raw.patients.select("src_file", "load_ts")
              .unionByName(raw.appointments.select("src_file", "load_ts"))

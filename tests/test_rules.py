@@ -158,10 +158,10 @@ def test_risk_tiers(spark):
         [("P3", 3, 0, Decimal("0")), ("P4", 4, 0, Decimal("0")), ("P8", 8, 0, Decimal("0")),
          ("P9", 9, 0, Decimal("0")), ("PR", 1, 0, Decimal("10000.01")),
          ("PL", 3, 0, Decimal("10000"))],
-        "patient_id string, appointment_count bigint, no_show_count bigint, "
+        "patient_sk string, appointment_count bigint, no_show_count bigint, "
         "billing_amount decimal(12,2)")
-    pats = spark.createDataFrame([(p, p.lower()) for p in ("P3", "P4", "P8", "P9", "PR", "PL")],
-                                 "patient_id string, name string")
+    pats = spark.createDataFrame([(p, p, p.lower()) for p in ("P3", "P4", "P8", "P9", "PR", "PL")],
+                                 "patient_sk string, patient_id string, name string")
     got = {r.patient_id: r.risk_level for r in kp.risk_index(fact, pats).collect()}
     assert got == {"P3": "LOW", "P4": "MEDIUM", "P8": "MEDIUM", "P9": "HIGH", "PR": "HIGH",
                    "PL": "LOW"}
@@ -174,6 +174,8 @@ def test_csv_lines(spark):
              ("patients/x.csv", 3, 'P2,"say ""hi""",M,40,null'),
              ("patients/x.csv", 4, "P3,Ann,F,30"),
              ("patients/x.csv", 5, '"P4,Ann,F,30,Oslo'),
+             ("patients/x.csv", 6, 'P5,Ann,F,30,"Oslo"\r'),
+             ("patients/x.csv", 7, 'P6,A"nn,F,30,Oslo'),
              ("doctors/y.csv", 2, "D1,Dr A,Gen")]
     df = spark.createDataFrame([(a, b, c, T1) for a, b, c in lines],
                                "file_path string, line_no int, line string, landed_ts timestamp_ntz")
@@ -182,9 +184,9 @@ def test_csv_lines(spark):
                   ("patients/x.csv", 3): ["P2", 'say "hi"', "M", "40", None],
                   ("doctors/y.csv", 2): ["D1", "Dr A", "Gen"]}
     bad = {r.line_no: r.field_count for r in cl.malformed_lines(df).collect()}
-    assert bad == {4: 4, 5: None}
+    assert bad == {4: 4, 5: None, 6: None, 7: None}
     summary = {r.src_file: (r.rows_loaded, r.rows_skipped) for r in cl.ingest_summary(df).collect()}
-    assert summary == {"patients/x.csv": (2, 2), "doctors/y.csv": (1, 0)}
+    assert summary == {"patients/x.csv": (2, 4), "doctors/y.csv": (1, 0)}
 
 
 def test_keys_stable_when_batches_are_added(spark):
@@ -214,3 +216,38 @@ def test_results_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_ages_are_rounded_once_and_stay_exact(spark):
+    ages = {"0.4999999999999999999": 0, "9007199254740993": 9007199254740993, "-2.5": -3, "1e2": 100, "x": 0, None: 0,
+            "9" * 30: 0}
+    df = spark.createDataFrame([(a,) for a in ages], "age string")
+    assert {r.age: r.n for r in df.select("age", va.whole_age(F.col("age")).alias("n")).collect()} == ages
+
+
+def test_error_rules_log_exactly_the_faulty_rows(spark):
+    # Made-up rows with deliberate faults.
+    from wardflow.plans import errors as er
+
+    patients = raw(spark, "patients", [("P1", "A", "F", "30", "X", T1), (None, "B", "F", "30", "X", T1), ("P3", "C", "F", None, "X", T1),
+                                       ("P4", "D", "F", "abc", "X", T1), ("P4", "D", "F", "abc", "X", T1), ("P5", None, None, "1.5", None, T1)])
+    visits = raw(spark, "appointments", [("A1", "P1", "D1", "2026-01-05", "S", "V", T1), ("A2", "P1", "D1", None, "S", "V", T1),
+                                         ("A3", "P1", "D1", "2025-02-30", "S", "V", T1), (None, "P1", "D1", "05-Jan-2026", "S", "V", T1)])
+    bills = raw(spark, "billing", [("B1", "P1", "junk", "10", "CARD", T1), ("B2", "P1", "2026-01-05", None, "CARD", T1),
+                                   ("B3", "P1", "2026-01-05", "$300", "CARD", T1)])
+    rows = er.error_log(patients, visits, bills).collect()
+    count = {}
+    for r in rows:
+        count[r.table_name] = count.get(r.table_name, 0) + 1
+    assert sorted(count.values()) == [2, 2, 4]
+    text = " ".join(r.record_data for r in rows)
+    assert all(k in text for k in ("P3", "P4", "A2", "A3", "B2", "B3")) and not any(f'"{k}"' in text for k in ("A1", "B1", "P5"))
+
+
+def test_reports_come_in_their_order(spark):
+    fact = spark.createDataFrame([(1, 20250105, 2, 0, Decimal("5")), (2, 20240105, 2, 2, Decimal("7")), (3, 20240205, 0, 0, Decimal("1"))],
+                                 "doctor_sk long, date_sk int, appointment_count long, no_show_count long, billing_amount decimal(12,2)")
+    days = spark.createDataFrame([(20250105, 2025, 1), (20240105, 2024, 1), (20240205, 2024, 2)], "date_sk int, year int, month int")
+    doctors = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "doctor_sk long, doctor_name string")
+    assert [(r.year, r.month) for r in kp.revenue(fact, days).collect()] == [(2024, 1), (2024, 2), (2025, 1)]
+    assert [r.doctor_name for r in kp.noshows(fact, doctors).collect()] == ["c", "b", "a"]

@@ -187,3 +187,28 @@ def test_derived_streams_fold_over_many_batches(spark, split_sources):
     got = cleaner.store.read("month_totals")
     assert _same(got.select("year", "month", F.col("bills").cast("bigint"), "amount"),
                  want.select("year", "month", F.col("bills").cast("bigint"), "amount"))
+
+
+def test_a_file_split_over_two_batches_loads_in_full(spark):
+    from wardflow.sources.raw import read_landed_lines
+    from wardflow.streaming.ingest import LineLoader
+
+    lines = read_landed_lines(spark, data_dir("sf0.001"))
+    whole, parts = (LineLoader(spark, tempfile.mkdtemp(prefix="wardflow-lines-")) for _ in range(2))
+    whole(lines, 0)
+    parts(lines.where("line_no % 2 = 0"), 0)
+    parts(lines.where("line_no % 2 = 1 or line_no < 5"), 1)
+    totals = [sorted((r.src_file, r.rows_loaded, r.rows_skipped) for r in x.summary().collect()) for x in (whole, parts)]
+    assert totals[0] == totals[1]
+
+
+def test_stored_rows_keep_their_number_of_buckets(spark):
+    from wardflow.sources.raw import RawTables
+    from wardflow.streaming.feeds import FeedCleaner
+
+    bills, root = RawTables(spark, data_dir("sf0.001")).billing, tempfile.mkdtemp(prefix="wardflow-buckets-")
+    half = F.pmod(F.xxhash64("billing_id"), F.lit(2)) == 0
+    FeedCleaner(spark, "billing", root, buckets=4)(bills.where(half), 0)
+    again = FeedCleaner(spark, "billing", root, buckets=7)
+    again(bills.where(~half), 1)
+    assert again.validated().count() == bills.select("billing_id").where("billing_id is not null").distinct().count()

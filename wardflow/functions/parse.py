@@ -35,15 +35,21 @@ def is_numeric(c: str | Column) -> Column:
 def whole_number(c: str | Column) -> Column:
     """The number rounded half away from zero to a whole value, as a double.
 
-    Exact decimal arithmetic is used whenever the value fits 38 digits, so
-    '0.49999999999999999' rounds to 0; larger magnitudes fall back to double.
-    Null when the string is not numeric.
+    Values of more than 38 digits fall back to double arithmetic. Null when the
+    string is not numeric.
     """
-    c = _col(c)
-    body = F.regexp_replace(c, r"^\s+|\s+$", "")
-    exact = F.round(body.try_cast("decimal(38,18)"), 0).cast("double")
-    approx = F.round(body.try_cast("double"), 0)
-    return F.when(is_numeric(c), F.coalesce(exact, approx))
+    approx = F.round(_trimmed(c).try_cast("double"), 0)
+    return F.when(is_numeric(c), F.coalesce(exact_whole_number(c).cast("double"), approx))
+
+
+def exact_whole_number(c: str | Column) -> Column:
+    """The same as decimal(38,0), rounded once and without a double between;
+    null when it has more digits."""
+    return F.when(is_numeric(c), _trimmed(c).try_cast("decimal(38,0)"))
+
+
+def _trimmed(c: str | Column) -> Column:
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
 def parse_date(c: str | Column) -> Column:
@@ -84,10 +90,3 @@ def pct(num: str | Column, den: str | Column) -> Column:
     hundredths = F.when(d != 0, ((top - F.pmod(top, bottom)) / bottom).cast("decimal(20,0)"))
     return (hundredths / F.lit(100)).cast("decimal(10,2)")
 
-
-def code_point_max_row(*cols: str) -> Column:
-    """A struct whose maximum picks the row with the greatest column values.
-
-    Strings compare by code point and null ranks lowest, field by field.
-    """
-    return F.struct(*[F.col(c) for c in cols])

@@ -3,9 +3,8 @@
 A key is the position of a row in the order (batch, md5 of its identity,
 identity), counted from `start + 1`. Rows are bucketed by the leading hex
 digits of the md5, numbered inside each (batch, bucket) with a window, and
-shifted by the number of rows in all earlier (batch, bucket) pairs. Only that
-count table, whose size is bounded by batches x buckets and does not grow
-with the data, passes through one partition.
+shifted by the rows of the batch's earlier buckets and of all earlier batches.
+Only a table with one row per batch passes through one partition.
 
 Because later batches sort after earlier ones, recomputing the keys after
 more batches arrive leaves every existing row's key unchanged; an
@@ -55,11 +54,17 @@ def assign_keys(df: DataFrame, key_col: str, identity: Sequence[str],
     # Counted from the numbered rows themselves, so both branches share one
     # shuffle of the input instead of computing it twice.
     counts = numbered.groupBy(*batch_cols, b).agg(F.max("_key_pos").alias("_key_n"))
-    running = Window.orderBy(*[F.col(c).asc() for c in batch_cols], F.col(b).asc()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*batch_cols, b,
-                            F.coalesce(F.sum("_key_n").over(running), F.lit(0)).alias("_key_off"))
+    earlier = (Window.unboundedPreceding, -1)
+    in_batch = Window.partitionBy(*batch_cols).orderBy(b).rowsBetween(*earlier)
+    offsets = counts.select(*batch_cols, b, F.coalesce(F.sum("_key_n").over(in_batch), F.lit(0)).alias("_key_off"))
+    keyed = numbered.join(offsets, [*batch_cols, b])
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return (numbered.join(F.broadcast(offsets), [*batch_cols, b])
-            .withColumn(key_col, (start_col + F.col("_key_off") + F.col("_key_pos")).cast("bigint"))
-            .drop(h, b, "_key_pos", "_key_off"))
+    if batch:
+        # One row per load passes through one partition here, whatever the loads hold.
+        loads = counts.groupBy(batch).agg(F.sum("_key_n").alias("_key_n"))
+        before = Window.orderBy(batch).rowsBetween(*earlier)
+        loads = loads.select(batch, F.coalesce(F.sum("_key_n").over(before), F.lit(0)).alias("_key_start"))
+        keyed = keyed.join(loads, batch)
+        start_col = start_col + F.col("_key_start")
+    return (keyed.withColumn(key_col, (start_col + F.col("_key_off") + F.col("_key_pos")).cast("bigint"))
+            .drop(h, b, "_key_pos", "_key_off", "_key_start"))

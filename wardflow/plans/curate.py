@@ -138,14 +138,15 @@ def build_fact(validated: Validated, calendar: DataFrame) -> DataFrame:
 
     visits = (validated.appointments
               .select("appointment_id", "patient_id", "doctor_id", "appointment_date", "status")
-              .join(cal, "appointment_date", "left_semi")
-              .join(patients, "patient_id", "left_semi")
-              .join(doctors, "doctor_id", "left_semi"))
+              .join(cal, "appointment_date", "left_semi"))
     # Validated appointment ids are unique, so a row count is the number of
     # distinct appointments without a second aggregation pass.
     groups = visits.groupBy("patient_id", "doctor_id", "appointment_date").agg(
         F.count(F.lit(1)).alias("appointment_count"),
         F.sum(F.when(F.col("status") == "NO_SHOW", 1).otherwise(0)).alias("no_show_count"))
+    # Counted before the joins: a doctor who sees a tenth of all visits never
+    # has them in one task.
+    groups = groups.join(patients, "patient_id", "left_semi").join(doctors, "doctor_id", "left_semi")
     # The patient-day's smallest doctor, and the patient's smallest disease:
     # one window holds a patient-day's doctors, the other a patient's diseases.
     groups = groups.withColumn(
@@ -183,12 +184,22 @@ def keyed_fact(fact: DataFrame, dim_pat: DataFrame, dim_doc: DataFrame,
     diag = dim_diag.select("disease_name", "diagnosis_sk")
     joined = (fact.join(cur_pat, "patient_id").join(cur_doc, "doctor_id").join(cal, "full_date")
               .join(diag, "disease_name", "left"))
-    keyed = assign_keys(joined, "fact_sk", ["patient_id", "doctor_id", "full_date", "disease_name"],
-                        materialize=True)
-    return keyed.select("fact_sk", "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk",
+    # A rebuilt fact only needs unique keys, so no row moves for its number.
+    return joined.select(F.monotonically_increasing_id().alias("fact_sk"), "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk",
                         "appointment_count", "no_show_count", "billing_amount")
 
 
+def named_fact(fact: DataFrame, dim_pat: DataFrame, dim_doc: DataFrame,
+               dim_diag: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stored fact with the ids, dates and names that its keys stand for."""
+    return (fact.join(dim_pat.select("patient_sk", "patient_id"), "patient_sk")
+            .join(dim_doc.select("doctor_sk", "doctor_id"), "doctor_sk")
+            .join(F.broadcast(calendar.select("date_sk", "full_date")), "date_sk")
+            .join(dim_diag.select("diagnosis_sk", "disease_name"), "diagnosis_sk", "left")
+            .select("patient_id", "doctor_id", "full_date", "disease_name",
+                    "appointment_count", "no_show_count", "billing_amount"))
+
+
 @dataclass
 class Curated:
     """Star schema tables; `fact` carries natural keys, `patients` is the

@@ -26,23 +26,18 @@ def _current(dim: DataFrame) -> DataFrame:
 
 
 def _with_patient(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Fact rows with their patient's current dimension row.
-
-    Every fact row references the current version of its patient, so joining
-    the current rows on the natural key is the surrogate-key join.
-    """
-    pat = _current(dim_patient).select("patient_id", "name")
-    return fact.join(pat, "patient_id")
+    """Fact rows with the id and name of their patient's current dimension row."""
+    return fact.join(_current(dim_patient).select("patient_sk", "patient_id", "name"), "patient_sk")
 
 
 def _with_doctor(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
-    return fact.join(_current(dim_doctor).select("doctor_id", "doctor_name"), "doctor_id")
+    return fact.join(_current(dim_doctor).select("doctor_sk", "doctor_name"), "doctor_sk")
 
 
 def _with_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     # The calendar has a fixed 1,000 rows, so broadcasting it is always safe.
-    cal = dim_date.select("full_date", "year", "month")
-    return fact.join(F.broadcast(cal), "full_date")
+    cal = dim_date.select("date_sk", "year", "month")
+    return fact.join(F.broadcast(cal), "date_sk")
 
 
 def _patient_totals(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
@@ -125,7 +120,7 @@ def missed(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
         F.sum("no_show_count").cast("bigint").alias("missed"))
 
 
-def register_views(views: dict[str, DataFrame]) -> None:
-    """Publish DataFrames as named temporary views; the last definition wins."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
+def publish(name: str, df: DataFrame) -> DataFrame:
+    """Publishes a result as a named view of the session and reads it back from there."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

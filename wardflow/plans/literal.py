@@ -31,7 +31,7 @@ from wardflow.session import work_root
 
 # ------------------------------------------------------ patient cleaning
 
-def failed_patient_batches(patients_raw: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def failed_patient_batches(patients_raw: DataFrame) -> DataFrame:
     """Batches whose patient merge is ambiguous: a known patient arrives twice.
 
     Whether a patient is known depends on which earlier batches succeeded,
@@ -48,7 +48,7 @@ def failed_patient_batches(patients_raw: DataFrame, max_rounds: int = 10_000) ->
         .checkpoint()
     spark = patients_raw.sparkSession
     failed = spark.createDataFrame([], "load_ts timestamp_ntz")
-    for _ in range(max_rounds):
+    while True:
         ok = involved.join(failed, "load_ts", "left_anti")
         first_ok = ok.groupBy("patient_id").agg(F.min("load_ts").alias("first_ok"))
         nxt = (involved.filter(F.col("n") >= 2).join(first_ok, "patient_id")
@@ -57,8 +57,7 @@ def failed_patient_batches(patients_raw: DataFrame, max_rounds: int = 10_000) ->
         changed = nxt.exceptAll(failed).union(failed.exceptAll(nxt)).limit(1).count()
         failed = nxt
         if changed == 0:
-            break
-    return failed
+            return failed
 
 
 def clean_patients_literal(patients_raw: DataFrame) -> DataFrame:
@@ -127,31 +126,31 @@ def dim_patient_literal(patients_raw: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ fact
 
 def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> DataFrame:
-    """The legacy fact: join current rows of every patient copy, the doctor,
-    the calendar, the patient's diseases, their diagnosis rows by name and
-    the day's summed bills; group by the four keys and the bill total."""
-    dp = dim_patient_literal(patients_raw).filter("is_current").select("patient_id", "patient_sk")
-    dd = dim_doctor(validated.doctors).select("doctor_id", "doctor_sk")
-    cal = F.broadcast(dim_date(spark).select(F.col("full_date").alias("appointment_date"),
-                                             "date_sk"))
-    diseases = validated.medical.select("patient_id", "disease").distinct()
-    diag = dim_diagnosis_pairs(validated.medical).select(
-        F.col("disease_name").alias("disease"), "diagnosis_sk", "chronic_flag")
-    bills = validated.billing.groupBy("patient_id", F.col("billing_date").alias("appointment_date")) \
-        .agg(F.sum("amount").alias("total_amount"))
-    joined = (validated.appointments
-              .join(dp, "patient_id").join(dd, "doctor_id").join(cal, "appointment_date")
-              .join(diseases, "patient_id", "left").join(diag, "disease", "left")
-              .join(bills, ["patient_id", "appointment_date"], "left"))
-    return joined.groupBy("patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", "total_amount",
-                          "patient_id", "doctor_id", "appointment_date", "disease").agg(
-        F.count_distinct("appointment_id").alias("appointment_count"),
-        F.sum(F.when(F.col("status") == "NO_SHOW", 1).otherwise(0)).cast("bigint")
-        .alias("no_show_count")).select(
-        "patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", "patient_id", "doctor_id",
-        F.col("appointment_date").alias("full_date"), F.col("disease").alias("disease_name"),
-        F.col("appointment_count").cast("bigint"), "no_show_count",
-        F.coalesce("total_amount", F.lit(0.0)).cast("decimal(12,2)").alias("billing_amount"))
+    """The legacy fact: a visit group's counts stand on every current copy of its
+    patient and every diagnosis row of the patient's diseases, and the day's
+    bills stand on each of these rows again.
+
+    Visits, diseases and bills are each reduced to their own key first; the
+    repeats only arise when they are put together.
+    """
+    visits = (validated.appointments.withColumnRenamed("appointment_date", "full_date")
+              .groupBy("patient_id", "doctor_id", "full_date").agg(
+                  F.count(F.lit(1)).alias("appointment_count"),
+                  F.count_if(F.col("status") == "NO_SHOW").alias("no_show_count")))
+    day_total = (validated.billing.withColumnRenamed("billing_date", "full_date")
+                 .groupBy("patient_id", "full_date").agg(F.sum("amount").alias("billed")))
+    names = validated.medical.select("patient_id", F.col("disease").alias("disease_name")).distinct()
+    illnesses = names.join(dim_diagnosis_pairs(validated.medical).drop("chronic_flag"), "disease_name", "left")
+
+    copies = dim_patient_literal(patients_raw).where("is_current").select("patient_id", "patient_sk")
+    doctors = dim_doctor(validated.doctors).select("doctor_id", "doctor_sk")
+    days = F.broadcast(dim_date(spark).select("full_date", "date_sk"))
+    rows = (visits.join(days, "full_date").join(doctors, "doctor_id")
+            .join(day_total, ["patient_id", "full_date"], "left")
+            .join(copies, "patient_id").join(illnesses, "patient_id", "left"))
+    return rows.select("patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", "patient_id", "doctor_id",
+                       "full_date", "disease_name", "appointment_count", "no_show_count",
+                       F.coalesce("billed", F.lit(0.0)).cast("decimal(12,2)").alias("billing_amount"))
 
 
 def patient_360_literal(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:

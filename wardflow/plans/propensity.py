@@ -105,7 +105,7 @@ def pipeline() -> Pipeline:
 def train_and_score(appointments: DataFrame, patients: DataFrame, model_path: str,
                     split: dt.date = SPLIT_DATE) -> DataFrame:
     """Fit on visits before `split`, save the model, score visits from `split` on."""
-    features = feature_table(appointments, patients, split).persist()
+    features = feature_table(appointments, patients, split).checkpoint()
     model = pipeline().fit(features.filter("train"))
     model.write().overwrite().save(model_path)
     scored = PipelineModel.load(model_path).transform(features.filter(~F.col("train")))

@@ -34,7 +34,7 @@ from wardflow.plans import errors as er
 from wardflow.plans import validate as va
 from wardflow.plans.store import TableStore
 from wardflow.session import work_root
-from wardflow.schemas import FEEDS, VALIDATED_SCHEMAS
+from wardflow.schemas import FEEDS
 
 VALIDATED_TABLES = ["patients", "doctors", "appointments", "billing", "medical_records"]
 CURATED_TABLES = ["dim_patient", "dim_doctor", "dim_diagnosis", "dim_date", "fact_healthcare"]
@@ -162,16 +162,19 @@ class Warehouse:
     # --------------------------------------------------------- refresh
     def refresh(self, raw, run_ts: dt.datetime | None = None, curate: bool = True,
                 detect: bool = True, earlier_consumed: DataFrame | None = None,
-                only_files: DataFrame | None = None) -> RunOutcome:
+                only_files: DataFrame | None = None, build_fact: bool = True) -> RunOutcome:
         """Apply every pending raw batch, then curate and detect anomalies.
 
+        Without `build_fact`, curation stops at the dimensions; a later run
+        rebuilds the fact in full anyway.
+
         `only_files` (a DataFrame of file_path) limits the run to those
         files, which replays a known history in order.
         """
         run_ts = run_ts or _now()
         store = self.store
         work_root(self.spark)
-        last = store.last_committed()
+        last = store.last_committed() or 0
         run = last + 1
         files = self.pending_files(raw, earlier_consumed, only_files).checkpoint()
         per_feed = {r["feed"]: r for r in files.groupBy("feed").agg(
@@ -220,16 +223,19 @@ class Warehouse:
 
         later = {}
         if curate:
-            later["curate"] = lambda: self._curate(frozen, v, last, run)
+            later["curate"] = lambda: self._curate(frozen, v, last, run, build_fact)
         if detect:
             later["detect"] = lambda: store.write(
                 an.anomaly_log(v.billing, v.appointments, run_ts), "anomaly_log", run)
         if later:
             in_parallel(later)
         store.commit(run, run_ts)
+        for feed in FEEDS:
+            store.drop(f"staging_{feed}", run)
         return RunOutcome(run, False, counts)
 
-    def _curate(self, frozen: dict[str, DataFrame], v: va.Validated, last: int, run: int) -> None:
+    def _curate(self, frozen: dict[str, DataFrame], v: va.Validated, last: int, run: int,
+                build_fact: bool) -> None:
         store = self.store
         run_batches = frozen["medical"].select("load_ts").distinct()
         new_medical = v.medical.join(run_batches, "load_ts", "left_semi")
@@ -249,6 +255,8 @@ class Warehouse:
                 store.read("dim_diagnosis", last), new_medical), "dim_diagnosis", run),
             "calendar": calendar,
         })
+        if not build_fact:
+            return
         fact = cu.keyed_fact(cu.build_fact(v, dims["calendar"]), dims["patient"], dims["doctor"],
                              dims["diagnosis"], dims["calendar"])
         store.write(fact, "fact_healthcare", run)
@@ -262,6 +270,3 @@ class Warehouse:
     def row_counts(self, tables: list[str]) -> DataFrame:
         return self.store.row_counts(tables, parts=APPEND_ONLY)
 
-
-def empty_validated(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], VALIDATED_SCHEMAS[table])

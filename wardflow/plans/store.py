@@ -28,6 +28,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[tuple[str, int]] = set()
         jvm = spark._jvm
         self._path_cls = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -51,9 +52,10 @@ class TableStore:
     def committed_runs(self) -> list[int]:
         return self._runs_with_success("_commits")
 
-    def last_committed(self) -> int:
+    def last_committed(self) -> int | None:
+        """The newest committed run; None before the first commit, as runs may start at 0."""
         runs = self.committed_runs()
-        return runs[-1] if runs else 0
+        return runs[-1] if runs else None
 
     def commit(self, run: int, run_ts: dt.datetime, note: str = "") -> None:
         row = [(run, run_ts, note)]
@@ -66,7 +68,7 @@ class TableStore:
 
     def latest_version(self, table: str, as_of: int | None = None) -> int | None:
         limit = self.last_committed() if as_of is None else as_of
-        runs = [r for r in self._runs_with_success(table) if r <= limit]
+        runs = [r for r in self._runs_with_success(table) if limit is not None and r <= limit]
         return runs[-1] if runs else None
 
     def read(self, table: str, as_of: int | None = None) -> DataFrame | None:
@@ -79,7 +81,7 @@ class TableStore:
     def read_parts(self, table: str, as_of: int | None = None) -> DataFrame | None:
         """All committed parts of an append-only table, or None."""
         limit = self.last_committed() if as_of is None else as_of
-        runs = [r for r in self._runs_with_success(table) if r <= limit]
+        runs = [r for r in self._runs_with_success(table) if limit is not None and r <= limit]
         if not runs:
             return None
         return self.spark.read.parquet(*[self.path(table, r) for r in runs])
@@ -93,8 +95,15 @@ class TableStore:
         """
         target = self.path(table, run)
         df.write.mode("overwrite").parquet(target)
+        self._written.add((table, run))
         return self.spark.read.parquet(target)
 
+    def drop(self, table: str, run: int) -> None:
+        """Removes what this store object itself wrote for a run, such as staged rows."""
+        if (table, run) in self._written:
+            self._fs.delete(self._path_cls(self.path(table, run)), True)
+            self._written.discard((table, run))
+
     def row_counts(self, tables: list[str], parts: tuple[str, ...] = ()) -> DataFrame:
         """One row per table: its name and committed row count."""
         out = None
@@ -123,7 +132,10 @@ class BucketedTable:
         self.store = store
         self.name = name
         self.bucket_of = bucket_of
-        self.buckets = buckets
+        # The number of buckets belongs to the stored rows: once written it stays.
+        stored = store.read(f"{name}_manifest")
+        stored = stored.select("buckets").first() if stored is not None else None
+        self.buckets = stored["buckets"] if stored else buckets
 
     def bucket_col(self):
         return F.pmod(F.xxhash64(self.bucket_of()), F.lit(self.buckets)).cast("int")
@@ -160,6 +172,6 @@ class BucketedTable:
                     written.add(int(name.split("=", 1)[1]))
         manifest = {b: r for b, r in self._manifest(as_of).items() if b not in set(touched)}
         manifest.update({b: run for b in written})
-        rows_m = [(b, r) for b, r in sorted(manifest.items())]
-        self.store.write(self.store.spark.createDataFrame(rows_m, "bucket int, run bigint"),
+        rows_m = [(b, r, self.buckets) for b, r in sorted(manifest.items())]
+        self.store.write(self.store.spark.createDataFrame(rows_m, "bucket int, run bigint, buckets int"),
                          f"{self.name}_manifest", run)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions import parse_date, whole_number
+from wardflow.functions import exact_whole_number, parse_date, whole_number
 from wardflow.operators.picks import batch_order, first_batch_rows
 from wardflow.schemas import VALIDATED_SCHEMAS
 
@@ -39,7 +39,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
 
 def whole_age(raw_age: Column) -> Column:
     """Validated age: the number rounded half away from zero, else 0."""
-    return F.coalesce(whole_number(raw_age).try_cast("bigint"), F.lit(0).cast("bigint"))
+    return F.coalesce(exact_whole_number(raw_age).try_cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def whole_amount(raw_amount: Column) -> Column:

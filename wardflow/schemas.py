@@ -70,16 +70,6 @@ VALIDATED_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("load_ts", T.TimestampNTZType())]),
 }
 
-ERROR_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("error_type", T.StringType()),
-    T.StructField("record_data", T.StringType()),
-    T.StructField("error_time", T.TimestampNTZType())])
-
-ANOMALY_LOG_SCHEMA = T.StructType([
-    T.StructField("anomaly_type", T.StringType()), T.StructField("record_id", T.StringType()),
-    T.StructField("description", T.StringType()),
-    T.StructField("detected_at", T.TimestampNTZType())])
-
 LANDED_LINES_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()), T.StructField("line_no", T.IntegerType()),
     T.StructField("line", T.StringType()), T.StructField("landed_ts", T.TimestampNTZType())])

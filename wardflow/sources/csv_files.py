@@ -1,11 +1,9 @@
-"""Reading landed CSV files of the five feeds with Spark's CSV source.
+"""Reading landed CSV files of the five feeds.
 
-Files land under `{landing}/{feed}/...`. Each file has one header line;
-fields bind by position to the feed's declared columns, all nullable
-strings, with `"` quoting (a quote doubled inside). Spark marks a line whose
-field count differs from the schema, or whose quoting is broken, as a
-corrupt record; such lines are skipped and the rest of the file loads.
-Values 'NULL', 'null' and empty become null, as in the line parser.
+Files land under `{landing}/{feed}/...`. They are read as text and go through
+the one line parser of sources.csv_lines, so a file and its landed lines load
+the same rows. Lines that break the grammar or have another number of fields
+are skipped, and so is the header, the line with the feed's column names.
 
 As a stream, each feed is one query with its own checkpoint writing to its
 raw table through the parquet file sink, which commits every file's rows
@@ -18,13 +16,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wardflow.schemas import FEEDS, Feed
-from wardflow.sources.csv_lines import NULL_TOKENS
-
-CORRUPT = "_corrupt_record"
-
+from wardflow.sources.csv_lines import split_fields
 
 def _qualified(spark: SparkSession, path: str) -> str:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,33 +26,22 @@ def _qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(jpath).toString().rstrip("/")
 
 
-def _configure(reader, feed: Feed):
-    schema = T.StructType(feed.line_schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return (reader.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .option("quote", '"').option("escape", '"')
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("recursiveFileLookup", True))
-
-
-def _raw_rows(df: DataFrame, feed: Feed, landing_uri: str) -> DataFrame:
-    """Accepted rows with null tokens applied, load time and relative path."""
+def _raw_rows(lines: DataFrame, feed: Feed, landing_uri: str) -> DataFrame:
+    """Accepted lines as raw rows with load time and relative path."""
     path = F.col("_metadata.file_path")
-    relative = F.regexp_replace(path, "^" + re.escape(landing_uri) + "/", "")
-    values = [F.when(F.col(c).isin(*NULL_TOKENS), F.lit(None).cast("string"))
-              .otherwise(F.col(c)).alias(c) for c in feed.fields]
-    return (df.filter(F.col(CORRUPT).isNull())
-            .select(*values,
-                    F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-                    .alias("load_ts"),
-                    relative.alias("src_file")))
+    rows = lines.where(F.col("value") != ",".join(feed.fields)).select(
+        split_fields(F.col("value")).alias("fields"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("load_ts"),
+        F.regexp_replace(path, "^" + re.escape(landing_uri) + "/", "").alias("src_file"))
+    return (rows.where(F.size("fields") == len(feed.fields))
+            .select(*[F.col("fields")[i].alias(c) for i, c in enumerate(feed.fields)], "load_ts", "src_file"))
 
 
 def read_feed_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     """All landed files of one feed as raw rows (batch)."""
     f = FEEDS[feed]
     uri = _qualified(spark, landing)
-    df = _configure(spark.read, f).csv(f"{uri}/{feed}")
+    df = spark.read.option("recursiveFileLookup", True).text(f"{uri}/{feed}")
     return _raw_rows(df, f, uri)
 
 
@@ -80,7 +63,7 @@ def ingest_feed_files(spark: SparkSession, landing: str, raw_root: str, checkpoi
         if not fs.exists(folder):
             # A feed folder that nothing has landed in yet; the stream waits on it.
             fs.mkdirs(folder)
-        stream = _raw_rows(_configure(spark.readStream, f).csv(f"{uri}/{feed}"), f, uri)
+        stream = _raw_rows(spark.readStream.option("recursiveFileLookup", True).text(f"{uri}/{feed}"), f, uri)
         writer = (stream.writeStream.format("parquet")
                   .option("path", f"{raw_root.rstrip('/')}/{f.raw_table}.parquet")
                   .option("checkpointLocation", f"{checkpoints.rstrip('/')}/{feed}"))

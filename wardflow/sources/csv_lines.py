@@ -22,7 +22,7 @@ from wardflow.schemas import FEEDS
 # One field: a quoted string with doubled quotes inside, or unquoted text.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 # A whole line of fields.
-LINE = rf"^{FIELD}(?:,{FIELD})*+$"
+LINE = rf"^{FIELD}(?:,{FIELD})*+\z"
 # A field with its leading comma; a comma is put before the line so that
 # every match is non-empty and empty fields are kept.
 LEADING_COMMA_FIELD = rf",({FIELD})"

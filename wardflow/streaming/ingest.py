@@ -1,11 +1,12 @@
 """Loading landed CSV lines into the raw feed tables as a stream.
 
-Each micro-batch parses its lines (see sources.csv_lines), skips files that
+Each micro-batch parses its lines (see sources.csv_lines), skips lines that
 an earlier batch already loaded, appends the accepted rows of each feed to
 that feed's raw table with the file's landing time as load_ts and its path
 as src_file, and records a per-file summary. Parts are written under the
 micro-batch id and committed last, so a replay after a stop rewrites its own
-output, and the loaded-files record makes every file load exactly once.
+output, and the record of loaded lines makes every line load exactly once,
+also when a file's lines arrive in several micro-batches.
 """
 
 from __future__ import annotations
@@ -30,17 +31,17 @@ class LineLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        loaded = store.read_parts("ingest_summary", as_of=batch_id - 1)
-        lines = batch
+        loaded = store.read_parts("loaded_lines", as_of=batch_id - 1)
+        lines = batch.dropDuplicates(["file_path", "line_no"])
         if loaded is not None:
-            lines = lines.join(loaded.select(F.col("src_file").alias("file_path")),
-                               "file_path", "left_anti")
+            lines = lines.join(loaded, ["file_path", "line_no"], "left_anti")
         parsed = cl.parse_lines(lines).persist()
         try:
             accepted = parsed.filter("accepted")
             for feed in FEEDS:
                 store.write(cl.feed_rows(accepted, feed), FEEDS[feed].raw_table, batch_id)
             store.write(cl.ingest_summary(lines), "ingest_summary", batch_id)
+            store.write(lines.select("file_path", "line_no"), "loaded_lines", batch_id)
             store.commit(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         finally:
             parsed.unpersist()
@@ -49,7 +50,11 @@ class LineLoader:
         return self.store.read_parts(FEEDS[feed].raw_table)
 
     def summary(self) -> DataFrame | None:
-        return self.store.read_parts("ingest_summary")
+        """One row per file: its lines loaded and skipped over all micro-batches."""
+        parts = self.store.read_parts("ingest_summary")
+        return None if parts is None else parts.groupBy("feed", "src_file").agg(
+            F.max("load_ts").alias("load_ts"), F.sum("rows_loaded").alias("rows_loaded"),
+            F.sum("rows_skipped").alias("rows_skipped"))
 
 
 def ingest_landed_lines(spark: SparkSession, landing_root: str, work: str,

@@ -2,12 +2,17 @@
 
 `root` is a folder holding the raw feed tables (patients_raw, doctors_raw,
 appointments_raw, billing_raw, medical_raw), landed_lines and consumed_files
-as parquet. Every job reads those tables, builds its plan lazily and returns
-the result DataFrame; none collects to the driver.
+as parquet. Every job returns its result as a DataFrame.
+
+Jobs on tables that the warehouse keeps (validated feeds, logs, dimensions,
+fact and KPIs) bring the stored warehouse of the folder up to date and read
+it; the others build their plan from the raw tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,31 +47,51 @@ def _curated(spark: SparkSession, root: str) -> tuple[va.Validated, cu.Curated]:
     return v, cu.curate_all(spark, raw.patients, v)
 
 
+_stored: dict[tuple[str, str], rf.Warehouse] = {}
+
+
+def stored_warehouse(spark: SparkSession, root: str) -> rf.Warehouse:
+    """The session's stored warehouse of a raw folder, with all batches applied.
+
+    The first call writes every table to the shared work folder. Later calls
+    apply the batches that have come since, or nothing.
+    """
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _stored:
+        _stored[key] = rf.Warehouse(spark, fresh_dir(spark, "warehouse"))
+    _stored[key].refresh(_raw(spark, root))
+    return _stored[key]
+
+
+def _stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return stored_warehouse(spark, root).table(name)
+
+
 # ----------------------------------------------------------- validation
 
 def clean_patients(spark: SparkSession, root: str) -> DataFrame:
     """Validated patients after every batch of the patient feed."""
-    return va.clean_patients(_raw(spark, root).patients)
+    return _stored_table(spark, root, "patients")
 
 
 def clean_doctors(spark: SparkSession, root: str) -> DataFrame:
     """Validated doctors: first batch's row per doctor, defaults applied."""
-    return va.clean_doctors(_raw(spark, root).doctors)
+    return _stored_table(spark, root, "doctors")
 
 
 def clean_appointments(spark: SparkSession, root: str) -> DataFrame:
     """Validated appointments: typed dates, defaults, first batch per id."""
-    return va.clean_appointments(_raw(spark, root).appointments)
+    return _stored_table(spark, root, "appointments")
 
 
 def clean_billing(spark: SparkSession, root: str) -> DataFrame:
     """Validated bills: typed date, whole-number amount, first batch per id."""
-    return va.clean_billing(_raw(spark, root).billing)
+    return _stored_table(spark, root, "billing")
 
 
 def clean_medical(spark: SparkSession, root: str) -> DataFrame:
     """Validated medical records; id-less records load every time."""
-    return va.clean_medical(_raw(spark, root).medical)
+    return _stored_table(spark, root, "medical_records")
 
 
 # ------------------------------------------------------------ error log
@@ -87,16 +112,16 @@ def errors_billing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_log(spark: SparkSession, root: str) -> DataFrame:
-    """The whole error log: the three rules over every raw row, copies kept."""
-    raw = _raw(spark, root)
-    return er.error_log(raw.patients, raw.appointments, raw.billing)
+    """The whole error log: each run's error rows are appended, copies kept."""
+    return _stored_table(spark, root, "error_log").select(
+        "table_name", "error_type", F.col("record_text").alias("record_data"), "error_time")
 
 
 # ------------------------------------------------------------ star schema
 
 def dim_patient(spark: SparkSession, root: str) -> DataFrame:
     """Patient history, versioned on validated city and age."""
-    return cu.dim_patient(_raw(spark, root).patients)
+    return _stored_table(spark, root, "dim_patient").drop("start_ts")
 
 
 def dim_patient_current(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +140,7 @@ def patient_version_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_doctor(spark: SparkSession, root: str) -> DataFrame:
     """Doctor dimension: one version per validated doctor, opened by its first load."""
-    return cu.dim_doctor(_validated(spark, root).doctors)
+    return _stored_table(spark, root, "dim_doctor")
 
 
 def dim_diagnosis(spark: SparkSession, root: str) -> DataFrame:
@@ -135,65 +160,66 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_healthcare(spark: SparkSession, root: str) -> DataFrame:
     """The visit fact by natural keys, measures counted once."""
-    _, c = _curated(spark, root)
-    return c.fact.select("patient_id", "doctor_id", "full_date", "disease_name",
-                         "appointment_count", "no_show_count", "billing_amount")
+    w = stored_warehouse(spark, root)
+    return cu.named_fact(*(w.table(t) for t in ("fact_healthcare", "dim_patient", "dim_doctor", "dim_diagnosis", "dim_date")))
+
+
+def fact_healthcare_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """The visit fact as stored, with the keys of its dimensions."""
+    return _stored_table(spark, root, "fact_healthcare")
 
 
 # ------------------------------------------------------------------ KPIs
 
+def _view(spark: SparkSession, root: str, name: str, of, dimension: str) -> DataFrame:
+    """Publishes a report on the stored fact and one dimension under its name."""
+    w = stored_warehouse(spark, root)
+    return kp.publish(name, of(w.table("fact_healthcare"), w.table(dimension)))
+
+
 def kpi_patient_360(spark: SparkSession, root: str) -> DataFrame:
     """Per patient: visits, revenue, no-shows and no-show rate."""
-    _, c = _curated(spark, root)
-    return kp.patient_360(c.fact, c.patients)
+    return _view(spark, root, "kpi_patient_360", kp.patient_360, "dim_patient")
 
 
 def kpi_risk_index(spark: SparkSession, root: str) -> DataFrame:
     """Per patient risk tier from total visits and revenue."""
-    _, c = _curated(spark, root)
-    return kp.risk_index(c.fact, c.patients)
+    return _view(spark, root, "kpi_risk_index", kp.risk_index, "dim_patient")
 
 
 def kpi_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per calendar year and month, in date order."""
-    _, c = _curated(spark, root)
-    return kp.revenue(c.fact, c.dim_date)
+    return _view(spark, root, "kpi_revenue", kp.revenue, "dim_date")
 
 
 def kpi_noshows(spark: SparkSession, root: str) -> DataFrame:
     """Per doctor name: appointments, missed visits and rate, highest first."""
-    _, c = _curated(spark, root)
-    return kp.noshows(c.fact, c.doctors)
+    return _view(spark, root, "kpi_noshows", kp.noshows, "dim_doctor")
 
 
 def kpi_patient_360_v1(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row with the patient's name, visit count and amount."""
-    _, c = _curated(spark, root)
-    return kp.patient_rows(c.fact, c.patients)
+    return _view(spark, root, "kpi_patient_360_v1", kp.patient_rows, "dim_patient")
 
 
 def kpi_risk_index_v1(spark: SparkSession, root: str) -> DataFrame:
     """Each fact row marked HIGH above 5000 billed, else LOW."""
-    _, c = _curated(spark, root)
-    return kp.row_risk(c.fact, c.patients)
+    return _view(spark, root, "kpi_risk_index_v1", kp.row_risk, "dim_patient")
 
 
 def kpi_revenue_v1(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per month number, all years together."""
-    _, c = _curated(spark, root)
-    return kp.month_revenue(c.fact, c.dim_date)
+    return _view(spark, root, "kpi_revenue_v1", kp.month_revenue, "dim_date")
 
 
 def kpi_noshows_v1(spark: SparkSession, root: str) -> DataFrame:
     """Missed visits per doctor name."""
-    _, c = _curated(spark, root)
-    return kp.missed(c.fact, c.doctors)
+    return _view(spark, root, "kpi_noshows_v1", kp.missed, "dim_doctor")
 
 
 def risk_tier_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Patients and revenue in each risk tier."""
-    _, c = _curated(spark, root)
-    return kp.risk_tier_distribution(c.fact, c.patients)
+    return _view(spark, root, "risk_tier_distribution", kp.risk_tier_distribution, "dim_patient")
 
 
 # ------------------------------------------------------------- anomalies
@@ -215,8 +241,7 @@ def anomaly_high_risk(spark: SparkSession, root: str) -> DataFrame:
 
 def run_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """The anomaly log: high bills, overloaded doctor-days, high-visit patients."""
-    raw = _raw(spark, root)
-    return an.anomaly_log(va.clean_billing(raw.billing), va.clean_appointments(raw.appointments))
+    return _stored_table(spark, root, "anomaly_log")
 
 
 def anomaly_chronic_high_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -437,7 +462,7 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """
     w = _fresh_warehouse(spark, "incremental-refresh")
     raw = _raw(spark, root)
-    w.refresh(raw, only_files=read_consumed_files(spark, root))
+    w.refresh(raw, only_files=read_consumed_files(spark, root), detect=False, build_fact=False)
     w.refresh(raw)
     return w.row_counts(rf.VALIDATED_TABLES + ["error_log"] + rf.CURATED_TABLES + ["anomaly_log"])
 
@@ -542,13 +567,8 @@ KPI_VIEWS = ("kpi_patient_360", "kpi_risk_index", "kpi_revenue", "kpi_noshows")
 def named_views(spark: SparkSession, root: str) -> DataFrame:
     """Publish the four KPI views by name, then read each back through the
     catalog: view name and row count."""
-    _, c = _curated(spark, root)
-    kp.register_views({
-        "kpi_patient_360": kp.patient_360(c.fact, c.patients),
-        "kpi_risk_index": kp.risk_index(c.fact, c.patients),
-        "kpi_revenue": kp.revenue(c.fact, c.dim_date),
-        "kpi_noshows": kp.noshows(c.fact, c.doctors),
-    })
+    for job in (kpi_patient_360, kpi_risk_index, kpi_revenue, kpi_noshows):
+        job(spark, root)
     parts = [spark.table(v).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
              .select(F.lit(v).alias("view_name"), "rows") for v in KPI_VIEWS]
     out = parts[0]
@@ -571,7 +591,8 @@ def change_feed(spark: SparkSession, root: str) -> DataFrame:
          .option("path", out).option("checkpointLocation", f"{work}/{feed}/_checkpoint")
          .trigger(availableNow=True).start().awaitTermination())
         outs.append(out)
-    rows = spark.read.parquet(*outs)
+    # One reader for each stream: only then are uncommitted files left out.
+    rows = reduce(DataFrame.unionByName, [spark.read.parquet(out) for out in outs])
     return rows.groupBy("feed", "src_file").agg(F.max("load_ts").alias("load_ts"),
                                                 F.count(F.lit(1)).cast("bigint").alias("rows"))
 
