@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardflow.operators.history import scd2_versions
 from wardflow.operators.keys import assign_keys
 from wardflow.operators.picks import batch_order
-from wardflow.plans.validate import UNKNOWN, Validated, whole_age
+from wardflow.plans.validate import DEFAULT_SPECIALIZATION, UNKNOWN, Validated, whole_age
 
 # The calendar dimension: 1,000 consecutive days from 2024-01-01.
 CALENDAR_START = dt.date(2024, 1, 1)
@@ -76,6 +76,19 @@ def dim_doctor(doctors: DataFrame) -> DataFrame:
                         "start_date", "end_date", "is_current")
 
 
+def doctor_specialization_history(doctors_raw: DataFrame) -> DataFrame:
+    """Doctor history fed by every batch: a doctor sent again with another
+    specialization gets a new version, which the insert-only cleaning hides."""
+    states = (doctors_raw.where("doctor_id is not null").groupBy("doctor_id", "load_ts")
+              .agg(F.max(F.struct("doctor_name", "specialization")).alias("r"))
+              .select("doctor_id", "load_ts", F.coalesce("r.doctor_name", F.lit(UNKNOWN)).alias("doctor_name"),
+                      F.coalesce("r.specialization", F.lit(DEFAULT_SPECIALIZATION)).alias("specialization")))
+    keyed = assign_keys(scd2_versions(states, "doctor_id", ["specialization"]), "doctor_sk", ["doctor_id"],
+                        batch="load_ts")
+    return keyed.select("doctor_sk", "doctor_id", "doctor_name", "specialization",
+                        "start_date", "end_date", "is_current")
+
+
 # ---------------------------------------------------------- dim_diagnosis
 
 def dim_diagnosis(medical: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardflow.operators.picks import first_batch_rows
@@ -119,3 +119,26 @@ def ignored_corrections_all(raw: dict) -> DataFrame:
 
 __all__ = ["orphan_appointments", "billing_without_visit", "appointments_outside_calendar",
            "fact_reconciliation", "ignored_corrections_all"]
+
+
+def attribute_bills(billing: DataFrame, appointments: DataFrame) -> DataFrame:
+    """Each bill with the visit it follows: the patient's latest on or before the
+    bill's date, and of that day the one with the smallest doctor and id.
+
+    Visits and bills of a patient pass one after the other in order of date, so
+    no bill is ever paired with all earlier visits.
+    """
+    pick = F.min(F.struct(F.col("doctor_id").isNull(), "doctor_id", "appointment_id"))
+    days = (appointments.where("patient_id is not null and appointment_date is not null")
+            .groupBy("patient_id", F.col("appointment_date").alias("day")).agg(pick.alias("visit"))
+            .withColumn("visit", F.struct("day", "visit.doctor_id", "visit.appointment_id")))
+    bill = F.struct("billing_id", "patient_id", "billing_date", "amount").alias("bill")
+    placed = F.col("patient_id").isNotNull() & F.col("billing_date").isNotNull()
+    dated = billing.where(placed).select("patient_id", F.col("billing_date").alias("day"), bill)
+    so_far = (Window.partitionBy("patient_id").orderBy("day", F.col("bill").isNotNull())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    found = (days.unionByName(dated, allowMissingColumns=True)
+             .withColumn("visit", F.last("visit", ignorenulls=True).over(so_far)).where("bill is not null"))
+    rest = billing.where(~placed).select(bill)
+    return found.select("bill", "visit").unionByName(rest, allowMissingColumns=True).select(
+        "bill.*", "visit.appointment_id", "visit.doctor_id", F.date_diff("bill.billing_date", "visit.day").alias("days_after"))

@@ -607,3 +607,14 @@ def noshow_rate_by_age_band(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     return al.noshow_rate_by_age_band(va.clean_appointments(raw.appointments),
                                       va.clean_patients(raw.patients))
+
+
+def doctor_specialization_history(spark: SparkSession, root: str) -> DataFrame:
+    """Doctor versions by specialization, as every doctor batch sends it."""
+    return cu.doctor_specialization_history(_raw(spark, root).doctors)
+
+
+def bill_visit_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Every validated bill with the visit it follows."""
+    w = stored_warehouse(spark, root)
+    return rc.attribute_bills(w.table("billing"), w.table("appointments"))
