@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm import decontaminate, language_id, order_minhash, packing, quality_trees
 from wardflow.llm.frames import saved
-from wardflow.llm.queries import tokenizer_json
+from wardflow.llm.queries import read_table, tokenizer_json
 
 LEAST_QUALITY = 0.3
 
@@ -26,7 +26,7 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that score below the quality limit; learns from `labels`."""
-    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    labels = read_table(spark, root, "labels").select("doc_id", F.col("quality").alias("label"))
     score = quality_trees.scorer(docs, quality_trees.fit(docs, labels))
     return docs.where(score("text") >= LEAST_QUALITY)
 
@@ -39,7 +39,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) ->
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that hold an item of `benchmark`."""
-    return docs.where(F.size(decontaminate.finder(spark.read.parquet(f"{root}/benchmark.parquet"))) == 0)
+    return docs.where(F.size(decontaminate.finder(read_table(spark, root, "benchmark"))) == 0)
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents of a data folder."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
+    docs = read_table(spark, root, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, root), name.replace(" ", "-"))
     return docs
