@@ -24,6 +24,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_among(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose `key` is in `ids`, and a few others.
+
+    Spares a later join from moving rows that can't match. The ids mark bits of
+    a map of 2**26 bits, held as at most 2**20 rows of 64 bits each, so what every
+    executor gets has a fixed bound; a fuller map only lets more other rows pass.
+    """
+    place = F.xxhash64(F.col(key).cast("long"))
+    word, bit = F.pmod(F.shiftrightunsigned(place, 6), F.lit(2**20)).cast("int"), F.pmod(place, F.lit(64)).cast("int")
+    marks = ids.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    return (df.withColumns({"_at": word, "_bit": bit})
+            .join(F.broadcast(marks), F.expr("_at = _word and getbit(_bits, _bit) = 1"), "left_semi").drop("_at", "_bit"))
+
+
 def in_tiles(df: DataFrame, group: str, row_id: str, most: int) -> DataFrame:
     """Cuts each group into blocks of about `most` rows and pairs the blocks.
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import by_tile, components, in_tiles, runs, saved
+from wardflow.llm.frames import by_tile, components, in_tiles, likely_among, runs, saved
 from wardflow.llm.words import Words, mix, word_blocks
 
 SHINGLE = 5
@@ -206,7 +206,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, sketches: int
 
     members = in_tiles(groups.withColumnRenamed("id", "doc_id")
                        .unionAll(groups.select("component", "component").distinct()), "component", "doc_id", tile_rows)
-    tiles = by_tile(members.join(rows, "doc_id"), "component")
+    tiles = by_tile(members.join(likely_among(rows, groups.select(F.col("id").alias("doc_id"))
+                                              .unionAll(groups.select("component")), "doc_id"), "doc_id"), "component")
     linked = components(tiles.mapInArrow(verify, "a long, b long"))
     classes = (copies.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
                .select("print_a", "print_b", F.coalesce("component", "first_id").alias("class_id")))
