@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm.embedding_dedup import embedding_groups
-from wardflow.llm.frames import components
+from wardflow.llm.frames import components, join_spread
 from wardflow.llm.order_minhash import near_duplicates
 
 
@@ -100,3 +100,13 @@ def test_texts_match_all_pairs(spark, tile_rows):
 
 def test_no_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_with_a_frequent_key(spark, how):
+    keys = [1] * 3000 + list(range(2, 1500)) + [7, 7, -1, None]
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long")
+    counts = rows.where("k > 0").groupBy("k").agg(F.count("*").alias("n"), F.min("i").alias("first"))
+    found = sorted(join_spread(rows, counts, ["k"], how).select("i", "first").collect())
+    first = {k: keys.index(k) for k in set(keys) if k and k > 0}
+    assert found == [(i, first.get(k)) for i, k in enumerate(keys) if how == "left" or k in first]

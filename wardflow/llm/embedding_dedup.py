@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import by_tile, components, in_tiles, runs, saved, smallest_reachable
+from wardflow.llm.frames import by_tile, components, in_tiles, join_spread, runs, saved, smallest_reachable
 
 SAMPLE_ROWS = 8192      # vectors that centroids and codes are fitted on
 LIST_ROWS = 16384       # vectors a list should hold
@@ -150,7 +150,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, sample_rows: i
     dealt = distinct.select("vec_id", "embedding", "label", "copies").mapInArrow(
         deal, f"vec_id long, embedding {distinct.schema['embedding'].dataType.simpleString()}, label {label_type}, "
               "copies long, length int, list int, home boolean")
-    dealt = dealt.withColumn("bucket", F.xxhash64("label", "length", "list")).drop("length")
+    dealt = saved(dealt.withColumn("bucket", F.xxhash64("label", "length", "list")).drop("length"), "dealt")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, ["bucket", "tile_a", "tile_b"]):
@@ -186,10 +186,11 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, sample_rows: i
     groups = components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     totals = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     classes = (distinct.join(totals, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
-               .select("print", "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+               .select("print", "label", "embedding", F.col("copies").alias("n"),
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                        F.coalesce("component", "vec_id").alias("component_id")))
-    same = [rows[c].eqNullSafe(classes[c]) for c in ("label", "embedding")]
-    return (rows.join(classes, (rows["print"] == classes["print"]) & same[0] & same[1], "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    F.coalesce("component_id", "vec_id").alias("component_id"))
+    compared = join_spread(rows.where("print is not null"), saved(classes, "classes"), ["print", "label", "embedding"])
+    alone = rows.where("print is null").select("vec_id", F.lit(0).cast("long").alias("n_links"),
+                                               F.col("vec_id").alias("component_id"))
+    return (compared.select("vec_id", "n_links", "component_id").unionAll(alone)
             .withColumn("kept", F.expr("vec_id = component_id")))

@@ -38,6 +38,19 @@ def likely_among(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
             .join(F.broadcast(marks), F.expr("_at = _word and getbit(_bits, _bit) = 1"), "left_semi").drop("_at", "_bit"))
 
 
+def join_spread(rows: DataFrame, facts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Joins `rows` to `facts`, a stored table with one row for each key.
+
+    `n` in `facts` tells how many rows have the key. Keys with over a thousandth
+    of them all are fewer than a thousand: those go to every executor, and their
+    rows stay where they are instead of meeting in one task. `how` is inner or left.
+    """
+    total = facts.agg(F.sum("n")).first()[0] or 0
+    hot = F.broadcast(facts.where(F.col("n") > total / 1000))
+    rest = rows.join(hot.select(*keys), keys, "left_anti").join(facts.where(F.col("n") <= total / 1000), keys, how)
+    return rows.join(hot, keys).unionByName(rest).drop("n")
+
+
 def in_tiles(df: DataFrame, group: str, row_id: str, most: int) -> DataFrame:
     """Cuts each group into blocks of about `most` rows and pairs the blocks.
 
@@ -45,9 +58,9 @@ def in_tiles(df: DataFrame, group: str, row_id: str, most: int) -> DataFrame:
     group meet in exactly one tile, (their smaller block, their larger block),
     and no tile holds much more than 2 * `most` rows, however large its group.
     """
-    large = (df.groupBy(group).agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > most)
-             .select(group, F.ceil(F.col("_size") / most).cast("int").alias("_blocks")))
-    cut = (df.join(large, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    large = saved(df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+                  .withColumn("_blocks", F.ceil(F.col("n") / most).cast("int")), "large-groups")
+    cut = (join_spread(df, large, [group], "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
            .withColumn("block", F.pmod(F.xxhash64(row_id), F.col("_blocks")).cast("int")))
     pair = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1),
                        lambda k: F.struct(F.least("block", k).alias("tile_a"), F.greatest("block", k).alias("tile_b")))
@@ -105,8 +118,8 @@ def components(links: DataFrame) -> DataFrame:
     `component` is the smallest id reachable; ids without a link to another id
     are left out. Links move towards the smallest neighbour in turns, first of
     the larger and then of the smaller neighbours of every node, until each id
-    points at its root. Minima are combined before the shuffle and joined back,
-    so no node's neighbours are ever gathered; every turn is written down.
+    points at its root. Minima are combined before the shuffle and joined back
+    without gathering a node's neighbours; every turn is written down.
     """
     low, high = F.least("a", "b").alias("root"), F.greatest("a", "b").alias("id")
     tree = saved(links.where("a <> b").select(high, low).distinct(), "links")
@@ -118,11 +131,12 @@ def components(links: DataFrame) -> DataFrame:
             return tree.select("id", F.col("root").alias("component"))
         # Larger neighbours of a node move to the smallest of its neighbours and itself.
         both = tree.select(F.col("id").alias("u"), F.col("root").alias("v")).unionAll(tree.select(F.col("root"), F.col("id")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = (both.where("v > u").join(least, "u").select(F.col("v").alias("id"), F.col("m").alias("root"))
-                 .distinct())
+        least = saved(both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count_if(F.expr("v > u")).alias("n"))
+                      .where("n > 0"), "smallest")
+        large = saved(join_spread(both.where("v > u"), least, ["u"])
+                      .select(F.col("v").alias("id"), F.col("m").alias("root")).distinct(), "links")
         # Smaller neighbours of a node, and the node, move to the smallest of them.
-        least = large.groupBy("id").agg(F.min("root").alias("m"))
-        small = large.join(least, "id")
+        least = saved(large.groupBy("id").agg(F.min("root").alias("m"), F.count(F.lit(1)).alias("n")), "smallest")
+        small = join_spread(large, least, ["id"])
         tree = saved(small.where("root <> m").select(F.col("root").alias("id"), F.col("m").alias("root"))
                      .unionAll(least.select("id", F.col("m"))).distinct(), "links")

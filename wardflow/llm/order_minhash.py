@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import by_tile, components, in_tiles, likely_among, runs, saved
+from wardflow.llm.frames import by_tile, components, in_tiles, join_spread, likely_among, runs, saved
 from wardflow.llm.words import Words, mix, word_blocks
 
 SHINGLE = 5
@@ -182,13 +182,15 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, sketches: int
 
     signed = saved(rows.mapInArrow(sign, "doc_id long, print_a long, print_b long, keys array<long>"), "sketches")
     copies = (signed.where("print_a is not null").groupBy("print_a", "print_b")
-              .agg(F.min("doc_id").alias("first_id")))
+              .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")))
     copies = saved(copies, "copies")
-    keys = (signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-            .select("doc_id", F.explode("keys").alias("key")))
+    texts = saved(signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+                  .select("doc_id", "keys"), "texts")
+    keys = texts.select("doc_id", F.explode("keys").alias("key"))
     # Each key names one of its texts as the hub; texts sharing any key end up in one candidate group.
-    hubs = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("top")).where("hub < top")
-    stars = keys.join(hubs, "key").where("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
+    hubs = saved(keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1"), "hubs")
+    stars = (join_spread(keys, hubs, ["key"]).where("doc_id <> hub")
+             .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     groups = components(stars)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,8 +211,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, sketches: int
     tiles = by_tile(members.join(likely_among(rows, groups.select(F.col("id").alias("doc_id"))
                                               .unionAll(groups.select("component")), "doc_id"), "doc_id"), "component")
     linked = components(tiles.mapInArrow(verify, "a long, b long"))
-    classes = (copies.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
-               .select("print_a", "print_b", F.coalesce("component", "first_id").alias("class_id")))
-    return (signed.select("doc_id", "print_a", "print_b").join(classes, ["print_a", "print_b"], "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    classes = saved(copies.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
+                    .select("print_a", "print_b", "n", F.coalesce("component", "first_id").alias("class_id")), "classes")
+    worded = join_spread(signed.where("print_a is not null").select("doc_id", "print_a", "print_b"), classes,
+                         ["print_a", "print_b"])
+    return (worded.select("doc_id", "class_id")
+            .unionAll(signed.where("print_a is null").select("doc_id", F.col("doc_id").alias("class_id")))
             .withColumn("kept", F.expr("doc_id = class_id")))
