@@ -36,3 +36,26 @@ def test_bills_follow_the_latest_visit(spark):
         best = min(earlier, key=lambda a: (-a.appointment_date.toordinal(), a.doctor_id is None, a.doctor_id or "", a.appointment_id), default=None)
         expected = (best.appointment_id, best.doctor_id, (b.billing_date - best.appointment_date).days) if best else (None,) * 3
         assert (r.appointment_id, r.doctor_id, r.days_after, r.amount) == (*expected, b.amount)
+
+
+def test_estimated_distinct_patients(spark):
+    """2,000 patients with three visits each for one doctor, one patient for another."""
+    from wardflow.plans import analytics as al
+
+    day = dt.date(2026, 3, 4)
+    rows = [("D1", f"P{i % 2000}", day) for i in range(6000)] + [("D2", "P1", day)] * 4 + [("D1", None, day), (None, "P1", day)]
+    table = spark.createDataFrame(rows, "doctor_id string, patient_id string, appointment_date date")
+    found = {tuple(r)[:3]: r.patients for r in al.approx_distinct_patients_by_doctor_month(table).collect()}
+    assert found.keys() == {("D1", 2026, 3), ("D2", 2026, 3)}
+    assert abs(found["D1", 2026, 3] - 2000) <= 100 and found["D2", 2026, 3] == 1
+
+
+def test_estimated_amount_quantiles(spark):
+    """Amounts 1 to 1,000 in one month and a single bill in the next."""
+    from wardflow.plans import analytics as al
+
+    rows = [(dt.date(2026, 3, 1 + i % 31), float(i)) for i in range(1, 1001)] + [(dt.date(2026, 4, 1), 7.0)]
+    table = spark.createDataFrame(rows, "billing_date date, amount double")
+    march, april = sorted(tuple(r) for r in al.approx_billing_amount_quantiles(table).collect())
+    assert march[:3] == (2026, 3, 1000) and abs(march[3] - 500) <= 10 and abs(march[4] - 950) <= 10
+    assert april == (2026, 4, 1, 7.0, 7.0)

@@ -72,3 +72,11 @@ def first_batch_rows(df: DataFrame, key: str, fields: Sequence[str],
         carry=[batch_col])
     return picked.select(key, *[F.col(f"_pick.{f}").alias(f) for f in fields],
                          F.col(f"_pick.{batch_col}").alias(batch_col))
+
+
+def first_batch_copies(df: DataFrame, key: str, fields: Sequence[str],
+                       batch_col: str = "load_ts") -> DataFrame:
+    """Like first_batch_rows, but with every row that the first batch has for the key."""
+    first = (df.filter(F.col(key).isNotNull()).groupBy(key)
+             .agg(F.min(batch_col).alias(batch_col)))
+    return df.select(key, *fields, batch_col).join(first, [key, batch_col], "left_semi")

@@ -7,6 +7,8 @@ still built on them.
 * Patient cleaning inserts every copy of a key the first time it is seen,
   and a batch in which a known patient arrives twice makes the patient merge
   ambiguous: that batch's patient merge fails and changes nothing.
+* The other feeds, too, store every copy that the first batch has of a key, so
+  a bill or a missed visit sent twice in it counts twice.
 * The patient history re-inserts a changed patient once per earlier row
   that differs from the new values, so repeated changes leave several
   current rows.
@@ -19,11 +21,15 @@ still built on them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.functions import pct
 from wardflow.operators.keys import assign_keys
+from wardflow.operators.picks import first_batch_copies
+from wardflow.plans import validate as va
 from wardflow.plans.curate import dim_date, dim_diagnosis_pairs, dim_doctor, patient_history
 from wardflow.plans.validate import UNKNOWN, Validated, whole_age
 from wardflow.session import work_root
@@ -82,6 +88,39 @@ def clean_patients_literal(patients_raw: DataFrame) -> DataFrame:
         F.when(updated, F.col("last.load_ts")).otherwise(F.col("load_ts")).alias("load_ts"))
 
 
+# ------------------------------------------------------ insert-only feeds
+
+def validate_literal(raw) -> Validated:
+    """The five validated tables with all first copies of a key."""
+    return Validated(
+        patients=clean_patients_literal(raw["patients"]),
+        doctors=va.clean_doctors(raw["doctors"], pick=first_batch_copies),
+        appointments=va.clean_appointments(raw["appointments"], pick=first_batch_copies),
+        billing=va.clean_billing(raw["billing"], pick=first_batch_copies),
+        medical=va.clean_medical(raw["medical"], pick=first_batch_copies))
+
+
+# Per insert-only table: its key, its other strings, its date and its amount.
+_STORED = {
+    "doctors": ("doctor_id", ["doctor_name", "specialization"], None, None),
+    "appointments": ("appointment_id", ["patient_id", "doctor_id", "status", "visit_type"],
+                     "appointment_date", None),
+    "billing": ("billing_id", ["patient_id"], "billing_date", "amount"),
+    "medical_records": ("record_id", ["patient_id", "disease", "severity", "chronic_flag"], None, None),
+}
+
+
+def stored_records(tables: dict[str, DataFrame]) -> DataFrame:
+    """The insert-only tables as one list of records in a common shape."""
+    def common(name: str) -> DataFrame:
+        key, texts, date, amount = _STORED[name]
+        return tables[name].select(
+            F.lit(name).alias("table_name"), F.col(key).alias("record_id"), F.array(*texts).alias("texts"),
+            (F.col(date) if date else F.lit(None).cast("date")).alias("event_date"),
+            (F.col(amount) if amount else F.lit(None).cast("double")).alias("amount"), "load_ts")
+    return reduce(DataFrame.unionAll, map(common, _STORED))
+
+
 # -------------------------------------------------------- patient history
 
 # Rows a change inserts: one per earlier row (of any version) whose city or
@@ -127,15 +166,15 @@ def dim_patient_literal(patients_raw: DataFrame) -> DataFrame:
 
 def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> DataFrame:
     """The legacy fact: a visit group's counts stand on every current copy of its
-    patient and every diagnosis row of the patient's diseases, and the day's
-    bills stand on each of these rows again.
+    patient, every stored copy of its doctor and every diagnosis row of the
+    patient's diseases, and the day's bills stand on each of these rows again.
 
     Visits, diseases and bills are each reduced to their own key first; the
     repeats only arise when they are put together.
     """
     visits = (validated.appointments.withColumnRenamed("appointment_date", "full_date")
               .groupBy("patient_id", "doctor_id", "full_date").agg(
-                  F.count(F.lit(1)).alias("appointment_count"),
+                  F.count_distinct("appointment_id").alias("appointment_count"),
                   F.count_if(F.col("status") == "NO_SHOW").alias("no_show_count")))
     day_total = (validated.billing.withColumnRenamed("billing_date", "full_date")
                  .groupBy("patient_id", "full_date").agg(F.sum("amount").alias("billed")))

@@ -10,6 +10,7 @@ one streaming micro-batch) and optionally the validated table as it stood
 before those rows, and returns the validated table after them. Applying all
 batches at once gives the same table as applying them one at a time, because
 the outcome per key is an aggregate over its batches (see operators.picks).
+The insert-only functions take the rule for a key's rows as `pick`.
 """
 
 from __future__ import annotations
@@ -92,9 +93,10 @@ def clean_patients(raw: DataFrame, existing: DataFrame | None = None) -> DataFra
 
 # ----------------------------------------------------------------- doctors
 
-def clean_doctors(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def clean_doctors(raw: DataFrame, existing: DataFrame | None = None,
+                  pick=first_batch_rows) -> DataFrame:
     """Insert-only doctors with name and specialization defaults."""
-    first = first_batch_rows(raw, "doctor_id", ["doctor_name", "specialization"])
+    first = pick(raw, "doctor_id", ["doctor_name", "specialization"])
     typed = first.select(
         "doctor_id",
         F.coalesce("doctor_name", F.lit(UNKNOWN)).alias("doctor_name"),
@@ -108,9 +110,10 @@ def clean_doctors(raw: DataFrame, existing: DataFrame | None = None) -> DataFram
 APPOINTMENT_FIELDS = ("patient_id", "doctor_id", "appointment_date", "status", "visit_type")
 
 
-def clean_appointments(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def clean_appointments(raw: DataFrame, existing: DataFrame | None = None,
+                       pick=first_batch_rows) -> DataFrame:
     """Insert-only appointments; an unparseable date becomes the load date."""
-    first = first_batch_rows(raw, "appointment_id", list(APPOINTMENT_FIELDS))
+    first = pick(raw, "appointment_id", list(APPOINTMENT_FIELDS))
     typed = first.select(
         "appointment_id", "patient_id", "doctor_id",
         F.coalesce(parse_date("appointment_date"), F.to_date("load_ts")).alias("appointment_date"),
@@ -125,12 +128,13 @@ def clean_appointments(raw: DataFrame, existing: DataFrame | None = None) -> Dat
 BILLING_FIELDS = ("patient_id", "billing_date", "amount", "payment_method")
 
 
-def clean_billing(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def clean_billing(raw: DataFrame, existing: DataFrame | None = None,
+                  pick=first_batch_rows) -> DataFrame:
     """Insert-only bills; whole-number amounts, load date for a bad date.
 
     payment_method only decides which copy is used; it is not kept.
     """
-    first = first_batch_rows(raw, "billing_id", list(BILLING_FIELDS))
+    first = pick(raw, "billing_id", list(BILLING_FIELDS))
     typed = first.select(
         "billing_id", "patient_id",
         F.coalesce(parse_date("billing_date"), F.to_date("load_ts")).alias("billing_date"),
@@ -153,11 +157,12 @@ def _medical_defaults(df: DataFrame) -> DataFrame:
         "load_ts")
 
 
-def clean_medical(raw: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def clean_medical(raw: DataFrame, existing: DataFrame | None = None,
+                  pick=first_batch_rows) -> DataFrame:
     """Medical records: rows without a patient are dropped; a record id is
     inserted once, while rows without a record id load every time they come."""
     rows = raw.filter(F.col("patient_id").isNotNull())
-    keyed = _medical_defaults(first_batch_rows(rows, "record_id", list(MEDICAL_FIELDS)))
+    keyed = _medical_defaults(pick(rows, "record_id", list(MEDICAL_FIELDS)))
     unkeyed = _medical_defaults(rows.filter(F.col("record_id").isNull()))
     if existing is None:
         return _conform(keyed.unionByName(unkeyed), "medical_records")

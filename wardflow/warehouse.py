@@ -26,6 +26,7 @@ from wardflow.plans import profile as pr
 from wardflow.plans import reconcile as rc
 from wardflow.plans import refresh as rf
 from wardflow.plans import validate as va
+from wardflow.plans.store import TableStore
 from wardflow.sources import csv_lines as cl
 from wardflow.session import fresh_dir
 from wardflow.sources.raw import RawTables, read_consumed_files, read_landed_lines
@@ -531,6 +532,15 @@ def clean_patients_literal(spark: SparkSession, root: str) -> DataFrame:
     return lt.clean_patients_literal(_raw(spark, root).patients)
 
 
+def clean_insert_only_literal(spark: SparkSession, root: str) -> DataFrame:
+    """Doctors, visits, bills and medical records with every copy that the legacy
+    merge inserts: writes the four typed tables and lists their records."""
+    store = TableStore(spark, fresh_dir(spark, "legacy-tables"))
+    tables = lt.validate_literal(_raw(spark, root)).as_tables()
+    return lt.stored_records({name: store.write(table, name, 0) for name, table in tables.items()
+                              if name != "patients"})
+
+
 def dim_patient_literal(spark: SparkSession, root: str) -> DataFrame:
     """Patient history with the legacy re-insert rule."""
     return lt.dim_patient_literal(_raw(spark, root).patients)
@@ -539,13 +549,13 @@ def dim_patient_literal(spark: SparkSession, root: str) -> DataFrame:
 def fact_healthcare_literal(spark: SparkSession, root: str) -> DataFrame:
     """The visit fact with the legacy repeated measures."""
     raw = _raw(spark, root)
-    return lt.fact_literal(spark, raw.patients, va.validate_all(raw))
+    return lt.fact_literal(spark, raw.patients, lt.validate_literal(raw))
 
 
 def kpi_patient_360_literal(spark: SparkSession, root: str) -> DataFrame:
     """The patient KPI over the legacy fact and patient history."""
     raw = _raw(spark, root)
-    fact = lt.fact_literal(spark, raw.patients, va.validate_all(raw))
+    fact = lt.fact_literal(spark, raw.patients, lt.validate_literal(raw))
     return lt.patient_360_literal(fact, lt.dim_patient_literal(raw.patients))
 
 
