@@ -14,6 +14,8 @@ from array import array
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from wardflow.llm.words import release_unused
+
 KEPT_WORDS = 400_000   # at this many words, those not used since the last time are forgotten
 
 _MARKS = ".,;:!?$%&*#|"
@@ -110,3 +112,4 @@ def texts_of(column: pa.Array, step: int = 256):
     for i in range(0, len(column), step):
         for text in column.slice(i, step).to_pylist():
             yield text or ""
+    release_unused()

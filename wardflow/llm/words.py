@@ -75,6 +75,12 @@ class Words:
         return np.repeat(np.arange(self.docs), self.counts)
 
 
+def release_unused() -> None:
+    """Hands back what Arrow keeps of earlier batches: a Python worker lives on
+    between tasks, and its executor's memory is shared with others."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string array and the start of each text; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -96,6 +102,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tup
         last = min(last, n)
         yield first, data[at[first]:at[last]], at[first:last + 1] - at[first]
         first = last
+    release_unused()
 
 
 def word_blocks(texts: pa.Array, mask: np.ndarray = ALNUM, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
