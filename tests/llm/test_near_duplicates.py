@@ -98,6 +98,23 @@ def test_texts_match_all_pairs(spark, tile_rows):
     assert all(r.kept == (r.doc_id == r.class_id) for r in found.values())
 
 
+def test_short_texts_match_all_pairs(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    texts = []
+    for size in [*range(8, 13)] * 12 + [14, 20, 28, 40, 55, 67, 68, 69] * 3:
+        base = [rng.choice(words) for _ in range(size)]
+        more = rng.choices(words, k=size // 5)
+        texts += [base, base + more[:1], more[:1] + base, base[1:], base + more, base[:size // 2] + more[:1] + base[size // 2:]]
+    phrase = rng.choices(words, k=7)   # a phrase that different texts begin with
+    texts += [phrase + rng.choices(words, k=rng.randrange(1, 4)) for _ in range(40)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    links = [(i, j) for i in range(len(texts)) for j in range(i)
+             if set(texts[i]) & set(texts[j]) and shingle_similarity(texts[i], texts[j]) >= 0.8]
+    assert found == groups(range(len(texts)), links)
+
+
 def test_no_texts(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 

@@ -6,6 +6,9 @@ text order, so texts share a sketch only if they share those shingles in that
 order. Texts that share a sketch are aligned shingle by shingle; two texts are
 near-duplicates if the aligned part makes up at least `similarity` of all their
 shingles: aligned / (shingles of a + shingles of b - aligned).
+
+Short texts have too few shingles for sampling. They are aligned if they share
+one of their rarest shingles, which all near-duplicates do (prefix filter).
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +28,9 @@ from wardflow.llm.words import Words, mix, word_blocks
 SHINGLE = 5
 SKETCHES = 24
 SAMPLED = 6        # shingles in a sketch: two texts with similarity s share one with probability s**6
+SHORT = 64         # most shingles of a short text
 TILE_ROWS = 1024
+RARITY_SLOTS = 2**20
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 _AGAIN = np.uint64(0xA0761D6478BD642F)
 
@@ -91,6 +97,35 @@ def sketch(grams: np.ndarray, at: np.ndarray, sketches: int = SKETCHES, sampled:
     return out
 
 
+def rarest(short: DataFrame, similarity: float) -> DataFrame:
+    """The rarest shingles (doc_id, key) of texts (doc_id, shingles).
+
+    Of n shingles, two similar texts share at least similarity * n, so they can't
+    differ in all of the n - similarity * n + 1 that come first in an order that
+    holds for all texts. Here rare ones come first, so that few other texts share
+    them. Shingles are counted in a fixed number of slots: one that shares its slot
+    with others only comes later in the order.
+    """
+    slot = F.pmod("key", F.lit(RARITY_SLOTS)).cast("int").alias("slot")
+    table = short.select(F.explode("shingles").alias("key")).groupBy(slot).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    counts[table["slot"].to_numpy()] = table["n"].to_numpy()
+    shared = short.sparkSession.sparkContext.broadcast(counts)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            grams, made = np.asarray(lists.flatten()), np.asarray(pc.list_value_length(lists)).astype(np.int64)
+            doc = np.repeat(np.arange(len(made)), made)
+            order = np.lexsort((grams, shared.value[grams % RARITY_SLOTS], doc))
+            rank = np.arange(len(order)) - (np.cumsum(made) - made)[doc]
+            chosen = order[rank <= (made - np.ceil(similarity * made - 1e-9))[doc]]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc[chosen])), pa.array(grams[chosen])],
+                                             names=["doc_id", "key"])
+
+    return short.mapInArrow(pick, "doc_id long, key long")
+
+
 def aligned(a: np.ndarray, b: np.ndarray, similarity: float) -> int:
     """Length of the longest common order of two sequences of distinct shingles.
 
@@ -174,24 +209,35 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, sketches: int
                     np.cumsum(mix(words.hashes + mix(place * _STEP + np.uint64(salt))), out=total[1:])
                     prints.append((total[words.word_at[1:]] - total[words.word_at[:-1]]).astype(np.int64))
                 wordless = words.counts == 0
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(words.docs + 1) * sketches, pa.int32()),
-                                                 pa.array(keys.ravel().astype(np.int64)))
+                made = np.diff(at)
+                long = made > SHORT
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(long * sketches)]), pa.int32()),
+                                                 pa.array(keys[long].ravel().astype(np.int64)))
+                # Texts that are not short themselves may be similar to short ones.
+                short = made * similarity <= SHORT + 1e-9
+                few = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(made * short)]), pa.int32()),
+                                               pa.array(grams[np.repeat(short, made)].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(words.first, words.docs), pa.array(prints[0], mask=wordless),
-                     pa.array(prints[1], mask=wordless), lists], names=["doc_id", "print_a", "print_b", "keys"])
+                     pa.array(prints[1], mask=wordless), lists, few], names=["doc_id", "print_a", "print_b", "keys", "shingles"])
 
-    signed = saved(rows.mapInArrow(sign, "doc_id long, print_a long, print_b long, keys array<long>"), "sketches")
+    signed = saved(rows.mapInArrow(sign, "doc_id long, print_a long, print_b long, keys array<long>, shingles array<long>"),
+                   "sketches")
     copies = (signed.where("print_a is not null").groupBy("print_a", "print_b")
               .agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n")))
     copies = saved(copies, "copies")
     texts = saved(signed.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-                  .select("doc_id", "keys"), "texts")
+                  .select("doc_id", "keys", "shingles"), "texts")
     keys = texts.select("doc_id", F.explode("keys").alias("key"))
     # Each key names one of its texts as the hub; texts sharing any key end up in one candidate group.
     hubs = saved(keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1"), "hubs")
     stars = (join_spread(keys, hubs, ["key"]).where("doc_id <> hub")
              .select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
     groups = components(stars)
+    # Each rare shingle makes a group of its own: joined groups would grow along chains of common phrases.
+    rare = saved(rarest(texts.where("size(shingles) > 0").select("doc_id", "shingles"), similarity), "rare-shingles")
+    common = saved(rare.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "common-shingles")
+    alike = saved(join_spread(rare, common, ["key"]).select("doc_id", F.col("key").alias("component")), "short-groups")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = [], []
@@ -206,10 +252,10 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, sketches: int
                 b.append(ids[q])
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    members = in_tiles(groups.withColumnRenamed("id", "doc_id")
-                       .unionAll(groups.select("component", "component").distinct()), "component", "doc_id", tile_rows)
-    tiles = by_tile(members.join(likely_among(rows, groups.select(F.col("id").alias("doc_id"))
-                                              .unionAll(groups.select("component")), "doc_id"), "doc_id"), "component")
+    members = (groups.select(F.col("id").alias("doc_id"), "component")
+               .unionAll(groups.select("component", "component").distinct()).unionAll(alike))
+    tiles = by_tile(in_tiles(members, "component", "doc_id", tile_rows)
+                    .join(likely_among(rows, members.select("doc_id"), "doc_id"), "doc_id"), "component")
     linked = components(tiles.mapInArrow(verify, "a long, b long"))
     classes = saved(copies.join(linked.withColumnRenamed("id", "first_id"), "first_id", "left")
                     .select("print_a", "print_b", "n", F.coalesce("component", "first_id").alias("class_id")), "classes")
