@@ -105,6 +105,15 @@ def test_benchmark_items_with_edits(spark):
     assert decontaminate.leaks(table, benchmark.limit(0)).isEmpty()
 
 
+def test_items_at_the_start_with_a_character_more_or_less():
+    item = "one small item of a benchmark that has room for several edits in its many plain words"
+    index = decontaminate.ItemIndex([(7, item)])
+    for at in range(len(item)):
+        for text in (item[:at] + item[at + 1:], item[:at] + "z" + item[at:]):   # made-up damage
+            for rest in ("", " and more"):
+                assert [(f["item_id"], f["edits"] <= 1) for f in index.find(text + rest)] == [(7, True)]
+
+
 def test_sequence_likelihood_sums_over_all_paths():
     rng = np.random.default_rng(4)
     share = lambda *n: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(n))

@@ -78,7 +78,7 @@ class ItemIndex:
             for k, end in places:
                 item_id, item, edits = self.items[k]
                 start = last + 1 - end
-                if (k in found and found[k][0] == 0) or tried.get(k, -1) == start:
+                if (k in found and found[k][0] == 0) or tried.get(k) == start:
                     continue
                 tried[k] = start
                 if start >= 0 and text.startswith(item, start):
