@@ -114,6 +114,15 @@ def test_items_at_the_start_with_a_character_more_or_less():
                 assert [(f["item_id"], f["edits"] <= 1) for f in index.find(text + rest)] == [(7, True)]
 
 
+def test_short_items_at_word_borders(spark):
+    items = ["What is the capital of France?", "cat", "the cat sat", "a cat", " ?! "]
+    docs = ["So: what is the capital of  FRANCE", "what is the capitol of france", "concat cats, cat", "The cat sat", "the cat sats", "a", None]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = decontaminate.leaks(table, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits, r.end, r.words) for r in found) == [
+        (0, 0, 0, 32, 6), (2, 1, 0, 15, 1), (3, 1, 0, 7, 1), (3, 2, 0, 11, 3), (4, 1, 0, 7, 1)]
+
+
 def test_sequence_likelihood_sums_over_all_paths():
     rng = np.random.default_rng(4)
     share = lambda *n: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(n))

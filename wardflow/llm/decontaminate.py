@@ -4,6 +4,7 @@ An item with up to k edits, cut into k + 1 pieces, has at least one piece
 without any. All pieces are searched for at once with one automaton; around each
 hit the item's edit distance is worked out with bit-parallel columns (Myers).
 Texts are compared by their words in lower case with single spaces between.
+Short items are found only as they are, from one word's start to another's end.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.tokens import texts_of
 
 CHARS_PER_EDIT = 20        # an item of n characters may have n // 20 edits
-LEAST_WORDS = 8            # shorter items can't be told from ordinary language
+LEAST_WORDS = 8            # shorter items with edits can't be told from ordinary language
 BLOCK_CHARS = 4_000_000    # characters of items that are searched for at once
 
 _WORD = re.compile(r"[^\W_]+")
@@ -57,16 +58,18 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT):
         self.items, pieces = [], {}
         for item_id, text in items:
-            edits = len(text) // chars_per_edit
+            words = len(text.split())
+            edits = len(text) // chars_per_edit if words >= LEAST_WORDS else 0
             cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self.items), b))
-            self.items.append((item_id, text, edits))
+            self.items.append((item_id, text, edits, words))
         self.pieces = pieces
         self.automaton = None
 
     def find(self, text: str) -> list[dict]:
-        """Items in a plain text: item_id, edits and the character where the best match ends."""
+        """Items in a plain text: item_id, edits, the character where the best match ends
+        and the item's number of words."""
         if self.automaton is None:   # built where it is used; it doesn't travel
             self.automaton = ahocorasick.Automaton()
             for piece, places in self.pieces.items():
@@ -76,11 +79,13 @@ class ItemIndex:
         tried: dict[int, int] = {}
         for last, places in self.automaton.iter(text):
             for k, end in places:
-                item_id, item, edits = self.items[k]
+                _, item, edits, words = self.items[k]
                 start = last + 1 - end
                 if (k in found and found[k][0] == 0) or tried.get(k) == start:
                     continue
                 tried[k] = start
+                if words < LEAST_WORDS and (text[start - 1:start] or " ") + (text[last + 1:last + 2] or " ") != "  ":
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     found[k] = (0, start + len(item))
                     continue
@@ -88,17 +93,18 @@ class ItemIndex:
                 distance, at = closest(item, text[low:start + len(item) + edits])
                 if distance <= edits and distance < found.get(k, (edits + 1,))[0]:
                     found[k] = (distance, low + at)
-        return [{"item_id": self.items[k][0], "edits": d, "end": at} for k, (d, at) in sorted(found.items())]
+        return [{"item_id": self.items[k][0], "edits": d, "end": at, "words": self.items[k][3]} for k, (d, at) in sorted(found.items())]
 
 
 def finder(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Column:
     """A column with the benchmark items (item_id, text) found in the column `text`:
-    an array of item_id, edits and end.
+    an array of item_id, edits, end and words, the item's number of words.
 
     Items are taken in blocks of a bounded size, each with its own automaton, so
-    a benchmark may be of any length. Items that are null or have fewer than
-    eight words are left out; a null text holds no item. Repeated items are all
-    reported.
+    a benchmark may be of any length. Items of fewer than eight words are found
+    without edits only; the shortest may be ordinary language, which `words` helps
+    to tell. Null and wordless items are left out; a null text holds no item.
+    Repeated items are all reported.
     """
     total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars) or 1
@@ -108,14 +114,15 @@ def finder(benchmark: DataFrame, block_chars: int = BLOCK_CHARS) -> Column:
         rows = (benchmark.where("text is not null and item_id is not null")
                 .where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect())
         items = [(r["item_id"], plain(r["text"])) for r in rows]
-        columns.append(_searcher(context.broadcast(ItemIndex([i for i in items if i[1].count(" ") >= LEAST_WORDS - 1])))("text"))
+        columns.append(_searcher(context.broadcast(ItemIndex([i for i in items if i[1]])))("text"))
     return F.concat(*columns)
 
 
 def _searcher(index):
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64()), ("end", pa.int64())]))
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int64()), ("end", pa.int64()),
+                               ("words", pa.int64())]))
 
-    @F.arrow_udf("array<struct<item_id:long,edits:long,end:long>>")
+    @F.arrow_udf("array<struct<item_id:long,edits:long,end:long,words:long>>")
     def search(texts: pa.Array) -> pa.Array:
         items = index.value
         return pa.array([items.find(plain(t)) if items.items else [] for t in texts_of(texts)], kind)
@@ -124,7 +131,7 @@ def _searcher(index):
 
 
 def leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The benchmark items in documents: doc_id, item_id, edits and end, one row
-    for each document and item found there; clean documents have none."""
+    """The benchmark items in documents: doc_id, item_id, edits, end and words,
+    one row for each document and item found there; clean documents have none."""
     return (documents.select("doc_id", finder(benchmark).alias("found"))
             .select("doc_id", F.explode("found").alias("found")).select("doc_id", "found.*"))
