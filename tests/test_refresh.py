@@ -1,6 +1,7 @@
 """The stored refresh: replay changes nothing, a stop before commit heals,
 and many small refreshes equal one big one."""
 
+import os
 import tempfile
 
 import pytest
@@ -11,6 +12,7 @@ from wardflow.plans import curate as cu
 from wardflow.plans import refresh as rf
 from wardflow.plans import validate as va
 from wardflow.plans.store import TableStore
+from wardflow.schemas import FEEDS
 from wardflow.sources.raw import RawTables, read_consumed_files
 
 from tests.conftest import data_dir
@@ -120,3 +122,13 @@ def test_incremental_refresh_after_earlier_runs(spark, folder, full_run):
     got, want = _snapshot(w), _snapshot(full_run)
     for t in ALL:
         assert _same(got[t], want[t]), t
+
+
+def test_incremental_refresh_without_pending_files(spark, folder, full_run, tmp_path):
+    """With every file consumed earlier, the fact and the anomaly log are built too."""
+    for feed in FEEDS.values():
+        os.symlink(f"{folder}/{feed.raw_table}.parquet", tmp_path / f"{feed.raw_table}.parquet")
+    files = full_run.store.read_parts("consumed_files").select("file_path")
+    files.write.parquet(str(tmp_path / "consumed_files.parquet"))
+    got = wh.incremental_refresh(spark, str(tmp_path))
+    assert _same(got, full_run.row_counts(ALL))

@@ -459,11 +459,14 @@ def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     The files listed in consumed_files were cleaned by earlier refreshes, so
     they are replayed first as one run; the scheduled refresh then applies
-    only the files that are still pending, behind the has-data gate.
+    only the files that are still pending, behind the has-data gate. The fact
+    and the anomaly log are built once, by the last run that has files.
     """
     w = _fresh_warehouse(spark, "incremental-refresh")
     raw = _raw(spark, root)
-    w.refresh(raw, only_files=read_consumed_files(spark, root), detect=False, build_fact=False)
+    earlier = read_consumed_files(spark, root)
+    last = w.pending_files(raw, earlier).isEmpty()
+    w.refresh(raw, only_files=earlier, detect=last, build_fact=last)
     w.refresh(raw)
     return w.row_counts(rf.VALIDATED_TABLES + ["error_log"] + rf.CURATED_TABLES + ["anomaly_log"])
 
