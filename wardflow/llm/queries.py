@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from wardflow.llm import (
     decontaminate,
@@ -19,7 +20,9 @@ from wardflow.llm import (
     order_minhash,
     packing,
     quality_trees,
+    shards,
     token_files,
+    whitening,
 )
 from wardflow.llm.frames import saved
 from wardflow.session import fresh_dir
@@ -116,3 +119,23 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every document; one fold in five is never learned from."""
     scores = hidden_markov.score_texts(read_table(spark, root, "documents").select("doc_id", "text", (_fold(5) != 1).alias("learn")))
     return scores.select("doc_id", (_fold(5) == 1).alias("held_out"), *scores.columns[1:])
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Writes all documents to 24 shards of nearly equal bytes and sums up what they hold."""
+    docs, path = read_table(spark, root, "documents"), fresh_dir(spark, "shards")
+    shards.write_shards(docs, path)
+    kept = StructType([f for f in docs.schema if f.name != "shard"]).add("shard", IntegerType())
+    text = F.coalesce("text", F.lit(""))
+    found = shards.read_shards(spark.read.schema(kept).parquet(path), "doc_id",
+                               (F.octet_length(text) + shards.ROW_BYTES).cast("long").alias("size"),
+                               F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable vector's coordinates along the 16 strongest directions, a row for each."""
+    found = whitening.whiten(read_table(spark, root, "embeddings"), 16)
+    return (found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"))
