@@ -20,6 +20,7 @@ from wardflow.llm import (
     order_minhash,
     packing,
     quality_trees,
+    ranked_search,
     shards,
     token_files,
     whitening,
@@ -139,3 +140,9 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     found = whitening.whiten(read_table(spark, root, "embeddings"), 16)
     return (found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
             .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, root, "documents"))
+    return ranked_search.search(index, read_table(spark, root, "benchmark"), 50)
