@@ -41,6 +41,10 @@ def test_events_change_the_messages_they_name(spark):
     log = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, event string, target long")
     found = sorted((r.conv_id, r.turn, r.role, r.text) for r in chat.fold_events(log).collect())
     assert found == [(1, 1, "user", "hey"), (1, 2, "assistant", "Good day!"), (2, 1, "user", None)]
+    renamed = log.withColumnsRenamed({"event": "kind", "target": "of"}).withColumn("event", F.lit("click"))
+    assert sorted((r.conv_id, r.turn, r.role, r.text) for r in chat.fold_events(renamed, "kind", "of").collect()) == found
+    with pytest.raises(Exception, match="unknown chat event: click"):
+        chat.fold_events(renamed.withColumn("target", F.col("of"))).collect()
 
 
 def test_licence_phrases_at_all_places(spark):

@@ -45,16 +45,21 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: m[1], text)
 
 
-def fold_events(log: DataFrame) -> DataFrame:
-    """Final messages (conv_id, turn, role, text) of a log that also has `event`
-    and `target`.
+def fold_events(log: DataFrame, event: str = "event", target: str = "target") -> DataFrame:
+    """Final messages (conv_id, turn, role, text) of a log whose columns `event` and
+    `target` say what each row does and to which turn.
 
     Rows whose event is null or `message` are messages. The changes of a message
     are applied in order of their own turns; a change without a message is void.
+    Any other event is an error.
     """
-    messages = log.where("coalesce(event, 'message') = 'message'").select("conv_id", "turn", "role", "text")
+    kind = F.coalesce(event, F.lit("message"))
+    known = kind.isin("message", "delta", "edit", "regenerate")
+    log = log.select("conv_id", "turn", "role", "text", F.col(target).alias("target"),
+                     F.when(known, kind).otherwise(F.raise_error(F.concat(F.lit("unknown chat event: "), kind))).alias("event"))
+    messages = log.where("event = 'message'").select("conv_id", "turn", "role", "text")
     change = F.struct("turn", (F.col("event") != "delta").alias("replaces"), F.coalesce("text", F.lit("")).alias("text"))
-    changes = (log.where("event in ('delta', 'edit', 'regenerate')")
+    changes = (log.where("event <> 'message'")
                .groupBy("conv_id", F.col("target").alias("turn")).agg(F.sort_array(F.collect_list(change)).alias("changes")))
     folded = F.aggregate("changes", F.coalesce("text", F.lit("")),
                          lambda text, c: F.when(c["replaces"], c["text"]).otherwise(F.concat(text, c["text"])))
