@@ -33,21 +33,21 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, end_id: int = 1, lon
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_json, spaced=False).encode
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            rows = []
-            texts = texts_of(batch.column("text"))
-            for row, (doc, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts), 1):
-                ids = encode_text(text) + end
-                rows += [(doc, k, k * longest, ids[i:i + 4 * longest]) for k, i in enumerate(range(0, len(ids), 4 * longest))]
-                if len(rows) >= 2048 or row == batch.num_rows:
-                    docs, piece, start, parts = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(docs, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
-                         pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(parts, pa.binary())],
-                        names=["doc_id", "piece", "start", "length", "ids"])
-                    rows = []
+        with encoder(tokenizer_json, spaced=False) as words:
+            for batch in batches:
+                rows = []
+                texts = texts_of(batch.column("text"))
+                for row, (doc, text) in enumerate(zip(batch.column("doc_id").to_pylist(), texts), 1):
+                    ids = words.encode(text) + end
+                    rows += [(doc, k, k * longest, ids[i:i + 4 * longest]) for k, i in enumerate(range(0, len(ids), 4 * longest))]
+                    if len(rows) >= 2048 or row == batch.num_rows:
+                        docs, piece, start, parts = zip(*rows)
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(docs, pa.int64()), pa.array(piece, pa.int32()), pa.array(start, pa.int64()),
+                             pa.array([len(p) // 4 for p in parts], pa.int64()), pa.array(parts, pa.binary())],
+                            names=["doc_id", "piece", "start", "length", "ids"])
+                        rows = []
 
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))

@@ -53,7 +53,6 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
     by `end_id`, to a new folder. Null texts are empty; doc_id is unique."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_text = encoder(tokenizer_json, spaced=True).encode
         end = np.array([end_id], "<u4").tobytes()
         part, chunk, start = TaskContext.get().partitionId(), 0, 0
         docs, sizes, parts, held = [], [], [], 0
@@ -65,19 +64,20 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
             return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(values, kinds)],
                                               names=["part", "chunk", "start", "doc_ids", "sizes", "planes"])
 
-        for batch in batches:
-            for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text"))):
-                ids = encode_text(text) + end
-                docs.append(doc)
-                sizes.append(len(ids) // 4)
-                parts.append(ids)
-                held += sizes[-1]
-                if held >= CHUNK_IDS or len(sizes) >= CHUNK_IDS // 64:
-                    yield row()
-                    chunk, start = chunk + 1, start + held
-                    docs, sizes, parts, held = [], [], [], 0
-        if docs:
-            yield row()
+        with encoder(tokenizer_json, spaced=True) as words:
+            for batch in batches:
+                for doc, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch.column("text"))):
+                    ids = words.encode(text) + end
+                    docs.append(doc)
+                    sizes.append(len(ids) // 4)
+                    parts.append(ids)
+                    held += sizes[-1]
+                    if held >= CHUNK_IDS or len(sizes) >= CHUNK_IDS // 64:
+                        yield row()
+                        chunk, start = chunk + 1, start + held
+                        docs, sizes, parts, held = [], [], [], 0
+            if docs:
+                yield row()
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -1,8 +1,8 @@
 """Token ids of whole texts, with each distinct word encoded once.
 
 No token of the supported vocabularies reaches across the start of a word, so a
-text's ids are the ids of its words, one after the other. A process keeps the
-ids of the words it has met lately; only others go to the tokenizer.
+text's ids are the ids of its words, one after the other. A task keeps the ids
+of the words it has met lately; only others go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -100,11 +102,18 @@ class WordEncoder:
 _encoders: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def encoder(json: str, spaced: bool) -> WordEncoder:
-    """This process's encoder for a tokenizer."""
+@contextmanager
+def encoder(json: str, spaced: bool) -> Iterator[WordEncoder]:
+    """This process's encoder for a tokenizer. It forgets its words at the end of
+    a task, as the process goes on to serve other jobs."""
     if (json, spaced) not in _encoders:
         _encoders[json, spaced] = WordEncoder(json, spaced)
-    return _encoders[json, spaced]
+    found = _encoders[json, spaced]
+    try:
+        yield found
+    finally:
+        found.kept, found.older = {}, {}
+        release_unused()
 
 
 def texts_of(column: pa.Array, step: int = 256):

@@ -8,6 +8,7 @@ Two different words share a hash with probability about 2**-63.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -75,10 +76,15 @@ class Words:
         return np.repeat(np.arange(self.docs), self.counts)
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)   # glibc only
+
+
 def release_unused() -> None:
-    """Hands back what Arrow keeps of earlier batches: a Python worker lives on
-    between tasks, and its executor's memory is shared with others."""
+    """Hands back what Arrow and the C library keep of earlier batches: a Python
+    worker lives on between tasks, and its executor's memory is shared with others."""
     pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
 
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
