@@ -20,6 +20,7 @@ from wardflow.plans import analytics as al
 from wardflow.plans import anomalies as an
 from wardflow.plans import curate as cu
 from wardflow.plans import errors as er
+from wardflow.plans import histories as hs
 from wardflow.plans import kpis as kp
 from wardflow.plans import literal as lt
 from wardflow.plans import profile as pr
@@ -51,7 +52,7 @@ def _curated(spark: SparkSession, root: str) -> tuple[va.Validated, cu.Curated]:
 _stored: dict[tuple[str, str], rf.Warehouse] = {}
 
 
-def stored_warehouse(spark: SparkSession, root: str) -> rf.Warehouse:
+def _stored_warehouse(spark: SparkSession, root: str) -> rf.Warehouse:
     """The session's stored warehouse of a raw folder, with all batches applied.
 
     The first call writes every table to the shared work folder. Later calls
@@ -65,7 +66,7 @@ def stored_warehouse(spark: SparkSession, root: str) -> rf.Warehouse:
 
 
 def _stored_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return stored_warehouse(spark, root).table(name)
+    return _stored_warehouse(spark, root).table(name)
 
 
 # ----------------------------------------------------------- validation
@@ -161,7 +162,7 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_healthcare(spark: SparkSession, root: str) -> DataFrame:
     """The visit fact by natural keys, measures counted once."""
-    w = stored_warehouse(spark, root)
+    w = _stored_warehouse(spark, root)
     return cu.named_fact(*(w.table(t) for t in ("fact_healthcare", "dim_patient", "dim_doctor", "dim_diagnosis", "dim_date")))
 
 
@@ -174,7 +175,7 @@ def fact_healthcare_keyed(spark: SparkSession, root: str) -> DataFrame:
 
 def _view(spark: SparkSession, root: str, name: str, of, dimension: str) -> DataFrame:
     """Publishes a report on the stored fact and one dimension under its name."""
-    w = stored_warehouse(spark, root)
+    w = _stored_warehouse(spark, root)
     return kp.publish(name, of(w.table("fact_healthcare"), w.table(dimension)))
 
 
@@ -629,5 +630,25 @@ def doctor_specialization_history(spark: SparkSession, root: str) -> DataFrame:
 
 def bill_visit_attribution(spark: SparkSession, root: str) -> DataFrame:
     """Every validated bill with the visit it follows."""
-    w = stored_warehouse(spark, root)
+    w = _stored_warehouse(spark, root)
     return rc.attribute_bills(w.table("billing"), w.table("appointments"))
+
+
+# ------------------------------------------------------- through time
+
+def point_in_time_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every visit with the patient's age and city and the doctor's specialization
+    as they stood on its date."""
+    w = _stored_warehouse(spark, root)
+    return hs.visits_as_they_were(w.table("appointments"), w.table("dim_patient"), doctor_specialization_history(spark, root))
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each patient's visits, bills and diagnoses as one numbered sequence."""
+    w = _stored_warehouse(spark, root)
+    return hs.patient_timeline(w.table("appointments"), w.table("billing"), w.table("medical_records"))
+
+
+def refresh_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly visits, no-shows and revenue before and after the next refresh."""
+    return hs.restatement(_raw(spark, root), read_consumed_files(spark, root), cu.dim_date(spark))
