@@ -132,3 +132,24 @@ def test_incremental_refresh_without_pending_files(spark, folder, full_run, tmp_
     files.write.parquet(str(tmp_path / "consumed_files.parquet"))
     got = wh.incremental_refresh(spark, str(tmp_path))
     assert _same(got, full_run.row_counts(ALL))
+
+
+def test_small_refreshes_write_little_and_merge_their_parts(spark, folder, full_run, monkeypatch):
+    """A refresh writes only the patients it brings, and many refreshes leave few folders."""
+    monkeypatch.setattr(rf, "MERGE_EVERY", 3)
+    raw = RawTables(spark, folder)
+    w = rf.Warehouse(spark, tempfile.mkdtemp(prefix="wardflow-small-"))
+    loads = [r[0] for r in raw.patients.select("load_ts").distinct().orderBy("load_ts").collect()]
+    cuts = loads[-7:]
+    for cut in cuts:
+        files = [r[0] for r in raw.patients.where(F.col("load_ts") <= F.lit(str(cut)).cast("timestamp_ntz")).select("src_file").distinct().collect()]
+        before = w.store.last_committed() or 0
+        w.refresh(raw, only_files=spark.createDataFrame([(f,) for f in files], "file_path string"), build_fact=False, detect=False)
+        if before and (before + 1) % 3:
+            part = spark.read.parquet(w.store.path("patients", before + 1))
+            brought = raw.patients.where(F.col("load_ts") == F.lit(str(cut)).cast("timestamp_ntz")).select("patient_id").distinct()
+            assert part.count() == brought.where("patient_id is not null").count()
+    assert _same(w.table("patients"), va.clean_patients(raw.patients))
+    assert w.store.read_parts("consumed_files").count() == len(files)
+    for table in ("patients", "error_log", "consumed_files", "dim_patient"):
+        assert len(os.listdir(os.path.join(w.store.root, table))) <= 5, table

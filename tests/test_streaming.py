@@ -1,5 +1,6 @@
 """Streams survive a stop and a failed micro-batch without loss or repeats."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -77,7 +78,7 @@ def test_stream_restart_and_failed_batch(spark, split_sources, feed, monkeypatch
     def failing(self, batch, batch_id):
         calls["n"] += 1
         if calls["n"] == 1:
-            self.store.write(batch.select(*FEEDS[feed].fields, "load_ts"), "state", batch_id)
+            self.store.write(batch.select(*FEEDS[feed].fields, "load_ts"), self.table, batch_id)
             raise RuntimeError("stopped in the middle of a micro-batch")
         return original(self, batch, batch_id)
 
@@ -167,48 +168,60 @@ def test_ingest_loads_each_file_once(spark):
         assert _same(loader.raw(feed).select(*expected.columns), expected), feed
 
 
-def test_derived_streams_fold_over_many_batches(spark, split_sources):
+@pytest.mark.parametrize("merge_every", [32, 2])
+def test_totals_follow_the_changes_of_many_batches(spark, split_sources, monkeypatch, merge_every):
     from wardflow.plans import anomalies as an
+    monkeypatch.setattr(sf, "MERGE_EVERY", merge_every)
     src, full = split_sources
     raw = RawTables(spark, src)
     work = tempfile.mkdtemp(prefix="wardflow-derived-")
-    q, cleaner = sf.run_feed_stream(spark, full, "appointments", work + "/a",
-                                    on_state=sf.overload_on_state, max_files_per_trigger=1)
+    q, cleaner = sf.run_feed_stream(spark, full, "appointments", work + "/a", sf.doctor_days(), max_files_per_trigger=1)
     q.awaitTermination()
+    assert _same(cleaner.validated(), va.clean_appointments(raw.appointments))
     want = an.overloaded_days(va.clean_appointments(raw.appointments)) \
         .select("doctor_id", "appointment_date", F.col("appointments").cast("bigint"))
-    assert _same(cleaner.store.read("overloaded_days"), want)
-    q, cleaner = sf.run_feed_stream(spark, full, "billing", work + "/b",
-                                    on_state=sf.month_totals_on_state, max_files_per_trigger=1)
+    assert _same(sf.overloaded_days(cleaner), want)
+    q, cleaner = sf.run_feed_stream(spark, full, "billing", work + "/b", sf.billing_months(), max_files_per_trigger=1)
     q.awaitTermination()
-    bills = va.clean_billing(raw.billing)
-    want = bills.groupBy(F.year("billing_date").alias("year"), F.month("billing_date").alias("month")) \
+    want = va.clean_billing(raw.billing).groupBy(F.year("billing_date").alias("year"), F.month("billing_date").alias("month")) \
         .agg(F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("amount"))
-    got = cleaner.store.read("month_totals")
-    assert _same(got.select("year", "month", F.col("bills").cast("bigint"), "amount"),
-                 want.select("year", "month", F.col("bills").cast("bigint"), "amount"))
+    assert _same(cleaner.totals.read(cleaner.store), want)
+
+
+def _land(spark, feed, root, name, rows):
+    f = FEEDS[feed]
+    spark.createDataFrame(rows, f.raw_schema).coalesce(1).write.parquet(os.path.join(root, f"{f.raw_table}.parquet", name))
+
+
+def test_a_late_first_load_takes_the_old_value_back(spark):
+    """The bill's first load arrives last: its amount and month replace the old ones."""
+    early, late = dt.datetime(2026, 1, 5), dt.datetime(2026, 2, 2)
+    root, work = tempfile.mkdtemp(prefix="wardflow-land-"), tempfile.mkdtemp(prefix="wardflow-late-")
+
+    def totals():
+        q, cleaner = sf.run_feed_stream(spark, root, "billing", work, sf.billing_months(), max_files_per_trigger=1)
+        q.awaitTermination()
+        return sorted(tuple(r) for r in cleaner.totals.read(cleaner.store).collect()), cleaner
+
+    _land(spark, "billing", root, "part=0", [("B1", "P1", "2026-02-01", "50", None, late, "x"), ("B2", "P1", "2026-02-01", "7", None, late, "x")])
+    assert totals()[0] == [(2026, 2, 2, 57.0)]
+    _land(spark, "billing", root, "part=1", [("B1", "P1", "2026-01-03", "20", None, early, "y"), ("B2", "P1", "2026-02-01", "7", None, late, "z")])
+    found, cleaner = totals()
+    assert found == [(2026, 1, 1, 20.0), (2026, 2, 1, 7.0)]
+    part = spark.read.parquet(cleaner.store.path("billing", 1))
+    assert [r.billing_id for r in part.collect()] == ["B1"]   # the copy of B2 changes nothing
 
 
 def test_a_file_split_over_two_batches_loads_in_full(spark):
     from wardflow.sources.raw import read_landed_lines
-    from wardflow.streaming.ingest import LineLoader
+    from wardflow.streaming.ingest import ingest_landed_lines
 
     lines = read_landed_lines(spark, data_dir("sf0.001"))
-    whole, parts = (LineLoader(spark, tempfile.mkdtemp(prefix="wardflow-lines-")) for _ in range(2))
-    whole(lines, 0)
-    parts(lines.where("line_no % 2 = 0"), 0)
-    parts(lines.where("line_no % 2 = 1 or line_no < 5"), 1)
-    totals = [sorted((r.src_file, r.rows_loaded, r.rows_skipped) for r in x.summary().collect()) for x in (whole, parts)]
+    totals = []
+    for parts in (["true"], ["line_no % 2 = 0", "line_no % 2 = 1 or line_no < 5"]):
+        landing = tempfile.mkdtemp(prefix="wardflow-landed-")
+        for i, part in enumerate(parts):
+            lines.where(part).coalesce(1).write.parquet(os.path.join(landing, "landed_lines.parquet", f"arrival={i}"))
+        loader = ingest_landed_lines(spark, landing, tempfile.mkdtemp(prefix="wardflow-lines-"), max_files_per_trigger=1)
+        totals.append(sorted((r.src_file, r.rows_loaded, r.rows_skipped) for r in loader.summary().collect()))
     assert totals[0] == totals[1]
-
-
-def test_stored_rows_keep_their_number_of_buckets(spark):
-    from wardflow.sources.raw import RawTables
-    from wardflow.streaming.feeds import FeedCleaner
-
-    bills, root = RawTables(spark, data_dir("sf0.001")).billing, tempfile.mkdtemp(prefix="wardflow-buckets-")
-    half = F.pmod(F.xxhash64("billing_id"), F.lit(2)) == 0
-    FeedCleaner(spark, "billing", root, buckets=4)(bills.where(half), 0)
-    again = FeedCleaner(spark, "billing", root, buckets=7)
-    again(bills.where(~half), 1)
-    assert again.validated().count() == bills.select("billing_id").where("billing_id is not null").distinct().count()

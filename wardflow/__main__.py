@@ -41,8 +41,6 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--raw", required=True)
     stream.add_argument("--store", required=True)
     stream.add_argument("--every", default="1 minute", help="trigger interval")
-    stream.add_argument("--state-buckets", type=int, default=64,
-                        help="hash buckets of each feed's state (about state size / 1 GB)")
 
     ingest = sub.add_parser("ingest", help="load landed CSV files into the raw tables")
     ingest.add_argument("--landing", required=True, help="folder with one sub-folder per feed")
@@ -75,8 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from wardflow.schemas import FEEDS
         from wardflow.streaming.feeds import run_feed_stream
-        queries = [run_feed_stream(spark, args.raw, feed, args.store, processing_time=args.every,
-                                   state_buckets=args.state_buckets)[0] for feed in FEEDS]
+        queries = [run_feed_stream(spark, args.raw, feed, args.store, processing_time=args.every)[0] for feed in FEEDS]
         for q in queries:
             q.awaitTermination()
     return 0

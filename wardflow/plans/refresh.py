@@ -6,13 +6,13 @@ One refresh is one committed run of the store (see plans.store):
    With none, the run is skipped and nothing is written.
 2. Freeze: write the pending raw rows once, so the error log and the merges
    read the very same rows.
-3. Clean: append the run's error rows; merge the frozen rows into each
-   validated table (a new version per changed table).
+3. Clean: append the run's error rows; write the rows that the frozen rows add
+   to each validated table or change in it.
 4. Curate: merge new versions into the patient, doctor and diagnosis
    dimensions (existing keys kept), write the calendar once, rebuild the
    fact in full.
 5. Detect: replace the anomaly log.
-6. Record the consumed files, then commit.
+6. Record the consumed files, then commit. Now and then, parts are merged.
 
 Everything before the commit is invisible to readers; a stop anywhere
 before it is repaired by running again, which redoes the same run number
@@ -32,7 +32,7 @@ from wardflow.plans import anomalies as an
 from wardflow.plans import curate as cu
 from wardflow.plans import errors as er
 from wardflow.plans import validate as va
-from wardflow.plans.store import TableStore
+from wardflow.plans.store import RUN, TableStore
 from wardflow.session import work_root
 from wardflow.schemas import FEEDS
 
@@ -40,12 +40,11 @@ VALIDATED_TABLES = ["patients", "doctors", "appointments", "billing", "medical_r
 CURATED_TABLES = ["dim_patient", "dim_doctor", "dim_diagnosis", "dim_date", "fact_healthcare"]
 # Tables kept as one part per run. The insert-only validated tables are among
 # them: a run only ever adds rows for keys they lack, so it appends those rows
-# instead of rewriting the table.
+# instead of rewriting the table. For patients it appends the changed rows too.
 INSERT_ONLY = ("doctors", "appointments", "billing", "medical_records")
 APPEND_ONLY = ("error_log", "consumed_files") + INSERT_ONLY
-
-
-
+REPLACED = ("dim_patient", "dim_doctor", "dim_diagnosis", "fact_healthcare", "anomaly_log")
+MERGE_EVERY = 16   # runs whose parts are merged into one
 
 @dataclass
 class RunOutcome:
@@ -209,10 +208,14 @@ class Warehouse:
                     return before
                 store.write(new_validated_rows(feed, frozen[feed], before), table, run)
                 return store.read_parts(table, as_of=run)
-            before = store.read(table, as_of=last)
-            if before is not None and counts[feed] == 0:
-                return before
-            return store.write(va.CLEANERS[feed](frozen[feed], before), table, run)
+            key = FEEDS[feed].key
+            before = store.read_latest(table, key, as_of=last)
+            if before is not None:
+                if counts[feed] == 0:
+                    return before
+                before = before.join(frozen[feed].select(key), key, "left_semi")
+            store.write(va.CLEANERS[feed](frozen[feed], before).withColumn(RUN, F.lit(run).cast("bigint")), table, run)
+            return store.read_latest(table, key, as_of=run)
 
         steps = {feed: (lambda feed=feed: merge(feed)) for feed in FEEDS}
         steps["_errors"] = errors
@@ -232,6 +235,11 @@ class Warehouse:
         store.commit(run, run_ts)
         for feed in FEEDS:
             store.drop(f"staging_{feed}", run)
+        for table in REPLACED:
+            store.drop_superseded(table)
+        if run % MERGE_EVERY == 0:
+            in_parallel({t: (lambda t=t: store.merge_parts(t, run, "patient_id" if t == "patients" else None))
+                         for t in ("patients", *APPEND_ONLY)})
         return RunOutcome(run, False, counts)
 
     def _curate(self, frozen: dict[str, DataFrame], v: va.Validated, last: int, run: int,
@@ -265,8 +273,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame | None:
         if name in APPEND_ONLY:
             return self.store.read_parts(name)
+        if name == "patients":
+            return self.store.read_latest(name, "patient_id")
         return self.store.read(name)
 
     def row_counts(self, tables: list[str]) -> DataFrame:
-        return self.store.row_counts(tables, parts=APPEND_ONLY)
+        return self.store.row_counts(tables, self.table)
 

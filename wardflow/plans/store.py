@@ -4,11 +4,14 @@ Parquet cannot be updated in place, and overwriting a path that the same
 plan reads destroys it. So every run writes new folders:
 
     {root}/{table}/run={n}/     one version of a table, or one run's part
+    {root}/{table}/upto={n}/    all parts up to run n, merged into one
     {root}/_commits/run={n}/    written last: run n is committed
 
 A reader of "the table as of run n" takes the newest version at or below the
 last committed run; an append-only table (the error log, the consumed files)
-is the union of the parts of all committed runs. A run that stops before its
+is the union of the parts of all committed runs. A table of changes is kept in
+parts too: each holds the rows that a run added or changed, and the last row
+written for a key counts. A run that stops before its
 commit marker is invisible, and rerunning it under the same number rewrites
 its folders, so a stop and rerun, or a replay, leaves the same end state.
 """
@@ -22,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RUN_DIR = re.compile(r"^run=(\d+)$")
+_MERGED_DIR = re.compile(r"^upto=(\d+)$")
+RUN = "_run"   # in tables of changes: the run that wrote a row
 
 
 class TableStore:
@@ -37,13 +42,13 @@ class TableStore:
     def path(self, table: str, run: int) -> str:
         return f"{self.root}/{table}/run={run}"
 
-    def _runs_with_success(self, table: str) -> list[int]:
+    def _runs_with_success(self, table: str, folder: re.Pattern = _RUN_DIR) -> list[int]:
         base = self._path_cls(f"{self.root}/{table}")
         if not self._fs.exists(base):
             return []
         out = []
         for status in self._fs.listStatus(base):
-            m = _RUN_DIR.match(status.getPath().getName())
+            m = folder.match(status.getPath().getName())
             if m and self._fs.exists(self._path_cls(status.getPath(), "_SUCCESS")):
                 out.append(int(m.group(1)))
         return sorted(out)
@@ -79,12 +84,25 @@ class TableStore:
         return self.spark.read.parquet(self.path(table, version))
 
     def read_parts(self, table: str, as_of: int | None = None) -> DataFrame | None:
-        """All committed parts of an append-only table, or None."""
+        """All committed parts of a table, or None."""
         limit = self.last_committed() if as_of is None else as_of
-        runs = [r for r in self._runs_with_success(table) if limit is not None and r <= limit]
-        if not runs:
+        if limit is None:
+            return None
+        merged = [r for r in self._runs_with_success(table, _MERGED_DIR) if r <= limit][-1:]
+        paths = [f"{self.root}/{table}/upto={r}" for r in merged]
+        paths += [self.path(table, r) for r in self._runs_with_success(table) if (merged or [-1])[0] < r <= limit]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read_latest(self, table: str, key: str, as_of: int | None = None) -> DataFrame | None:
+        """A table of changes as it stands: the last row written for each key. Rows
+        without a key are all kept."""
+        parts = self.read_parts(table, as_of)
+        if parts is None:
             return None
-        return self.spark.read.parquet(*[self.path(table, r) for r in runs])
+        columns = [c for c in parts.columns if c != RUN]
+        last = (parts.where(F.col(key).isNotNull()).groupBy(key)
+                .agg(F.max_by(F.struct(*columns), RUN).alias("_row")).select("_row.*"))
+        return last.unionByName(parts.where(F.col(key).isNull()).select(*columns))
 
     # ------------------------------------------------------------- writes
     def write(self, df: DataFrame, table: str, run: int) -> DataFrame:
@@ -98,80 +116,42 @@ class TableStore:
         self._written.add((table, run))
         return self.spark.read.parquet(target)
 
+    def merge_parts(self, table: str, run: int, key: str | None = None) -> None:
+        """Merges the parts up to a committed run into one, so that readers open few
+        files however many runs there were. With `key`, superseded rows go.
+
+        A stop leaves the parts as they were. Merged parts are removed if this store
+        object wrote them; others stay on disk, but nobody reads them any more.
+        """
+        rows = self.read_latest(table, key, run) if key else self.read_parts(table, run)
+        if rows is None:
+            return
+        if key:
+            rows = rows.withColumn(RUN, F.lit(run).cast("bigint"))
+        rows.write.mode("overwrite").parquet(f"{self.root}/{table}/upto={run}")
+        for r in [r for t, r in self._written if t == table and r <= run]:
+            self.drop(table, r)
+
     def drop(self, table: str, run: int) -> None:
         """Removes what this store object itself wrote for a run, such as staged rows."""
         if (table, run) in self._written:
             self._fs.delete(self._path_cls(self.path(table, run)), True)
             self._written.discard((table, run))
 
-    def row_counts(self, tables: list[str], parts: tuple[str, ...] = ()) -> DataFrame:
-        """One row per table: its name and committed row count."""
+    def drop_superseded(self, table: str) -> None:
+        """Removes the versions of a replaced table that this store object wrote, but
+        for its last two: a report may still be reading the one before."""
+        for run in sorted(r for t, r in self._written if t == table)[:-2]:
+            self.drop(table, run)
+
+    def row_counts(self, tables: list[str], read=None) -> DataFrame:
+        """One row per table: its name and committed row count. `read` returns a
+        table by name, by default its newest version."""
         out = None
         for t in tables:
-            df = self.read_parts(t) if t in parts else self.read(t)
+            df = (read or self.read)(t)
             cnt = (df.agg(F.count(F.lit(1)).alias("rows")) if df is not None
                    else self.spark.range(1).select(F.lit(0).cast("bigint").alias("rows")))
             part = cnt.select(F.lit(t).alias("table_name"), F.col("rows").cast("bigint"))
             out = part if out is None else out.unionByName(part)
         return out
-
-
-class BucketedTable:
-    """A keyed table stored as hash buckets, where a run rewrites only the
-    buckets its new rows fall into.
-
-    Rows live in `{root}/{name}/run={n}/_bucket={b}/`. A small manifest
-    table (bucket, run) records which run holds the current copy of each
-    bucket; it is rewritten each run and has at most `buckets` rows. Reading
-    the table reads each bucket's current folder; reading some buckets
-    touches only those folders, so merging a small batch costs the buckets it
-    hits, not the whole table.
-    """
-
-    def __init__(self, store: TableStore, name: str, bucket_of, buckets: int = 64):
-        self.store = store
-        self.name = name
-        self.bucket_of = bucket_of
-        # The number of buckets belongs to the stored rows: once written it stays.
-        stored = store.read(f"{name}_manifest")
-        stored = stored.select("buckets").first() if stored is not None else None
-        self.buckets = stored["buckets"] if stored else buckets
-
-    def bucket_col(self):
-        return F.pmod(F.xxhash64(self.bucket_of()), F.lit(self.buckets)).cast("int")
-
-    def _manifest(self, as_of: int | None) -> dict[int, int]:
-        m = self.store.read(f"{self.name}_manifest", as_of)
-        return {} if m is None else {int(r["bucket"]): int(r["run"]) for r in m.collect()}
-
-    def _paths(self, manifest: dict[int, int], only=None) -> list[str]:
-        chosen = manifest if only is None else {b: r for b, r in manifest.items() if b in only}
-        return [f"{self.store.path(self.name, r)}/_bucket={b}" for b, r in sorted(chosen.items())]
-
-    def read(self, as_of: int | None = None, only=None) -> DataFrame | None:
-        paths = self._paths(self._manifest(as_of), only)
-        return self.store.spark.read.parquet(*paths) if paths else None
-
-    def touched(self, rows: DataFrame) -> list[int]:
-        """The buckets some of these rows fall into (at most `buckets` values)."""
-        return [int(r[0]) for r in rows.select(self.bucket_col()).distinct().collect()]
-
-    def write(self, rows: DataFrame, run: int, touched: list[int],
-              as_of: int | None = None) -> None:
-        """Replace the touched buckets with `rows` (which must hold all of
-        their rows) as this run's version, and record it in the manifest."""
-        target = self.store.path(self.name, run)
-        rows.withColumn("_bucket", self.bucket_col()).write.mode("overwrite") \
-            .partitionBy("_bucket").parquet(target)
-        written = set()
-        base = self.store._path_cls(target)
-        if self.store._fs.exists(base):
-            for status in self.store._fs.listStatus(base):
-                name = status.getPath().getName()
-                if name.startswith("_bucket="):
-                    written.add(int(name.split("=", 1)[1]))
-        manifest = {b: r for b, r in self._manifest(as_of).items() if b not in set(touched)}
-        manifest.update({b: run for b in written})
-        rows_m = [(b, r, self.buckets) for b, r in sorted(manifest.items())]
-        self.store.write(self.store.spark.createDataFrame(rows_m, "bucket int, run bigint, buckets int"),
-                         f"{self.name}_manifest", run)

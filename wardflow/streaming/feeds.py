@@ -1,16 +1,15 @@
 """Cleaning the raw feeds as streams, micro-batch by micro-batch.
 
-The state kept per feed is a set of raw rows: for every key, just the rows
-that decide its validated value (the first batch's greatest row, and for
-patients also the latest batch's). Merging a micro-batch is reducing the
-union of that state and the new rows with the same rule, so the result does
-not depend on where micro-batch boundaries fall: a raw batch split across
-two micro-batches, or a file arriving late, ends in the same state. The
-validated table is the cleaning function applied to the state.
-
-Each micro-batch writes new state and error parts under its batch id in a
-store folder and commits last, so Spark's replay of an unfinished batch after
-a restart overwrites its own partial output and nothing is lost or repeated.
+Each feed is one query. Its streaming aggregation keeps, for every key, the raw
+rows that decide the validated value: the first load's greatest row, and for
+patients also the last load's. Spark holds that state in the query's checkpoint,
+and a micro-batch hands on only the keys whose deciding rows it changed, next to
+the rows that break the feed's rule. So nothing depends on where micro-batch
+boundaries fall, and a raw row sent again changes nothing.
+
+What comes out is written under the micro-batch's number and committed last:
+changed rows to the validated table, errors to the error log. A replay after a
+stop overwrites its own output, so nothing is lost or repeated.
 """
 
 from __future__ import annotations
@@ -20,124 +19,101 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.picks import batch_order, pick_greatest
+from wardflow.operators.picks import batch_order
 from wardflow.plans import anomalies as an
 from wardflow.plans import errors as er
 from wardflow.plans import validate as va
-from wardflow.plans.store import BucketedTable, TableStore
+from wardflow.plans.store import RUN, TableStore
 from wardflow.schemas import FEEDS
 from wardflow.streaming.sources import stream_table
 
-
-def _raw_shape(picked: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    return picked.select(key, *[F.col(f"_pick.{c}").alias(c) for c in fields],
-                         F.col("_pick.load_ts").alias("load_ts"))
-
-
-def reduce_state(feed: str, rows: DataFrame) -> DataFrame:
-    """The raw rows that decide each key's validated value."""
-    f = FEEDS[feed]
-    fields = list(f.fields[1:])
-    keyed = rows.filter(F.col(f.key).isNotNull())
-    if feed == "medical":
-        keyed = keyed.filter(F.col("patient_id").isNotNull())
-    first = _raw_shape(pick_greatest(keyed, [f.key], [batch_order(earliest_first=True).alias("o"),
-                                                      *fields], carry=["load_ts"]), f.key, fields)
-    if feed == "patients":
-        last = _raw_shape(pick_greatest(keyed, [f.key], ["load_ts", *fields]), f.key, fields)
-        return first.unionByName(last).distinct()
-    if feed == "medical":
-        unkeyed = rows.filter(F.col("record_id").isNull() & F.col("patient_id").isNotNull()) \
-            .select(f.key, *fields, "load_ts")
-        return first.unionByName(unkeyed)
-    return first
-
-
-def validated_from_state(feed: str, state: DataFrame) -> DataFrame:
-    return va.CLEANERS[feed](state)
-
-
 ERROR_FEEDS = {
     "patients": er.patient_errors,
     "appointments": er.appointment_errors,
     "billing": er.billing_errors,
 }
+MERGE_EVERY = 32   # micro-batches whose parts are merged into one
+
 
+def changes(feed: str, raw: DataFrame) -> DataFrame:
+    """What a stream of raw rows changes: raw rows with a column `use`.
 
-def state_bucket_key(feed: str):
-    """The column a feed's state is bucketed by: its key, or for medical
-    records without an id, the patient."""
+    `new` and `changed` rows decide the validated value of a key that the
+    micro-batch brought or changed; `error` rows break the feed's rule.
+    """
     f = FEEDS[feed]
-    if feed == "medical":
-        return lambda: F.coalesce(F.col("record_id"), F.col("patient_id"))
-    return lambda: F.col(f.key)
+    columns = [*f.fields, "load_ts"]
+    now = F.unix_micros(F.current_timestamp())   # one value for a whole micro-batch, also when it is run again
+    rows = (raw.where("patient_id is not null") if feed == "medical" else raw).withColumn("came", now)
+    # Among equal rows the one that came first counts, so that copies change nothing.
+    deciding = {"first": F.max(F.struct(batch_order(), *f.fields[1:], "load_ts", (-F.col("came")).alias("came")))}
+    if feed == "patients":
+        deciding["last"] = F.max(F.struct("load_ts", *f.fields[1:], (-F.col("came")).alias("came")))
+    state = rows.where(F.col(f.key).isNotNull()).groupBy(f.key).agg(
+        F.min("came").alias("seen"), *[pick.alias(name) for name, pick in deciding.items()])
+    changed = F.greatest(*[-F.col(f"{name}.came") for name in deciding], F.lit(0)) == now
+    picked = F.array(*[F.struct(*[F.col(f"{name}.{c}").alias(c) for c in columns[1:]]) for name in deciding])
+    out = (state.where(changed)
+           .select(f.key, F.explode(picked).alias("row"), F.when(F.col("seen") == now, "new").otherwise("changed").alias("use"))
+           .select(f.key, "row.*", "use"))
+    if feed == "medical":   # records without an id load every time they come
+        out = out.unionByName(rows.where("record_id is null").select(*columns, F.lit("new").alias("use")))
+    if feed in ERROR_FEEDS:
+        out = out.unionByName(raw.where(er.ERROR_RULES[feed]()).select(*columns, F.lit("error").alias("use")))
+    return out
 
 
 class FeedCleaner:
-    """foreachBatch handler that keeps one feed's state and error log.
+    """foreachBatch handler that writes one feed's validated table and error log."""
 
-    The state is bucketed by key: a micro-batch reads and rewrites only the
-    buckets its rows fall into.
-    """
-
-    def __init__(self, spark: SparkSession, feed: str, root: str, on_state=None,
-                 buckets: int = 64):
-        self.feed = feed
+    def __init__(self, spark: SparkSession, feed: str, root: str, totals: "Totals | None" = None):
+        self.feed, self.totals = feed, totals
+        self.table, self.key = FEEDS[feed].validated_table, FEEDS[feed].key
         self.store = TableStore(spark, root)
-        self.state_table = BucketedTable(self.store, "state", state_bucket_key(feed), buckets)
-        # on_state(store, before, after, batch_id) sees the touched buckets'
-        # state before and after the micro-batch.
-        self.on_state = on_state
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        store = self.store
-        rows = batch.persist()
+        store, now = self.store, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        if batch_id and batch_id % MERGE_EVERY == 0:   # earlier micro-batches are never run again
+            store.merge_parts(self.table, batch_id - 1, self.key)
+            for table in ["error_log", *([self.totals.table] if self.totals else [])]:
+                store.merge_parts(table, batch_id - 1)
+        rows = batch.persist()   # both outputs read the very same rows
         try:
             if self.feed in ERROR_FEEDS:
-                run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-                errors = ERROR_FEEDS[self.feed](rows, run_ts)
-                store.write(errors, "error_log", batch_id)
-            fields = [c for c in FEEDS[self.feed].fields] + ["load_ts"]
-            incoming = rows.select(*fields)
-            touched = self.state_table.touched(incoming)
-            prev = self.state_table.read(as_of=batch_id - 1, only=set(touched))
-            union = incoming if prev is None else prev.select(*fields).unionByName(incoming)
-            self.state_table.write(reduce_state(self.feed, union), batch_id, touched,
-                                   as_of=batch_id - 1)
-            if self.on_state is not None:
-                after = self.state_table.read(as_of=batch_id, only=set(touched))
-                self.on_state(store, prev, after, batch_id)
-            store.commit(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
+                store.write(ERROR_FEEDS[self.feed](rows.where("use = 'error'"), now), "error_log", batch_id)
+            deciding = rows.where("use <> 'error'")
+            new = store.write(va.CLEANERS[self.feed](deciding).withColumn(RUN, F.lit(batch_id).cast("bigint")), self.table, batch_id)
+            if self.totals:
+                old = None
+                if batch_id and not deciding.where("use = 'changed'").isEmpty():
+                    before = store.read_latest(self.table, self.key, as_of=batch_id - 1)
+                    old = before.join(deciding.where("use = 'changed'").select(self.key), self.key, "left_semi")
+                store.write(self.totals.change(new, old), self.totals.table, batch_id)
+            store.commit(batch_id, now)
         finally:
             rows.unpersist()
 
-    def state(self) -> DataFrame | None:
-        return self.state_table.read()
-
     def validated(self) -> DataFrame | None:
-        s = self.state()
-        return None if s is None else validated_from_state(self.feed, s)
+        return self.store.read_latest(self.table, self.key)
 
     def errors(self) -> DataFrame | None:
         return self.store.read_parts("error_log")
 
 
 def run_feed_stream(spark: SparkSession, raw_root: str, feed: str, work: str,
-                    on_state=None, max_files_per_trigger: int | None = None,
-                    available_now: bool = True, processing_time: str | None = None,
-                    state_buckets: int = 64):
+                    totals: "Totals | None" = None, max_files_per_trigger: int | None = None,
+                    available_now: bool = True, processing_time: str | None = None):
     """Start the cleaning stream of one feed with its own checkpoint.
 
     By default it drains what is there (availableNow) and returns the
     finished query; with `processing_time` it keeps running on that schedule.
-    `state_buckets` sets how finely the state is split; choose it so a bucket
-    stays near a gigabyte (state size / 1 GB), and keep it for the life of the
-    checkpoint, since the state layout depends on it.
+    The session's number of shuffle partitions at the first start is that of the
+    state, for as long as the checkpoint lives.
     """
     f = FEEDS[feed]
-    cleaner = FeedCleaner(spark, feed, f"{work}/{feed}", on_state, buckets=state_buckets)
+    cleaner = FeedCleaner(spark, feed, f"{work}/{feed}", totals)
     source = stream_table(spark, raw_root, f.raw_table, f.raw_schema, max_files_per_trigger)
-    writer = (source.writeStream.foreachBatch(cleaner)
+    writer = (changes(feed, source).writeStream.outputMode("update").foreachBatch(cleaner)
               .option("checkpointLocation", f"{work}/{feed}/_checkpoint")
               .queryName(f"clean_{feed}_{abs(hash(work)) % 10**8}"))
     writer = writer.trigger(processingTime=processing_time) if processing_time \
@@ -146,12 +122,9 @@ def run_feed_stream(spark: SparkSession, raw_root: str, feed: str, work: str,
 
 
 def clean_feeds(spark: SparkSession, raw_root: str, work: str,
-                max_files_per_trigger: int | None = None,
-                state_buckets: int = 64) -> dict[str, "FeedCleaner"]:
-    """Drain all five feed streams; each keeps its own checkpoint and state."""
-    started = {feed: run_feed_stream(spark, raw_root, feed, work,
-                                     max_files_per_trigger=max_files_per_trigger,
-                                     state_buckets=state_buckets)
+                max_files_per_trigger: int | None = None) -> dict[str, FeedCleaner]:
+    """Drain all five feed streams; each keeps its own checkpoint and tables."""
+    started = {feed: run_feed_stream(spark, raw_root, feed, work, max_files_per_trigger=max_files_per_trigger)
                for feed in FEEDS}
     for query, _ in started.values():
         query.awaitTermination()
@@ -160,73 +133,55 @@ def clean_feeds(spark: SparkSession, raw_root: str, work: str,
 
 def feed_counts(spark: SparkSession, cleaners: dict[str, FeedCleaner]) -> DataFrame:
     """Rows per validated table and of the error log."""
-    parts = []
-    for feed, cleaner in cleaners.items():
-        v = cleaner.validated()
-        n = v.agg(F.count(F.lit(1)).alias("rows")) if v is not None else \
-            spark.range(1).select(F.lit(0).alias("rows"))
-        parts.append(n.select(F.lit(FEEDS[feed].validated_table).alias("table_name"),
-                              F.col("rows").cast("bigint")))
-    errors = [c.errors() for c in cleaners.values() if c.errors() is not None]
-    err_rows = None
-    for e in errors:
-        err_rows = e if err_rows is None else err_rows.unionByName(e)
-    n = err_rows.agg(F.count(F.lit(1)).alias("rows")) if err_rows is not None else \
-        spark.range(1).select(F.lit(0).alias("rows"))
-    parts.append(n.select(F.lit("error_log").alias("table_name"), F.col("rows").cast("bigint")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = [(c.table, c.validated()) for c in cleaners.values()]
+    tables += [("error_log", c.errors()) for c in cleaners.values()]
+    every = spark.createDataFrame([(name,) for name in dict(tables)], "table_name string").withColumn("rows", F.lit(0))
+    for name, table in tables:
+        if table is not None:
+            every = every.unionByName(table.select(F.lit(name).alias("table_name"), F.lit(1).alias("rows")))
+    return every.groupBy("table_name").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
-# ----------------------------------------------------- derived streams
+# ------------------------------------------------------- running totals
 
-def _fold(store: TableStore, table: str, batch_id: int, keys: list[str], measures: list[str],
-          before: DataFrame | None, after: DataFrame | None, summarize) -> DataFrame:
-    """Keep `table` = summary of the whole state, by adding the summary of the
-    touched buckets after the micro-batch and subtracting it before.
+class Totals:
+    """Counts and sums over a validated table, kept up to date by its changes.
 
-    The running table has one row per group (doctor-day, month), so each
-    micro-batch costs its own buckets plus that small table.
+    A micro-batch adds the totals of its new rows and takes back those of the rows
+    that they replace; reading adds all changes up.
     """
-    parts = []
-    for state, sign in ((after, 1), (before, -1)):
-        if state is not None:
-            t = summarize(state)
-            parts.append(t.select(*keys, *[(F.col(m) * sign).alias(m) for m in measures]))
-    previous = store.read(table, as_of=batch_id - 1)
-    if previous is not None:
-        parts.append(previous.select(*keys, *measures))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    folded = union.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]) \
-        .filter(F.col(measures[0]) != 0)
-    return store.write(folded, table, batch_id)
-
-
-def overload_on_state(store: TableStore, before, after, batch_id: int) -> None:
-    """Keep appointments per doctor-day of the validated appointments so far,
-    and the overloaded ones among them."""
-    def summarize(state):
-        return validated_from_state("appointments", state) \
-            .groupBy("doctor_id", "appointment_date").agg(F.count(F.lit(1)).alias("appointments"))
-    counts = _fold(store, "doctor_day_counts", batch_id, ["doctor_id", "appointment_date"],
-                   ["appointments"], before, after, summarize)
-    days = counts.filter(F.col("appointments") > an.DOCTOR_DAY_LIMIT)
-    store.write(days.select("doctor_id", "appointment_date",
-                            F.col("appointments").cast("bigint")), "overloaded_days", batch_id)
-
-
-def month_totals_on_state(store: TableStore, before, after, batch_id: int) -> None:
-    """Keep bill counts and amounts per month of the validated bills so far."""
-    def summarize(state):
-        return validated_from_state("billing", state).groupBy(
-            F.year("billing_date").alias("year"), F.month("billing_date").alias("month")).agg(
-            F.count(F.lit(1)).alias("bills"), F.sum("amount").alias("amount"))
-    _fold(store, "month_totals", batch_id, ["year", "month"], ["bills", "amount"],
-                   before, after, summarize)
+
+    def __init__(self, table: str, groups: dict, measures: dict):
+        self.table, self.groups, self.measures = table, groups, measures
+
+    def change(self, new: DataFrame, old: DataFrame | None) -> DataFrame:
+        parts = [(new, 1)] + ([(old, -1)] if old is not None else [])
+        signed = [rows.select(*[c.alias(n) for n, c in self.groups.items()], *[(c * sign).alias(n) for n, c in self.measures.items()])
+                  for rows, sign in parts]
+        every = signed[0] if old is None else signed[0].unionByName(signed[1])
+        return every.groupBy(*self.groups).agg(*[F.sum(n).alias(n) for n in self.measures])
+
+    def read(self, store: TableStore) -> DataFrame:
+        """The totals of all groups that still have a row; the first measure counts rows."""
+        return (store.read_parts(self.table).groupBy(*self.groups).agg(*[F.sum(n).alias(n) for n in self.measures])
+                .where(F.col(next(iter(self.measures))) > 0))
+
+
+def doctor_days() -> Totals:
+    """Validated appointments of each doctor and day."""
+    return Totals("doctor_days", {c: F.col(c) for c in ("doctor_id", "appointment_date")},
+                  {"appointments": F.lit(1).cast("bigint")})
+
+
+def billing_months() -> Totals:
+    """Number and amount of validated bills by month."""
+    return Totals("billing_months", {"year": F.year("billing_date"), "month": F.month("billing_date")},
+                  {"bills": F.lit(1).cast("bigint"), "amount": F.col("amount")})
+
+
+def overloaded_days(cleaner: FeedCleaner) -> DataFrame:
+    """Doctor-days over the limit, from the running totals."""
+    return cleaner.totals.read(cleaner.store).where(F.col("appointments") > an.DOCTOR_DAY_LIMIT)
 
 
 def error_stream(spark: SparkSession, raw_root: str, feed: str, out: str, checkpoint: str,

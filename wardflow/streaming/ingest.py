@@ -1,12 +1,12 @@
 """Loading landed CSV lines into the raw feed tables as a stream.
 
-Each micro-batch parses its lines (see sources.csv_lines), skips lines that
-an earlier batch already loaded, appends the accepted rows of each feed to
-that feed's raw table with the file's landing time as load_ts and its path
-as src_file, and records a per-file summary. Parts are written under the
-micro-batch id and committed last, so a replay after a stop rewrites its own
-output, and the record of loaded lines makes every line load exactly once,
-also when a file's lines arrive in several micro-batches.
+The stream drops lines that came before: Spark keeps file and line number of each
+in the query's state, so that a file landed twice loads once and its lines may
+arrive in several micro-batches. Each micro-batch parses its lines (see
+sources.csv_lines), appends the accepted rows of each feed to that feed's raw
+table with the file's landing time as load_ts and its path as src_file, and
+records a per-file summary. Parts are written under the micro-batch id and
+committed last, so a replay after a stop rewrites its own output.
 """
 
 from __future__ import annotations
@@ -31,20 +31,15 @@ class LineLoader:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        loaded = store.read_parts("loaded_lines", as_of=batch_id - 1)
-        lines = batch.dropDuplicates(["file_path", "line_no"])
-        if loaded is not None:
-            lines = lines.join(loaded, ["file_path", "line_no"], "left_anti")
-        parsed = cl.parse_lines(lines).persist()
+        lines = batch.persist()
         try:
-            accepted = parsed.filter("accepted")
+            accepted = cl.parse_lines(lines).filter("accepted")
             for feed in FEEDS:
                 store.write(cl.feed_rows(accepted, feed), FEEDS[feed].raw_table, batch_id)
             store.write(cl.ingest_summary(lines), "ingest_summary", batch_id)
-            store.write(lines.select("file_path", "line_no"), "loaded_lines", batch_id)
             store.commit(batch_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         finally:
-            parsed.unpersist()
+            lines.unpersist()
 
     def raw(self, feed: str) -> DataFrame | None:
         return self.store.read_parts(FEEDS[feed].raw_table)
@@ -63,7 +58,7 @@ def ingest_landed_lines(spark: SparkSession, landing_root: str, work: str,
     loader = LineLoader(spark, work)
     source = stream_table(spark, landing_root, "landed_lines", LANDED_LINES_SCHEMA,
                           max_files_per_trigger)
-    query = (source.writeStream.foreachBatch(loader)
+    query = (source.dropDuplicates(["file_path", "line_no"]).writeStream.foreachBatch(loader)
              .option("checkpointLocation", f"{work}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -497,21 +497,16 @@ def stream_error_log(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_doctor_overload(spark: SparkSession, root: str) -> DataFrame:
     """Overloaded doctor-days kept up to date as appointment rows stream in."""
-    query, cleaner = sf.run_feed_stream(spark, root, "appointments",
-                                        fresh_dir(spark, "stream-doctor-overload"),
-                                        on_state=sf.overload_on_state)
+    query, cleaner = sf.run_feed_stream(spark, root, "appointments", fresh_dir(spark, "stream-doctor-overload"), sf.doctor_days())
     query.awaitTermination()
-    return cleaner.store.read("overloaded_days")
+    return sf.overloaded_days(cleaner)
 
 
 def stream_billing_month_totals(spark: SparkSession, root: str) -> DataFrame:
     """Monthly bill counts and amounts kept up to date as bills stream in."""
-    query, cleaner = sf.run_feed_stream(spark, root, "billing",
-                                        fresh_dir(spark, "stream-billing-month-totals"),
-                                        on_state=sf.month_totals_on_state)
+    query, cleaner = sf.run_feed_stream(spark, root, "billing", fresh_dir(spark, "stream-billing-month-totals"), sf.billing_months())
     query.awaitTermination()
-    totals = cleaner.store.read("month_totals")
-    return totals.select("year", "month", F.col("bills").cast("bigint"), "amount")
+    return cleaner.totals.read(cleaner.store)
 
 
 def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
