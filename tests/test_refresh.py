@@ -1,6 +1,7 @@
 """The stored refresh: replay changes nothing, a stop before commit heals,
 and many small refreshes equal one big one."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -153,3 +154,32 @@ def test_small_refreshes_write_little_and_merge_their_parts(spark, folder, full_
     assert w.store.read_parts("consumed_files").count() == len(files)
     for table in ("patients", "error_log", "consumed_files", "dim_patient"):
         assert len(os.listdir(os.path.join(w.store.root, table))) <= 5, table
+
+
+def test_a_later_session_reads_what_the_refresh_left(spark, folder, full_run):
+    later = spark.newSession()
+    later.conf.set(wh.STORE_CONF, full_run.store.root)
+    before = sorted(os.path.join(d, f) for d, _, files in os.walk(full_run.store.root) for f in files)
+    report = wh.kpi_noshows(later, "no raw tables needed")
+    scans = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert len(scans) == 2 and any("fact_healthcare" in s for s in scans) and any("dim_doctor" in s for s in scans)
+    assert sorted(map(tuple, report.collect())) == sorted(map(tuple, wh.kpi_noshows(spark, folder).collect()))
+    assert sorted(os.path.join(d, f) for d, _, files in os.walk(full_run.store.root) for f in files) == before
+
+
+def test_a_refresh_reads_recent_loads_only(spark, folder):
+    """After a full refresh, later ones skip older row groups, yet find a late file."""
+    raw = RawTables(spark, folder)
+    newest = raw.patients.agg(F.max("load_ts")).first()[0]
+    w = rf.Warehouse(spark, tempfile.mkdtemp(prefix="wardflow-recent-"))
+    w.refresh(raw, build_fact=False, detect=False)
+    assert w.store.note(1) >= newest.isoformat()
+    plan = w.pending_files(raw, since=w.store.note(1))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "_raw" in line]
+    assert len(scans) == 5 and all("GreaterThanOrEqual(load_ts" in s for s in scans)
+    late = spark.createDataFrame([("P-new", "Ann", "F", "30", "Bonn", newest - dt.timedelta(days=2), "patients/late.csv")], raw.patients.schema)
+    more = {feed: raw[feed].unionByName(late) if feed == "patients" else raw[feed] for feed in FEEDS}
+    outcome = w.refresh(more, build_fact=False, detect=False)
+    assert outcome.pending_rows == {feed: int(feed == "patients") for feed in FEEDS}
+    assert w.table("patients").where("patient_id = 'P-new'").count() == 1
+    assert w.refresh(more).skipped

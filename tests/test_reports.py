@@ -59,3 +59,36 @@ def test_estimated_amount_quantiles(spark):
     march, april = sorted(tuple(r) for r in al.approx_billing_amount_quantiles(table).collect())
     assert march[:3] == (2026, 3, 1000) and abs(march[3] - 500) <= 10 and abs(march[4] - 950) <= 10
     assert april == (2026, 4, 1, 7.0, 7.0)
+
+
+def test_panels_of_any_run_of_months(spark):
+    """D1 sees 3,000 patients, a third of them in two months; D2 one patient once."""
+    from wardflow.plans import analytics as al
+
+    rows = [("D1", f"P{i % 3000}", dt.date(2025, 1 + i // 1000, 3)) for i in range(4000)] * 2
+    rows += [("D2", "P1", dt.date(2024, 2, 29)), (None, "P1", dt.date(2026, 1, 1)), ("D2", None, dt.date(2026, 1, 1))]
+    panels = al.monthly_panels(spark.createDataFrame(rows, "doctor_id string, patient_id string, appointment_date date"))
+    for months in (12, 3):
+        exact = {}
+        for doctor, patient, day in rows:
+            for k in range(months) if doctor and patient else ():
+                at = day.year * 12 + day.month - 1 + k
+                if at <= 2025 * 12 + 3:
+                    exact.setdefault((doctor, at // 12, at % 12 + 1), set()).add(patient)
+        found = {tuple(r)[:3]: r.patients for r in al.panel_size(panels, months).collect()}
+        assert found.keys() == exact.keys()
+        assert all(abs(found[k] - len(exact[k])) <= 0.05 * len(exact[k]) for k in exact)
+
+
+def test_panel_sizes_of_the_stored_visits(spark):
+    folder = data_dir("sf0.001")
+    exact = {}
+    visits = [a for a in wh.clean_appointments(spark, folder).collect() if a.doctor_id and a.patient_id]
+    last = max(a.appointment_date.year * 12 + a.appointment_date.month for a in visits)
+    for a in visits:
+        at = a.appointment_date.year * 12 + a.appointment_date.month
+        for k in range(at, min(at + 12, last + 1)):
+            exact.setdefault((a.doctor_id, (k - 1) // 12, (k - 1) % 12 + 1), set()).add(a.patient_id)
+    found = {tuple(r)[:3]: r.patients for r in wh.doctor_panel_size(spark, folder).collect()}
+    assert found.keys() == exact.keys()
+    assert all(abs(found[k] - len(exact[k])) <= 0.05 * len(exact[k]) for k in exact)

@@ -1,7 +1,7 @@
 """Command line: refresh a stored warehouse, run a job, or keep the streams running.
 
     python -m wardflow refresh --raw RAW_FOLDER --store STORE_FOLDER
-    python -m wardflow job kpi_noshows --raw RAW_FOLDER [--out OUT_FOLDER]
+    python -m wardflow job kpi_noshows --raw RAW_FOLDER [--store STORE_FOLDER] [--out OUT_FOLDER]
     python -m wardflow stream --raw RAW_FOLDER --store STORE_FOLDER --every "1 minute"
     python -m wardflow ingest --landing LANDING --raw RAW_FOLDER --checkpoints FOLDER
 """
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     job = sub.add_parser("job", help="run one job and show or write its result")
     job.add_argument("name", choices=sorted(_jobs()))
     job.add_argument("--raw", required=True)
+    job.add_argument("--store", help="read the warehouse that refresh keeps in this folder")
     job.add_argument("--out", help="write the result here as parquet instead of showing it")
 
     stream = sub.add_parser("stream", help="clean the five feeds continuously")
@@ -60,6 +61,8 @@ def main(argv: list[str] | None = None) -> int:
         print("skipped: nothing pending" if outcome.skipped else f"committed run {outcome.run}",
               outcome.pending_rows)
     elif args.command == "job":
+        if args.store:
+            spark.conf.set(wh.STORE_CONF, args.store)
         df = _jobs()[args.name](spark, args.raw)
         if args.out:
             df.write.mode("overwrite").parquet(args.out)

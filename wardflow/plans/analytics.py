@@ -131,6 +131,32 @@ def approx_distinct_patients_by_doctor_month(appointments: DataFrame,
         F.approx_count_distinct("patient_id", rsd).alias("patients"))
 
 
+SKETCH_BITS = 14   # 2 ** 14 registers: a standard error of 0.8 %
+
+
+def monthly_panels(appointments: DataFrame) -> DataFrame:
+    """A mergeable summary of the patients each doctor saw in each month."""
+    rows = appointments.where("doctor_id is not null and patient_id is not null")
+    return (rows.groupBy("doctor_id", F.trunc("appointment_date", "month").alias("month"))
+            .agg(F.hll_sketch_agg("patient_id", F.lit(SKETCH_BITS)).alias("patients")))
+
+
+def panel_size(panels: DataFrame, months: int = 12) -> DataFrame:
+    """About how many different patients each doctor had in the `months` up to each
+    month, from monthly summaries alone.
+
+    Months without visits appear as long as an earlier one counts; none after the
+    last month of all summaries does.
+    """
+    until = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
+    last = panels.agg(F.max("month")).first()[0]
+    return (panels.select("doctor_id", "patients", "month", until.alias("later"))
+            .withColumn("month", F.add_months("month", F.col("later")))
+            .where(F.col("month") <= F.lit(last))
+            .groupBy("doctor_id", F.year("month").alias("year"), F.month("month").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients")))
+
+
 def approx_billing_amount_quantiles(billing: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact bill count and approximate median and 95th percentile per month.
 

@@ -9,9 +9,10 @@ still built on them.
   ambiguous: that batch's patient merge fails and changes nothing.
 * The other feeds, too, store every copy that the first batch has of a key, so
   a bill or a missed visit sent twice in it counts twice.
-* The patient history re-inserts a changed patient once per earlier row
-  that differs from the new values, so repeated changes leave several
-  current rows.
+* The patient history re-inserts a changed patient once per stored copy and
+  earlier row that differs from the new values, so repeated changes leave
+  several current rows. Their number can double with each change; here a row
+  stands for all its copies and says how many there are.
 * The diagnosis dimension keeps one row per (disease, flag) pair first seen
   together, and the fact joins diagnoses by name, so such a disease doubles
   its fact rows.
@@ -90,10 +91,11 @@ def clean_patients_literal(patients_raw: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------ insert-only feeds
 
-def validate_literal(raw) -> Validated:
-    """The five validated tables with all first copies of a key."""
+def insert_only_literal(raw) -> Validated:
+    """The insert-only tables with all first copies of a key. Patients are left as
+    they were sent; clean_patients_literal has the rule for them."""
     return Validated(
-        patients=clean_patients_literal(raw["patients"]),
+        patients=raw["patients"],
         doctors=va.clean_doctors(raw["doctors"], pick=first_batch_copies),
         appointments=va.clean_appointments(raw["appointments"], pick=first_batch_copies),
         billing=va.clean_billing(raw["billing"], pick=first_batch_copies),
@@ -123,51 +125,49 @@ def stored_records(tables: dict[str, DataFrame]) -> DataFrame:
 
 # -------------------------------------------------------- patient history
 
-# Rows a change inserts: one per earlier row (of any version) whose city or
-# age differs from the new values; the first version inserts one row.
+# Rows that each version inserts: the first one those of the stored copies, a later
+# one as many for each earlier row whose city or age differs from the new values.
 _COPIES = """
-aggregate(versions,
-  named_struct('seen', cast(array() as array<struct<city:string,age:bigint,n:bigint>>),
-               'counts', cast(array() as array<bigint>)),
-  (acc, v) -> named_struct(
-    'seen', concat(acc.seen, array(named_struct('city', v.city, 'age', v.age,
-      'n', if(size(acc.seen) = 0, 1L,
-              aggregate(acc.seen, 0L, (s, x) -> s + if(x.city <> v.city or x.age <> v.age, x.n, 0L)))))),
-    'counts', concat(acc.counts, array(
-      if(size(acc.seen) = 0, 1L,
-         aggregate(acc.seen, 0L, (s, x) -> s + if(x.city <> v.city or x.age <> v.age, x.n, 0L)))))),
-  acc -> acc.counts)
+aggregate(versions, cast(array() as array<struct<city:string,age:bigint,n:decimal(38,0)>>),
+  (seen, v) -> concat(seen, array(named_struct('city', v.city, 'age', v.age, 'n', cast(stored * if(size(seen) = 0, 1,
+    aggregate(seen, cast(0 as decimal(38,0)),
+      (s, x) -> cast(s + if(x.city <> v.city or x.age <> v.age, x.n, 0) as decimal(38,0)))) as decimal(38,0))))),
+  seen -> transform(seen, x -> x.n))
 """
 
 
 def dim_patient_literal(patients_raw: DataFrame) -> DataFrame:
-    """Patient history with the legacy re-insert rule.
+    """Patient history with the legacy re-insert rule: one row for each version,
+    with the number of its `copies`, as a decimal of up to 38 digits.
 
-    Each patient's versions (one per change, at most one per load) are
-    gathered into one array per patient and the copy counts follow from a
-    fold over it; every version row is then repeated that many times.
+    It follows the legacy patient cleaning: batches whose merge failed change
+    nothing, and all rows of a patient's first batch are stored. If those differ,
+    the greatest stands for all of them. Each patient's versions (at most one per
+    load) are gathered into one array, and the copies follow from a fold over it.
     """
-    versions = patient_history(patients_raw)
+    work_root(patients_raw.sparkSession)
+    applied = patients_raw.join(failed_patient_batches(patients_raw), "load_ts", "left_anti")
+    versions = patient_history(applied)
+    sent = applied.where("patient_id is not null").groupBy("patient_id", "load_ts").agg(F.count(F.lit(1)).alias("n"))
+    stored = sent.groupBy("patient_id").agg(F.min_by("n", "load_ts").alias("stored"))
     per_patient = versions.groupBy("patient_id").agg(
         F.sort_array(F.collect_list(F.struct("load_ts", "city", "age"))).alias("versions"))
-    counted = per_patient.select(
-        "patient_id", F.arrays_zip(F.col("versions.load_ts").alias("load_ts"),
-                                   F.expr(_COPIES).alias("copies")).alias("z"))
-    copies = counted.select("patient_id", F.explode("z").alias("c")).select(
-        "patient_id", F.col("c.load_ts").alias("load_ts"), F.col("c.copies").alias("copies"))
-    rows = (versions.join(copies, ["patient_id", "load_ts"])
-            .withColumn("copy_no", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("copies")))))
-    keyed = assign_keys(rows, "patient_sk", ["patient_id", "copy_no"], batch="load_ts")
+    copies = (per_patient.join(stored, "patient_id")
+              .select("patient_id", F.explode(F.arrays_zip(F.col("versions.load_ts").alias("load_ts"), F.expr(_COPIES).alias("copies"))).alias("c"))
+              .select("patient_id", "c.load_ts", "c.copies"))
+    keyed = assign_keys(versions.join(copies, ["patient_id", "load_ts"]), "patient_sk", ["patient_id"], batch="load_ts")
     return keyed.select("patient_sk", "patient_id", "name", "gender", "age", "city",
-                        "start_date", "end_date", "is_current")
+                        "start_date", "end_date", "is_current", "copies")
 
 
 # ------------------------------------------------------------------ fact
 
-def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Validated) -> DataFrame:
+def fact_literal(spark: SparkSession, history: DataFrame, validated: Validated) -> DataFrame:
     """The legacy fact: a visit group's counts stand on every current copy of its
     patient, every stored copy of its doctor and every diagnosis row of the
     patient's diseases, and the day's bills stand on each of these rows again.
+    One row stands for all `copies` of the patient, whose `history` is that of
+    dim_patient_literal.
 
     Visits, diseases and bills are each reduced to their own key first; the
     repeats only arise when they are put together.
@@ -181,7 +181,7 @@ def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Valida
     names = validated.medical.select("patient_id", F.col("disease").alias("disease_name")).distinct()
     illnesses = names.join(dim_diagnosis_pairs(validated.medical).drop("chronic_flag"), "disease_name", "left")
 
-    copies = dim_patient_literal(patients_raw).where("is_current").select("patient_id", "patient_sk")
+    copies = history.where("is_current").select("patient_id", "patient_sk", "copies")
     doctors = dim_doctor(validated.doctors).select("doctor_id", "doctor_sk")
     days = F.broadcast(dim_date(spark).select("full_date", "date_sk"))
     rows = (visits.join(days, "full_date").join(doctors, "doctor_id")
@@ -189,15 +189,18 @@ def fact_literal(spark: SparkSession, patients_raw: DataFrame, validated: Valida
             .join(copies, "patient_id").join(illnesses, "patient_id", "left"))
     return rows.select("patient_sk", "doctor_sk", "date_sk", "diagnosis_sk", "patient_id", "doctor_id",
                        "full_date", "disease_name", "appointment_count", "no_show_count",
-                       F.coalesce("billed", F.lit(0.0)).cast("decimal(12,2)").alias("billing_amount"))
+                       F.coalesce("billed", F.lit(0.0)).cast("decimal(12,2)").alias("billing_amount"), "copies")
 
 
 def patient_360_literal(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    """Per (patient_id, name) of the joined patient row: the legacy sums."""
-    t = (fact.drop("patient_id").join(dim_patient.select("patient_sk", "patient_id", "name"),
-                                      "patient_sk")
+    """Per (patient_id, name) of the joined patient row: the legacy sums over all copies."""
+    def total(measure: str, kind: str = "decimal(38,0)"):
+        return F.sum((F.col(measure) * F.col("copies")).cast(kind)).cast(kind)
+
+    t = (fact.drop("patient_id").join(dim_patient.select("patient_sk", "patient_id", "name"), "patient_sk")
          .groupBy("patient_id", "name").agg(
-             F.sum("appointment_count").cast("bigint").alias("total_visits"),
-             F.sum("billing_amount").cast("decimal(22,2)").alias("total_revenue"),
-             F.sum("no_show_count").cast("bigint").alias("total_no_shows")))
-    return t.withColumn("no_show_rate", pct("total_no_shows", "total_visits"))
+             total("appointment_count").alias("total_visits"), total("billing_amount", "decimal(38,2)").alias("total_revenue"),
+             total("no_show_count").alias("total_no_shows"),
+             F.sum("appointment_count").alias("_visits"), F.sum("no_show_count").alias("_missed")))
+    # A patient's current version has one number of copies, so the rate doesn't need them.
+    return t.withColumn("no_show_rate", pct("_missed", "_visits")).drop("_missed", "_visits")

@@ -45,6 +45,7 @@ INSERT_ONLY = ("doctors", "appointments", "billing", "medical_records")
 APPEND_ONLY = ("error_log", "consumed_files") + INSERT_ONLY
 REPLACED = ("dim_patient", "dim_doctor", "dim_diagnosis", "fact_healthcare", "anomaly_log")
 MERGE_EVERY = 16   # runs whose parts are merged into one
+LOAD_SLACK = dt.timedelta(days=7)   # a load is complete this long after its load_ts at the latest
 
 @dataclass
 class RunOutcome:
@@ -118,14 +119,15 @@ class Warehouse:
         return out.distinct()
 
     def pending_files(self, raw, earlier: DataFrame | None = None,
-                      only_files: DataFrame | None = None) -> DataFrame:
+                      only_files: DataFrame | None = None, since: str = "") -> DataFrame:
         """One row per raw file not yet consumed: feed, src_file, first load
-        time and rows. Only two columns of each raw table are read, and files
-        are few next to rows."""
+        time and rows. Only two columns of each raw table are read, and of them only
+        loads from `since` on; files are few next to rows."""
         consumed = self.consumed(earlier)
         parts = []
         for feed in FEEDS:
-            files = raw[feed].groupBy("src_file").agg(
+            rows = raw[feed].where(F.col("load_ts") >= F.lit(since).cast("timestamp_ntz")) if since else raw[feed]
+            files = rows.groupBy("src_file").agg(
                 F.min("load_ts").alias("load_ts"), F.count(F.lit(1)).alias("rows"))
             parts.append(files.select(F.lit(feed).alias("feed"), "src_file", "load_ts", "rows"))
         files = parts[0]
@@ -175,9 +177,12 @@ class Warehouse:
         work_root(self.spark)
         last = store.last_committed() or 0
         run = last + 1
-        files = self.pending_files(raw, earlier_consumed, only_files).checkpoint()
+        # Each commit notes up to which load nothing is left to do.
+        done_until = store.note(last)
+        since = str(dt.datetime.fromisoformat(done_until) - LOAD_SLACK) if done_until else ""
+        files = self.pending_files(raw, earlier_consumed, only_files, since).checkpoint()
         per_feed = {r["feed"]: r for r in files.groupBy("feed").agg(
-            F.sum("rows").alias("rows"), F.min("load_ts").alias("start")).collect()}
+            F.sum("rows").alias("rows"), F.min("load_ts").alias("start"), F.max("load_ts").alias("end")).collect()}
         counts = {feed: int(per_feed[feed]["rows"]) if feed in per_feed else 0 for feed in FEEDS}
         if not any(counts.values()):
             return RunOutcome(last, True, counts)
@@ -232,7 +237,9 @@ class Warehouse:
                 an.anomaly_log(v.billing, v.appointments, run_ts), "anomaly_log", run)
         if later:
             in_parallel(later)
-        store.commit(run, run_ts)
+        if only_files is None and earlier_consumed is None:
+            done_until = max(done_until, *[r["end"].isoformat() for r in per_feed.values()])
+        store.commit(run, run_ts, done_until)
         for feed in FEEDS:
             store.drop(f"staging_{feed}", run)
         for table in REPLACED:

@@ -67,6 +67,12 @@ class TableStore:
         (self.spark.createDataFrame(row, "run bigint, committed_ts timestamp_ntz, note string")
          .coalesce(1).write.mode("overwrite").parquet(self.path("_commits", run)))
 
+    def note(self, run: int) -> str:
+        """What the commit of a run noted down; empty for one that isn't there."""
+        if run not in self.committed_runs():
+            return ""
+        return self.spark.read.parquet(self.path("_commits", run)).first()["note"]
+
     # -------------------------------------------------------------- reads
     def has(self, table: str, as_of: int | None = None) -> bool:
         return self.latest_version(table, as_of) is not None

@@ -50,14 +50,23 @@ def _curated(spark: SparkSession, root: str) -> tuple[va.Validated, cu.Curated]:
 
 
 _stored: dict[tuple[str, str], rf.Warehouse] = {}
+STORE_CONF = "spark.wardflow.warehouse"   # the folder of a warehouse that outlasts the session
 
 
 def _stored_warehouse(spark: SparkSession, root: str) -> rf.Warehouse:
-    """The session's stored warehouse of a raw folder, with all batches applied.
+    """The stored warehouse of a raw folder.
 
-    The first call writes every table to the shared work folder. Later calls
-    apply the batches that have come since, or nothing.
+    If the session names a folder for it, reports read what the last refresh left
+    there; only an empty one is built first. Otherwise the session keeps its own:
+    the first call writes every table to the shared work folder, later calls apply
+    the batches that have come since, or nothing.
     """
+    lasting = spark.conf.get(STORE_CONF, None)
+    if lasting:
+        w = rf.Warehouse(spark, lasting)
+        if w.store.last_committed() is None:
+            w.refresh(_raw(spark, root))
+        return w
     key = (spark.sparkContext.applicationId, root)
     if key not in _stored:
         _stored[key] = rf.Warehouse(spark, fresh_dir(spark, "warehouse"))
@@ -535,7 +544,7 @@ def clean_insert_only_literal(spark: SparkSession, root: str) -> DataFrame:
     """Doctors, visits, bills and medical records with every copy that the legacy
     merge inserts: writes the four typed tables and lists their records."""
     store = TableStore(spark, fresh_dir(spark, "legacy-tables"))
-    tables = lt.validate_literal(_raw(spark, root)).as_tables()
+    tables = lt.insert_only_literal(_raw(spark, root)).as_tables()
     return lt.stored_records({name: store.write(table, name, 0) for name, table in tables.items()
                               if name != "patients"})
 
@@ -548,14 +557,14 @@ def dim_patient_literal(spark: SparkSession, root: str) -> DataFrame:
 def fact_healthcare_literal(spark: SparkSession, root: str) -> DataFrame:
     """The visit fact with the legacy repeated measures."""
     raw = _raw(spark, root)
-    return lt.fact_literal(spark, raw.patients, lt.validate_literal(raw))
+    return lt.fact_literal(spark, lt.dim_patient_literal(raw.patients), lt.insert_only_literal(raw))
 
 
 def kpi_patient_360_literal(spark: SparkSession, root: str) -> DataFrame:
     """The patient KPI over the legacy fact and patient history."""
     raw = _raw(spark, root)
-    fact = lt.fact_literal(spark, raw.patients, lt.validate_literal(raw))
-    return lt.patient_360_literal(fact, lt.dim_patient_literal(raw.patients))
+    history = lt.dim_patient_literal(raw.patients)
+    return lt.patient_360_literal(lt.fact_literal(spark, history, lt.insert_only_literal(raw)), history)
 
 
 # ------------------------------------------------------ building blocks
@@ -647,3 +656,10 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
 def refresh_restatement(spark: SparkSession, root: str) -> DataFrame:
     """Monthly visits, no-shows and revenue before and after the next refresh."""
     return hs.restatement(_raw(spark, root), read_consumed_files(spark, root), cu.dim_date(spark))
+
+
+def doctor_panel_size(spark: SparkSession, root: str) -> DataFrame:
+    """About how many different patients each doctor had in the twelve months up to
+    each month. Stores a summary for each doctor and month and answers from those."""
+    store = TableStore(spark, fresh_dir(spark, "doctor-panels"))
+    return al.panel_size(store.write(al.monthly_panels(_stored_table(spark, root, "appointments")), "monthly_panels", 1))
