@@ -170,10 +170,10 @@ def test_a_later_session_reads_what_the_refresh_left(spark, folder, full_run):
 def test_a_refresh_reads_recent_loads_only(spark, folder):
     """After a full refresh, later ones skip older row groups, yet find a late file."""
     raw = RawTables(spark, folder)
-    newest = raw.patients.agg(F.max("load_ts")).first()[0]
     w = rf.Warehouse(spark, tempfile.mkdtemp(prefix="wardflow-recent-"))
     w.refresh(raw, build_fact=False, detect=False)
-    assert w.store.note(1) >= newest.isoformat()
+    newest = dt.datetime.fromisoformat(w.store.note(1))
+    assert newest == max(raw[feed].agg(F.max("load_ts")).first()[0] for feed in FEEDS)
     plan = w.pending_files(raw, since=w.store.note(1))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "_raw" in line]
     assert len(scans) == 5 and all("GreaterThanOrEqual(load_ts" in s for s in scans)
