@@ -25,9 +25,10 @@ from wardflow.llm.words import VISIBLE, word_blocks
 
 STATES = 8
 FREQUENT = 30_000      # words with emissions of their own, at most
-START_TEXTS = 1500     # texts that the first model is fitted on
-START_PASSES, PASSES = 20, 2
 PIECE = 512            # longest piece of a text in training; all pieces are used
+START_PIECES = 2000    # about so many pieces, drawn from all texts, fit the first model
+START_PASSES = 20
+PASSES, LEAST_GAIN = 6, 0.001   # passes over all texts end early once the log likelihood rises by less than this share
 CHUNK_TOKENS = 200_000
 PRIOR = 50.0           # expected words that each state borrows from the whole corpus
 END, RARE = 0, 1       # symbols; frequent words follow
@@ -38,6 +39,7 @@ class Model:
     start: np.ndarray      # (states,)
     move: np.ndarray       # (states, states)
     emit: np.ndarray       # (symbols, states)
+    log10: float = 0.0     # of expected counts: the log10 probability of their texts
 
 
 def _columns(ids: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
@@ -79,6 +81,7 @@ def expected_counts(model: Model, ids: np.ndarray, at: np.ndarray) -> Model:
             state = forward[-1][:len(places)] @ model.move if forward else model.start[None]
             state = state * model.emit[ids[places]]
             scales.append(state.sum(1, keepdims=True))
+            found.log10 += float(np.log10(scales[-1]).sum())
             forward.append(state / scales[-1])
         share = [np.zeros(0)] * len(steps)
         after = np.ones((0, len(model.start)))
@@ -106,7 +109,7 @@ def updated(counts: Model, common: np.ndarray) -> Model:
 
 
 def first_model(ids: np.ndarray, at: np.ndarray, common: np.ndarray, states: int, passes: int) -> Model:
-    """A model fitted on a few texts; it starts with a state for each of some of them."""
+    """A model fitted on a few pieces; it starts with a state for each of some of them."""
     random = np.random.default_rng(3)
     emit = np.repeat(common[:, None], states, axis=1)
     filled = np.flatnonzero(np.diff(at) > 20)
@@ -202,9 +205,14 @@ def score_texts(documents: DataFrame, states: int = STATES, frequent: int = FREQ
     numbered = saved(docs.mapInArrow(number, "doc_id long, learn boolean, base double, ids binary, rare array<long>"), "symbols")
     training = numbered.where("learn").select("ids")
 
-    sample = (numbered.where("learn").orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_TEXTS)
-              .select(F.substring("ids", 1, 4 * PIECE).alias("ids")).toArrow())
+    # Every piece of every text is as likely to be drawn, by the hash of its place.
+    last = F.floor((F.length("ids") - 1) / (2 * PIECE))
+    pieces = training.agg(F.sum(last + 1)).first()[0] or 0
+    drawn = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(1 << 40)) < int(START_PIECES / max(pieces, 1) * (1 << 40))
+    sample = (numbered.where("learn").select("doc_id", "ids", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("piece")).where(drawn)
+              .select(F.substring("ids", (F.col("piece") * 2 * PIECE + 1).cast("int"), F.lit(2 * PIECE)).alias("ids")).toArrow())
     model = first_model(*_pieces(sample.column("ids"), PIECE), common, states, START_PASSES if sample.num_rows else 0)
+    likely = -np.inf
     for _ in range(passes):
         shared = spark.sparkContext.broadcast(model)
 
@@ -213,7 +221,7 @@ def score_texts(documents: DataFrame, states: int = STATES, frequent: int = FREQ
             for batch in batches:
                 for i in range(0, batch.num_rows, 2000):
                     counts = expected_counts(shared.value, *_pieces(batch.column("ids").slice(i, 2000), PIECE))
-                    flat = np.concatenate([counts.start[None], counts.move, counts.emit])
+                    flat = np.concatenate([counts.start[None], counts.move, counts.emit, np.full((1, states), counts.log10)])
                     total = flat if total is None else total + flat
             if total is not None:
                 yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.arange(states), len(total))), pa.array(np.tile(np.arange(len(total)), states)),
@@ -223,9 +231,12 @@ def score_texts(documents: DataFrame, states: int = STATES, frequent: int = FREQ
         sums = training.mapInArrow(expect, "state long, row long, n double").groupBy("state", "row").agg(F.sum("n").alias("n")).toArrow()
         if not sums.num_rows:
             break
-        flat = np.zeros((1 + states + len(common), states))
+        flat = np.zeros((2 + states + len(common), states))
         flat[np.asarray(sums.column("row")), np.asarray(sums.column("state"))] = np.asarray(sums.column("n"))
-        model = updated(Model(flat[0], flat[1:1 + states], flat[1 + states:]), common)
+        model = updated(Model(flat[0], flat[1:1 + states], flat[1 + states:-1]), common)
+        before, likely = likely, float(flat[-1, 0])
+        if likely - before < LEAST_GAIN * abs(likely):
+            break
     final = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
