@@ -2,7 +2,7 @@
 
 Each ``<query>.sql`` file is the final SELECT of one query. It reads the raw
 tables by name and may use the common table expressions of
-``warehouse_tables.sql`` (validated tables, dimensions, calendar and fact),
+``warehouse_tables.sql`` (validated tables, dimensions and calendar),
 which ``reference_sql`` puts in front of it. The statements are written
 independently of the Spark code, with row_number windows instead of struct
 maxima, so the two cross-check each other.

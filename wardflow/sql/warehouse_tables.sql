@@ -128,40 +128,3 @@ dim_date AS (
          CAST(year(d) AS INTEGER) AS year, strftime(d, '%a') AS weekday
   FROM (SELECT DATE '2024-01-01' + CAST(i AS INTEGER) AS d FROM range(1000) t(i))
 ),
--- The fact: counts on each visit group's smallest disease, the day's bills
--- on the patient-day's smallest (doctor, disease).
-fact_visits AS (
-  SELECT a.patient_id, a.doctor_id, a.appointment_date AS full_date,
-         count(DISTINCT a.appointment_id) AS appointment_count,
-         sum(CASE WHEN a.status = 'NO_SHOW' THEN 1 ELSE 0 END) AS no_show_count
-  FROM clean_appointments a
-  JOIN dim_patient p ON p.patient_id = a.patient_id AND p.is_current
-  JOIN dim_doctor d ON d.doctor_id = a.doctor_id AND d.is_current
-  JOIN dim_date c ON c.full_date = a.appointment_date
-  GROUP BY a.patient_id, a.doctor_id, a.appointment_date
-),
-fact_rows AS (
-  SELECT v.*, s.disease_name,
-    row_number() OVER (PARTITION BY v.patient_id, v.doctor_id, v.full_date
-                       ORDER BY s.disease_name NULLS FIRST) AS visit_rank,
-    row_number() OVER (PARTITION BY v.patient_id, v.full_date
-                       ORDER BY v.doctor_id, s.disease_name NULLS FIRST) AS day_rank
-  FROM fact_visits v
-  LEFT JOIN (SELECT DISTINCT patient_id, disease AS disease_name FROM clean_medical) s
-    ON s.patient_id = v.patient_id
-),
-fact AS (
-  SELECT p.patient_sk, d.doctor_sk, c.date_sk, g.diagnosis_sk,
-         r.patient_id, r.doctor_id, r.full_date, r.disease_name,
-         CAST(CASE WHEN r.visit_rank = 1 THEN r.appointment_count ELSE 0 END AS BIGINT) AS appointment_count,
-         CAST(CASE WHEN r.visit_rank = 1 THEN r.no_show_count ELSE 0 END AS BIGINT) AS no_show_count,
-         CAST(CASE WHEN r.day_rank = 1 THEN coalesce(b.amount, 0) ELSE 0 END AS DECIMAL(12,2)) AS billing_amount
-  FROM fact_rows r
-  LEFT JOIN (SELECT patient_id, billing_date, sum(amount) AS amount FROM clean_billing
-             GROUP BY patient_id, billing_date) b
-    ON b.patient_id = r.patient_id AND b.billing_date = r.full_date
-  JOIN dim_patient p ON p.patient_id = r.patient_id AND p.is_current
-  JOIN dim_doctor d ON d.doctor_id = r.doctor_id AND d.is_current
-  JOIN dim_date c ON c.full_date = r.full_date
-  LEFT JOIN dim_diagnosis g ON g.disease_name = r.disease_name
-),
