@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wardflow.llm import chat, decontaminate, hidden_markov, licenses
+from wardflow.llm import chat, decontaminate, hidden_markov, license_texts, licenses
 
 
 def test_chats_read_back_as_they_were(spark):
@@ -56,7 +56,7 @@ def test_licence_phrases_at_all_places(spark):
     for i, text in enumerate(texts):
         small = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", small)
-        hits = [(k, label) for phrase, label in licenses.BASE_PHRASES.items() for k in range(len(words))
+        hits = [(k, label) for phrase, label in license_texts.BASE_PHRASES.items() for k in range(len(words))
                 if words[k:k + len(phrase.split())] == phrase.split()]
         row = found[i]
         assert (row.n_words, row.n_base) == (len(words), len(hits))
@@ -67,6 +67,32 @@ def test_licence_phrases_at_all_places(spark):
     assert licenses.scan(docs.limit(0)).isEmpty()
 
 
+def test_licence_texts_and_mentions(spark):
+    """Whole, shortened, re-wrapped and edited licence texts are found; mentions aren't."""
+    rng = random.Random(8)
+    prose = lambda n: " ".join(rng.choice(["the", "of", "to", "software", "license", "and", "use", "river", "copy"]) for _ in range(n))
+    cases = []
+    for label, phrases, text in license_texts.TEXTS:
+        words = text.split()
+        wrapped = "\n".join(" * " + " ".join(words[i:i + 7]) for i in range(0, len(words), 7))
+        edited = list(words)
+        edited[-1:] = ["made", "up", "ending"]
+        cases += [(label, text), (label, f"/*\n{wrapped}\n */\n{prose(300)}"), (label, prose(200) + " " + " ".join(edited))]
+        end = max(text.lower().replace("\n", " ").index(p.lower()) + len(p) for p in phrases)
+        cases.append((label, text.replace("\n", " ")[:end + len(text) // 5]))   # the rest is cut off
+    mentions = ["The MIT license is short, and the Apache License is long.", "Is the Boost Software License like the ISC license?",
+                "It says 'Permission is hereby granted, free of charge', and " + prose(150) + " to deal in the Software without restriction.",
+                "redistribution and use in source and binary forms", prose(2000)]
+    granted = [("mit", "SPDX-License-Identifier: MIT"), ("bsd", "Free under the 3-clause BSD licence... under the 3-Clause BSD License"),
+               ("epl", "made available under the terms of the Eclipse Public License 2.0"), ("isc", "is under an ISC license")]
+    rows = [t for _, t in cases + granted] + mentions
+    found = {r.doc_id: r for r in licenses.scan(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()}
+    for i, (label, text) in enumerate(cases + granted):
+        assert label in found[i].labels.split(","), (label, text)
+    assert [found[len(cases + granted) + i].labels for i in range(len(mentions))] == [""] * len(mentions)
+    assert [found[i].score for i in range(0, len(cases), 4)] == [1] * (len(cases) // 4)
+
+
 def edit_distance_within(item, text):
     row = [0] * (len(text) + 1)
     for i, a in enumerate(item, 1):
