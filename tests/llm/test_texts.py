@@ -145,6 +145,30 @@ def test_items_at_the_start_with_a_character_more_or_less():
                 assert [(f["item_id"], f["edits"] <= 1) for f in index.find(text + rest)] == [(7, True)]
 
 
+def test_items_with_a_shared_opening_and_ending():
+    """Damaged items are found by what they don't share, and without comparing all of them."""
+    rng = random.Random(14)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9)))
+    opening, ending = "read the passage below and answer the question that follows it in one word ", " choose one of the answers a b c or d"
+    items = [(i, opening + " ".join(word() for _ in range(20)) + ending) for i in range(2000)]
+    index = decontaminate.ItemIndex(items)
+    tried = []
+    closest = decontaminate.closest
+    decontaminate.closest = lambda item, text: tried.append(item) or closest(item, text)
+    try:
+        for k in range(0, 2000, 100):
+            text = list(items[k][1])
+            for _ in range(len(text) // decontaminate.CHARS_PER_EDIT):
+                at = rng.randrange(len(text))
+                text[at:at + 1] = rng.choice([[], ["z"], ["z", text[at]]])   # made-up damage, one edit
+            text = " ".join(word() for _ in range(300)) + " " + opening + "".join(text)
+            found = index.find(text)
+            assert k in [f["item_id"] for f in found]
+    finally:
+        decontaminate.closest = closest
+    assert len(tried) < 20 * 40
+
+
 def test_short_items_at_word_borders(spark):
     items = ["What is the capital of France?", "cat", "the cat sat", "a cat", " ?! "]
     docs = ["So: what is the capital of  FRANCE", "what is the capitol of france", "concat cats, cat", "The cat sat", "the cat sats", "a", None]

@@ -1,14 +1,17 @@
 """Benchmark items found in documents, with a few edits allowed.
 
-An item with up to k edits, cut into k + 1 pieces, has at least one piece
-without any. All pieces are searched for at once with one automaton; around each
-hit the item's edit distance is worked out with bit-parallel columns (Myers).
+Of k + 1 pieces of an item with up to k edits, at least one is without any. All
+pieces are searched for at once with one automaton; around each hit the item's
+edit distance is worked out with bit-parallel columns (Myers). Pieces needn't
+cover an item: an opening or ending that many items share is left out, or each of
+its places in a text would have to be compared with all of them.
 Texts are compared by their words in lower case with single spaces between.
 Short items are found only as they are, from one word's start to another's end.
 """
 
 from __future__ import annotations
 
+import os
 import re
 
 import ahocorasick
@@ -20,6 +23,8 @@ from wardflow.llm.tokens import texts_of
 
 CHARS_PER_EDIT = 20        # an item of n characters may have n // 20 edits
 LEAST_WORDS = 8            # shorter items with edits can't be told from ordinary language
+CROWD = 8                  # an opening is shared if more than this many items have it
+LEAST_PIECE = 10           # characters a piece keeps when shared text is left out
 BLOCK_CHARS = 4_000_000    # characters of items that are searched for at once
 
 _WORD = re.compile(r"[^\W_]+")
@@ -29,6 +34,13 @@ def plain(text: str) -> str:
     return " ".join(_WORD.findall(text.lower()))
 
 
+def shared_openings(texts: list[str], crowd: int = CROWD) -> dict[str, int]:
+    """For each different text, how many of its first characters more than `crowd` of them share."""
+    order = sorted(set(texts))
+    common = [len(os.path.commonprefix(pair)) for pair in zip(order, order[crowd:])]
+    return {text: max(common[max(0, i - crowd):i + 1], default=0) for i, text in enumerate(order)}
+
+
 def closest(item: str, text: str) -> tuple[int, int]:
     """Smallest edit distance of `item` to any part of `text`, and where the first such part ends."""
     equal: dict[str, int] = {}
@@ -57,10 +69,16 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple[int, str]], chars_per_edit: int = CHARS_PER_EDIT):
         self.items, pieces = [], {}
+        opening = shared_openings([text for _, text in items])
+        ending = shared_openings([text[::-1] for _, text in items])
         for item_id, text in items:
             words = len(text.split())
             edits = len(text) // chars_per_edit if words >= LEAST_WORDS else 0
-            cuts = [len(text) * k // (edits + 1) for k in range(edits + 2)]
+            # What only this item says, with shared text beside it where that is too short.
+            least = min(len(text), LEAST_PIECE * (edits + 1)) if edits else len(text)
+            first = min(opening[text], len(text) - least)
+            last = max(len(text) - ending[text[::-1]], first + least)
+            cuts = [first + (last - first) * k // (edits + 1) for k in range(edits + 2)]
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self.items), b))
             self.items.append((item_id, text, edits, words))
