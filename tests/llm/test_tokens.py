@@ -1,5 +1,6 @@
 """Token ids, token files and packing: exact round trips."""
 
+import itertools
 import os
 import random
 import zlib
@@ -90,6 +91,28 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     assert len(sequences) <= len(gaps)
 
 
+def test_sums_of_the_lengths_left():
+    rng = np.random.default_rng(3)
+    left = rng.random(41) < 0.4
+    left[0] = False
+    sums = packing.LengthSums(left)
+    for gone in [None, *rng.permutation(np.flatnonzero(left)).tolist()]:
+        if gone:
+            sums.remove(gone)
+            left[gone] = False
+        for k, found in ((2, sums.pairs), (3, sums.triples)):
+            totals = [sum(c) for c in itertools.product(np.flatnonzero(left).tolist(), repeat=k)]
+            assert found.tolist() == [totals.count(s) for s in range(41)]
+
+
+def test_every_gap_of_three_lengths_is_filled():
+    """A gap that only one rare combination fills exactly, among many that don't."""
+    lengths = {3000: 1, 500: 1, 401: 1, 195: 1} | {n: 1 for n in range(1098, 1500, 2)}
+    plan = packing.plan_sequences(lengths)
+    first = plan[plan[:, 3] == plan[plan[:, 0] == 3000][0, 3]]
+    assert first[:, 0].sum() == 4096
+
+
 def test_plans_reach_the_fewest_sequences():
     rng = np.random.default_rng(0)
     lengths, n = np.unique(np.clip(rng.lognormal(6, 1.2, 20000).astype(int), 1, 4096), return_counts=True)

@@ -53,6 +53,27 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, end_id: int = 1, lon
             .mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary"))
 
 
+class LengthSums:
+    """In how many ways, order counted, two and three of the available lengths add up to each sum."""
+
+    def __init__(self, there: np.ndarray):
+        self.there = there.astype(np.int64)
+        self.pairs = np.convolve(self.there, self.there)[:len(there)]
+        self.triples = np.convolve(self.pairs, self.there)[:len(there)]
+
+    def remove(self, length: int) -> None:
+        """Takes out a length that has run out."""
+        size = len(self.there)
+        self.triples[length:] -= 3 * self.pairs[:size - length]
+        if 2 * length < size:
+            self.triples[2 * length:] += 3 * self.there[:size - 2 * length]
+            self.pairs[2 * length] += 1
+        if 3 * length < size:
+            self.triples[3 * length] -= 1
+        self.pairs[length:] -= 2 * self.there[:size - length]
+        self.there[length] = 0
+
+
 def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> np.ndarray:
     """Fills sequences from counts of lengths between 1 and `size`.
 
@@ -62,8 +83,7 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> np.ndarray:
     left = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    there = (left > 0).astype(np.int64)
-    pairs = np.rint(np.convolve(there, there)).astype(np.int64)[:size + 1]   # ordered pairs by their sum
+    sums = LengthSums(left > 0)
     taken = np.zeros(size + 1, np.int64)
     runs, sequence = [], 0
 
@@ -74,17 +94,18 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> np.ndarray:
         """One, two or three available lengths with this sum, longest first."""
         if fits(used + [gap]):
             return [gap]
-        if pairs[gap]:
+        if sums.pairs[gap]:
             a = np.arange(gap - 1, (gap - 1) // 2, -1)
-            for x in a[(left[a] > 0) & (left[gap - a] > 0)][:8].tolist():
+            for x in a[(left[a] > 0) & (left[gap - a] > 0)].tolist():
                 if fits(used + [x, gap - x]):
                     return [x, gap - x]
-        a = np.arange(gap - 2, 0, -1)
-        for x in a[(left[a] > 0) & (pairs[gap - a] > 0)][:8].tolist():
-            b = np.arange(gap - x - 1, (gap - x - 1) // 2, -1)
-            for y in b[(left[b] > 0) & (left[gap - x - b] > 0)][:2].tolist():
-                if fits(used + [x, y, gap - x - y]):
-                    return [x, y, gap - x - y]
+        if sums.triples[gap]:
+            a = np.arange(gap - 2, 0, -1)
+            for x in a[(left[a] > 0) & (sums.pairs[gap - a] > 0)].tolist():
+                b = np.arange(gap - x - 1, (gap - x - 1) // 2, -1)
+                for y in b[(left[b] > 0) & (left[gap - x - b] > 0)].tolist():
+                    if fits(used + [x, y, gap - x - y]):
+                        return [x, y, gap - x - y]
         return None
 
     for longest in range(size, 0, -1):
@@ -110,11 +131,7 @@ def plan_sequences(counts: dict[int, int], size: int = SEQUENCE) -> np.ndarray:
                 offset += x
             for x in set(used):
                 if not left[x]:
-                    others = np.flatnonzero(there[:size + 1 - x])
-                    pairs[x + others] -= 2
-                    if 2 * x <= size:
-                        pairs[2 * x] += 1
-                    there[x] = 0
+                    sums.remove(x)
             sequence += times
     return np.array(sorted(runs), np.int64).reshape(-1, 5)
 
