@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow.llm.embedding_dedup import embedding_groups
-from wardflow.llm.frames import components, join_spread
+from wardflow.llm.frames import components, drawn, join_spread
 from wardflow.llm.order_minhash import near_duplicates
 
 
@@ -127,3 +127,11 @@ def test_join_with_a_frequent_key(spark, how):
     found = sorted(join_spread(rows, counts, ["k"], how).select("i", "first").collect())
     first = {k: keys.index(k) for k in set(keys) if k and k > 0}
     assert found == [(i, first.get(k)) for i, k in enumerate(keys) if how == "left" or k in first]
+
+
+@pytest.mark.parametrize("rows", [0, 7, 300, 9000])
+def test_drawn_rows_have_the_smallest_hashes(spark, rows):
+    table = spark.range(5000).select((F.col("id") * 3).alias("k"))
+    everything = [r.k for r in table.orderBy(F.xxhash64("k")).collect()]
+    assert [r.k for r in drawn(table, "k", rows).collect()] == everything[:rows]
+    assert drawn(table.limit(0), "k", rows).isEmpty()

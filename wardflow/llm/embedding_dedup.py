@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.frames import by_tile, components, in_tiles, join_spread, runs, saved, smallest_reachable
+from wardflow.llm.frames import by_tile, components, drawn, in_tiles, join_spread, runs, saved, smallest_reachable
 
 SAMPLE_ROWS = 8192      # vectors that centroids and codes are fitted on
 LIST_ROWS = 16384       # vectors a list should hold
@@ -122,7 +122,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.98, sample_rows: i
     distinct = saved(distinct, "vectors")
     count = distinct.count()
     # A fixed number of rows, chosen by the hash of the id, fits the quantiser.
-    sample = distinct.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("embedding").toPandas()["embedding"]
+    sample = drawn(distinct, "vec_id", sample_rows).select("embedding").toPandas()["embedding"]
     if not len(sample):
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))

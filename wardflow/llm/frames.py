@@ -24,6 +24,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def drawn(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """The `rows` rows of `df` with the smallest hashes of their `key`.
+
+    Only rows under a limit that about twice as many reach are sorted, so that one
+    task can take them from all partitions.
+    """
+    place = F.xxhash64(key)
+    share = (2 * rows + 100) / max(df.count(), 1)
+    return df.where(place <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(place, key).limit(rows)
+
+
 def likely_among(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows of `df` whose `key` is in `ids`, and a few others.
 

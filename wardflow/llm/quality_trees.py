@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.llm.frames import drawn
 from wardflow.llm.words import word_blocks
 
 FIT_ROWS = 20_000    # labelled rows that the trees are fitted on at most
@@ -121,8 +122,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_rows: int = FIT_ROWS) -> F
     At most `most_rows` labelled documents are used, picked by the hash of their
     id; rows with a null label are left out. None if nothing is labelled.
     """
-    chosen = (labels.where("label is not null").select("doc_id", F.col("label").cast("double").alias("label"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
+    chosen = drawn(labels.where("label is not null").select("doc_id", F.col("label").cast("double").alias("label")), "doc_id", most_rows)
 
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(list(statistics(texts)), pa.list_(pa.float64()))
