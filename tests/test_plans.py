@@ -7,9 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardflow import warehouse as wh
+from wardflow.operators.keys import assign_keys
+from wardflow.plans import analytics as al
 from wardflow.plans import curate as cu
+from wardflow.plans import kpis as kp
 from wardflow.plans import refresh as rf
 from wardflow.plans import validate as va
+from wardflow.plans.store import RUN, TableStore
 from wardflow.sources.raw import RawTables, read_consumed_files
 
 from tests.conftest import data_dir
@@ -82,3 +86,17 @@ def test_kpis_scan_the_fact_and_one_dimension(spark):
     plan = _plan(wh.kpi_patient_360(spark, data_dir("sf0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
     assert len(scans) == 2 and sum("appointment_count" in s for s in scans) == sum("is_current" in s for s in scans) == 1
+
+
+def _where(plan: str, *words: str) -> list[int]:
+    """Lines of a plan with all the words; deeper steps have greater numbers."""
+    return [i for i, line in enumerate(plan.splitlines()) if all(w in line for w in words)]
+
+
+def test_visits_and_bills_move_by_patient_once(spark):
+    days = spark.sql("select 'A1' appointment_id, 'P1' patient_id, 'D1' doctor_id, date'2025-01-06' appointment_date, 'NO_SHOW' status")
+    bills = spark.sql("select 'P1' patient_id, date'2025-01-06' billing_date, 5D amount")
+    v = va.Validated(days.select("patient_id"), days.select("doctor_id"), days, bills, days.selectExpr("patient_id", "'Flu' disease"))
+    fact = cu.build_fact(v, cu.dim_date(spark))
+    assert not _where(_plan(fact), "Exchange hashpartitioning(", "appointment_date")
+    assert [(r.appointment_count, r.no_show_count, r.billing_amount) for r in fact.collect()] == [(1, 1, 5)]

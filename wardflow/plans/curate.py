@@ -131,7 +131,7 @@ def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
 
 # ------------------------------------------------------------------ fact
 
-def build_fact(validated: Validated, calendar: DataFrame) -> DataFrame:
+def build_fact(validated: Validated, calendar: DataFrame, parts: int | None = None) -> DataFrame:
     """The visit fact by natural keys, one row per (patient, doctor, date, disease).
 
     1. An appointment joins when its patient and doctor have current
@@ -143,38 +143,45 @@ def build_fact(validated: Validated, calendar: DataFrame) -> DataFrame:
        nothing is counted twice.
     4. The patient's bills of that day are summed once and go on the
        patient-day's row with the smallest (doctor_id, disease).
+
+    Visits and bills are dealt out by patient together, into `parts` partitions if
+    given; every later step on patients or their days finds its rows in place.
     """
+    by_patient = ([parts] if parts else []) + ["patient_id"]
     patients = validated.patients.select("patient_id")
     doctors = validated.doctors.select("doctor_id")
     # The calendar has a fixed 1,000 rows, so broadcasting it is always safe.
     cal = F.broadcast(calendar.select(F.col("full_date").alias("appointment_date")))
 
-    visits = (validated.appointments
-              .select("appointment_id", "patient_id", "doctor_id", "appointment_date", "status")
-              .join(cal, "appointment_date", "left_semi"))
+    visits = validated.appointments.where("doctor_id is not null").select(
+        "patient_id", "doctor_id", "appointment_date",
+        (F.col("status") == "NO_SHOW").cast("int").alias("_missed"), F.lit(None).cast("double").alias("_amount"))
+    # A bill is a row without a doctor.
+    bills = validated.billing.select(
+        "patient_id", F.lit(None).cast("string").alias("doctor_id"), F.col("billing_date").alias("appointment_date"),
+        F.lit(None).cast("int").alias("_missed"), F.col("amount").alias("_amount"))
+    rows = (visits.unionByName(bills).where("patient_id is not null")
+            .join(cal, "appointment_date", "left_semi").repartition(*by_patient))
     # Validated appointment ids are unique, so a row count is the number of
     # distinct appointments without a second aggregation pass.
-    groups = visits.groupBy("patient_id", "doctor_id", "appointment_date").agg(
+    day = Window.partitionBy("patient_id", "appointment_date")
+    groups = rows.groupBy("patient_id", "doctor_id", "appointment_date").agg(
         F.count(F.lit(1)).alias("appointment_count"),
-        F.sum(F.when(F.col("status") == "NO_SHOW", 1).otherwise(0)).alias("no_show_count"))
+        F.coalesce(F.sum("_missed"), F.lit(0)).alias("no_show_count"),
+        F.sum("_amount").alias("_amount")).withColumn("_day_amount", F.sum("_amount").over(day))
     # Counted before the joins: a doctor who sees a tenth of all visits never
     # has them in one task.
-    groups = groups.join(patients, "patient_id", "left_semi").join(doctors, "doctor_id", "left_semi")
+    groups = (groups.where("doctor_id is not null").drop("_amount")
+              .join(doctors, "doctor_id", "left_semi").join(patients, "patient_id", "left_semi"))
     # The patient-day's smallest doctor, and the patient's smallest disease:
     # one window holds a patient-day's doctors, the other a patient's diseases.
-    groups = groups.withColumn(
-        "_min_doctor", F.min("doctor_id").over(Window.partitionBy("patient_id", "appointment_date")))
+    groups = groups.withColumn("_min_doctor", F.min("doctor_id").over(day))
     diseases = (validated.medical.select("patient_id", F.col("disease").alias("disease_name"))
-                .distinct()
+                .where("patient_id is not null").repartition(*by_patient).distinct()
                 .withColumn("_min_disease",
                             F.min("disease_name").over(Window.partitionBy("patient_id"))))
-    day_bills = (validated.billing
-                 .groupBy("patient_id", F.col("billing_date").alias("appointment_date"))
-                 .agg(F.sum("amount").alias("_day_amount")))
 
-    fanned = (groups
-              .join(diseases, "patient_id", "left")
-              .join(day_bills, ["patient_id", "appointment_date"], "left"))
+    fanned = groups.join(diseases, "patient_id", "left")
     counts_here = F.col("disease_name").eqNullSafe(F.col("_min_disease"))
     bill_here = counts_here & (F.col("doctor_id") == F.col("_min_doctor"))
     return fanned.select(

@@ -44,6 +44,7 @@ CURATED_TABLES = ["dim_patient", "dim_doctor", "dim_diagnosis", "dim_date", "fac
 INSERT_ONLY = ("doctors", "appointments", "billing", "medical_records")
 APPEND_ONLY = ("error_log", "consumed_files") + INSERT_ONLY
 REPLACED = ("dim_patient", "dim_doctor", "dim_diagnosis", "fact_healthcare", "anomaly_log")
+TASK_ROWS = 500_000   # visits and bills that one task turns into fact rows, at most
 MERGE_EVERY = 16   # runs whose parts are merged into one
 LOAD_SLACK = dt.timedelta(days=7)   # a load is complete this long after its load_ts at the latest
 
@@ -272,13 +273,21 @@ class Warehouse:
         })
         if not build_fact:
             return
-        fact = cu.keyed_fact(cu.build_fact(v, dims["calendar"]), dims["patient"], dims["doctor"],
+        fact = cu.keyed_fact(cu.build_fact(v, dims["calendar"], self._fact_parts(v)), dims["patient"], dims["doctor"],
                              dims["diagnosis"], dims["calendar"])
         store.write(fact, "fact_healthcare", run)
 
     # ------------------------------------------------------------ views
     def table(self, name: str) -> DataFrame | None:
         if name in APPEND_ONLY:
+    def _fact_parts(self, v: va.Validated) -> int | None:
+        """Into how many partitions the fact's rows are dealt, so that a task's rows fit
+        in memory; None leaves it to Spark, as for a table of a few tasks' rows."""
+        rows = v.appointments.count() + v.billing.count()
+        if rows <= 4 * TASK_ROWS:
+            return None
+        return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
             return self.store.read_parts(name)
         if name == "patients":
             return self.store.read_latest(name, "patient_id")
