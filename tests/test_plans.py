@@ -100,3 +100,18 @@ def test_visits_and_bills_move_by_patient_once(spark):
     fact = cu.build_fact(v, cu.dim_date(spark))
     assert not _where(_plan(fact), "Exchange hashpartitioning(", "appointment_date")
     assert [(r.appointment_count, r.no_show_count, r.billing_amount) for r in fact.collect()] == [(1, 1, 5)]
+
+
+def test_pending_rows_stay_where_they_are(spark):
+    folder = data_dir("sf0.001")
+    w = rf.Warehouse(spark, tempfile.mkdtemp(prefix="wardflow-plan-"))
+    raw = RawTables(spark, folder)
+    files = w.pending_files(raw).checkpoint()
+    start = files.agg(F.min("load_ts")).first()[0]
+    held = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(w.pending(raw, files, {"appointments": start})["appointments"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
+    assert not _where(plan, "Exchange hashpartitioning(")

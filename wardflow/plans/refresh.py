@@ -155,7 +155,8 @@ class Warehouse:
             if starts.get(feed) is None:
                 out[feed] = rows.limit(0)
                 continue
-            mine = files.filter(F.col("feed") == feed).select("src_file")
+            # Files are few next to rows, so no row moves to find its file.
+            mine = F.broadcast(files.filter(F.col("feed") == feed).select("src_file"))
             start = F.lit(starts[feed].isoformat(sep=" ")).cast("timestamp_ntz")
             out[feed] = rows.filter(F.col("load_ts") >= start) \
                 .join(mine, "src_file", "left_semi")
