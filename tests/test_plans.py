@@ -115,3 +115,12 @@ def test_pending_rows_stay_where_they_are(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", held)
     assert not _where(plan, "Exchange hashpartitioning(")
+
+
+def test_measures_are_summed_below_the_dimension_join(spark):
+    fact = spark.createDataFrame([(1, 1, 1, 1, 0)], "doctor_sk long, patient_sk long, appointment_count long, no_show_count long, billing_amount int")
+    doctors = spark.createDataFrame([(1, "Lee")], "doctor_sk long, doctor_name string")
+    patients = spark.createDataFrame([(1, "P1", "Ann")], "patient_sk long, patient_id string, name string")
+    for report, dimension, key in ((kp.missed, doctors, "doctor_sk"), (kp.noshows, doctors, "doctor_sk"), (kp.patient_360, patients, "patient_sk")):
+        plan = _plan(report(fact, dimension))
+        assert max(_where(plan, "Aggregate", f"keys=[{key}")) > min(_where(plan, "Join"))

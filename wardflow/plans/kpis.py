@@ -34,6 +34,12 @@ def _with_doctor(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     return fact.join(_current(dim_doctor).select("doctor_sk", "doctor_name"), "doctor_sk")
 
 
+def _sums(fact: DataFrame, key: str, *columns: str) -> DataFrame:
+    """The measures summed per key of a dimension. Summed before the join, a doctor
+    with a tenth of all fact rows is one row there."""
+    return fact.groupBy(key).agg(*[F.sum(c).alias(c) for c in columns])
+
+
 def _with_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     # The calendar has a fixed 1,000 rows, so broadcasting it is always safe.
     cal = dim_date.select("date_sk", "year", "month")
@@ -41,7 +47,8 @@ def _with_date(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def _patient_totals(fact: DataFrame, dim_patient: DataFrame) -> DataFrame:
-    return _with_patient(fact, dim_patient).groupBy("patient_id", "name").agg(
+    sums = _sums(fact, "patient_sk", "appointment_count", "billing_amount", "no_show_count")
+    return _with_patient(sums, dim_patient).groupBy("patient_id", "name").agg(
         F.sum("appointment_count").cast("bigint").alias("total_visits"),
         F.sum("billing_amount").alias("total_revenue"),
         F.sum("no_show_count").cast("bigint").alias("total_no_shows"))
@@ -89,7 +96,8 @@ def revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def noshows(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Per doctor name: appointments, missed, rate; highest rate first, nulls first."""
-    t = _with_doctor(fact, dim_doctor).groupBy("doctor_name").agg(
+    sums = _sums(fact, "doctor_sk", "appointment_count", "no_show_count")
+    t = _with_doctor(sums, dim_doctor).groupBy("doctor_name").agg(
         F.sum("appointment_count").cast("bigint").alias("total_appointments"),
         F.sum("no_show_count").cast("bigint").alias("missed"))
     return (t.withColumn("no_show_rate", pct("missed", "total_appointments"))
@@ -116,7 +124,7 @@ def month_revenue(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def missed(fact: DataFrame, dim_doctor: DataFrame) -> DataFrame:
     """Earlier no-show view: missed visits per doctor name."""
-    return _with_doctor(fact, dim_doctor).groupBy("doctor_name").agg(
+    return _with_doctor(_sums(fact, "doctor_sk", "no_show_count"), dim_doctor).groupBy("doctor_name").agg(
         F.sum("no_show_count").cast("bigint").alias("missed"))
 
 
