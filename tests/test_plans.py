@@ -124,3 +124,10 @@ def test_measures_are_summed_below_the_dimension_join(spark):
     for report, dimension, key in ((kp.missed, doctors, "doctor_sk"), (kp.noshows, doctors, "doctor_sk"), (kp.patient_360, patients, "patient_sk")):
         plan = _plan(report(fact, dimension))
         assert max(_where(plan, "Aggregate", f"keys=[{key}")) > min(_where(plan, "Join"))
+
+
+def test_monthly_summaries_move_once(spark):
+    visits = spark.sql("select 'D1' doctor_id, 'P1' patient_id, date'2025-01-06' appointment_date")
+    panels = spark.createDataFrame(al.monthly_panels(visits).collect(), "doctor_id string, month date, patients binary")
+    plan = _plan(al.panel_size(panels))
+    assert min(_where(plan, "Exchange")) > max(_where(plan, "Generate"))

@@ -146,15 +146,21 @@ def panel_size(panels: DataFrame, months: int = 12) -> DataFrame:
     month, from monthly summaries alone.
 
     Months without visits appear as long as an earlier one counts; none after the
-    last month of all summaries does.
+    last month of all summaries does. `panels` has one summary per doctor and month,
+    which moves once: each month's window reads it where the doctor's months lie.
     """
-    until = F.explode(F.sequence(F.lit(0), F.lit(months - 1)))
-    last = panels.agg(F.max("month")).first()[0]
-    return (panels.select("doctor_id", "patients", "month", until.alias("later"))
-            .withColumn("month", F.add_months("month", F.col("later")))
-            .where(F.col("month") <= F.lit(last))
-            .groupBy("doctor_id", F.year("month").alias("year"), F.month("month").alias("month"))
-            .agg(F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("patients")))
+    number = F.year("month") * 12 + F.month("month") - 1
+    last = panels.agg(F.max(number)).first()[0]
+    in_order = Window.partitionBy("doctor_id").orderBy("seen")
+    until = F.least(F.lead("seen").over(in_order) - 1, F.col("seen") + months - 1, F.lit(last))
+    every_month = (panels.select("doctor_id", "patients", number.alias("seen")).withColumn("until", until)
+                   .select("doctor_id", "patients", "seen", F.explode(F.sequence("seen", "until")).alias("at"))
+                   .select("doctor_id", "at", F.when(F.col("at") == F.col("seen"), F.col("patients")).alias("patients")))
+    window = Window.partitionBy("doctor_id").orderBy("at").rangeBetween(1 - months, 0)
+    return (every_month.withColumn("patients", F.hll_union_agg("patients").over(window))
+            .select("doctor_id", F.floor(F.col("at") / 12).cast("int").alias("year"),
+                    (F.col("at") % 12 + 1).cast("int").alias("month"),
+                    F.hll_sketch_estimate("patients").alias("patients")))
 
 
 def approx_billing_amount_quantiles(billing: DataFrame, accuracy: int = 10000) -> DataFrame:
