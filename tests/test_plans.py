@@ -131,3 +131,10 @@ def test_monthly_summaries_move_once(spark):
     panels = spark.createDataFrame(al.monthly_panels(visits).collect(), "doctor_id string, month date, patients binary")
     plan = _plan(al.panel_size(panels))
     assert min(_where(plan, "Exchange")) > max(_where(plan, "Generate"))
+
+
+def test_estimates_use_summaries_that_grow_with_the_patients(spark):
+    visits = spark.sql("select 'D1' doctor_id, 'P1' patient_id, date'2025-01-06' appointment_date")
+    estimates = al.approx_distinct_patients_by_doctor_month(visits)
+    assert _where(_plan(estimates), "ObjectHashAggregate")
+    assert [tuple(r) for r in estimates.collect()] == [("D1", 2025, 1, 1)]

@@ -117,21 +117,20 @@ def chronic_patient_revenue(medical: DataFrame, billing: DataFrame) -> DataFrame
                  F.coalesce(F.sum("_billed"), F.lit(0.0)).alias("revenue")))
 
 
-def approx_distinct_patients_by_doctor_month(appointments: DataFrame,
-                                             rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct patients per (doctor_id, year, month), HyperLogLog++.
+SKETCH_BITS = 14   # 2 ** 14 registers: a standard error of 0.8 %
 
-    With a relative standard deviation of 1%, estimates fall well inside 5%
-    of the exact count; the sketches merge map-side, so a busy doctor never
-    gathers its patient ids in one place.
-    """
-    rows = appointments.filter(F.col("doctor_id").isNotNull() & F.col("patient_id").isNotNull())
-    return rows.groupBy("doctor_id", F.year("appointment_date").alias("year"),
-                        F.month("appointment_date").alias("month")).agg(
-        F.approx_count_distinct("patient_id", rsd).alias("patients"))
 
+def approx_distinct_patients_by_doctor_month(appointments: DataFrame) -> DataFrame:
+    """Estimated distinct patients per (doctor_id, year, month), by HyperLogLog sketches.
 
-SKETCH_BITS = 14   # 2 ** 14 registers: a standard error of 0.8 %
+    With a standard error of 0.8%, estimates fall well inside 5% of the exact
+    count. The sketches merge map-side, so a busy doctor never gathers its patient
+    ids in one place, and each grows with its patients: approx_count_distinct would
+    hold all registers for every doctor and month, however few patients there are.
+    """
+    return monthly_panels(appointments).select(
+        "doctor_id", F.year("month").alias("year"), F.month("month").alias("month"),
+        F.hll_sketch_estimate("patients").alias("patients"))
 
 
 def monthly_panels(appointments: DataFrame) -> DataFrame:
