@@ -138,3 +138,12 @@ def test_estimates_use_summaries_that_grow_with_the_patients(spark):
     estimates = al.approx_distinct_patients_by_doctor_month(visits)
     assert _where(_plan(estimates), "ObjectHashAggregate")
     assert [tuple(r) for r in estimates.collect()] == [("D1", 2025, 1, 1)]
+
+
+def test_patient_states_move_by_patient_once(spark):
+    rows = spark.sql("select 'P1' patient_id, 'Ann' name, 'F' gender, '30' age, 'Loya' city, timestamp_ntz'2025-01-06 02:00:00' load_ts")
+    states = cu.run_patient_states(rows, rows.select("patient_id", "gender"))
+    assert not _where(_plan(states), "Exchange hashpartitioning(", "load_ts")
+    kept = []
+    dim = cu.merge_dim_patient(None, states, lambda versions: kept.append(versions) or versions)
+    assert len(kept) == 1 and [(r.patient_sk, r.patient_id, r.age) for r in dim.collect()] == [(1, "P1", 30)]

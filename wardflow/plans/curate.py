@@ -257,7 +257,8 @@ def run_patient_states(patients_raw: DataFrame, validated_patients: DataFrame) -
     """Per (patient, batch) of the run's rows: the validated state after that
     batch. Gender never changes after insert, so it comes from the validated
     table after the run."""
-    rows = patients_raw.filter(F.col("patient_id").isNotNull())
+    # Dealt out by patient once, for the batches, the join and the history after it.
+    rows = patients_raw.filter(F.col("patient_id").isNotNull()).repartition("patient_id")
     per_batch = rows.groupBy("patient_id", "load_ts").agg(
         F.max(F.struct("name", "gender", "age", "city")).alias("r"))
     genders = validated_patients.select("patient_id", "gender")
@@ -273,13 +274,14 @@ STORED_PATIENT_COLUMNS = ["patient_sk", "patient_id", "name", "gender", "age", "
                           "start_date", "end_date", "is_current", "start_ts"]
 
 
-def merge_dim_patient(dim: DataFrame | None, states: DataFrame) -> DataFrame:
+def merge_dim_patient(dim: DataFrame | None, states: DataFrame, keep=lambda versions: versions) -> DataFrame:
     """Apply the run's patient states to the stored patient dimension.
 
     Only patients touched by the run are re-versioned: their current row is
     put in front of their new states and the history rule runs over that
     short sequence. The stored dimension keeps `start_ts`, the load time of
-    the batch that opened each version.
+    the batch that opened each version. Numbering reads the new versions more than
+    once; `keep` may store them for that and return them read back.
     """
     fresh = states.withColumn("patient_sk", F.lit(None).cast("bigint"))
     if dim is None:
@@ -291,14 +293,16 @@ def merge_dim_patient(dim: DataFrame | None, states: DataFrame) -> DataFrame:
         combined = current.select("patient_id", F.col("start_ts").alias("load_ts"), "name",
                                   "gender", "age", "city", "patient_sk").unionByName(fresh)
         untouched = dim.join(current.select("patient_sk"), "patient_sk", "left_anti")
-    versions = scd2_versions(combined, "patient_id", ["city", "age"]) \
-        .withColumnRenamed("load_ts", "start_ts")
+    versions = keep(scd2_versions(combined, "patient_id", ["city", "age"])
+                    .withColumnRenamed("load_ts", "start_ts"))
     kept = versions.filter(F.col("patient_sk").isNotNull())
     new = assign_keys(versions.filter(F.col("patient_sk").isNull()).drop("patient_sk"),
                       "patient_sk", ["patient_id"], batch="start_ts",
                       start=_max_key(dim, "patient_sk"))
-    out = kept.select(*STORED_PATIENT_COLUMNS).unionByName(new.select(*STORED_PATIENT_COLUMNS))
-    return out if untouched is None else untouched.select(*STORED_PATIENT_COLUMNS).unionByName(out)
+    new = new.select(*STORED_PATIENT_COLUMNS)
+    if untouched is None:
+        return new
+    return untouched.select(*STORED_PATIENT_COLUMNS).unionByName(kept.select(*STORED_PATIENT_COLUMNS)).unionByName(new)
 
 
 STORED_DOCTOR_COLUMNS = ["doctor_sk", "doctor_id", "doctor_name", "specialization",

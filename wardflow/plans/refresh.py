@@ -265,22 +265,21 @@ class Warehouse:
         dims = in_parallel({
             "patient": lambda: store.write(cu.merge_dim_patient(
                 store.read("dim_patient", last),
-                cu.run_patient_states(frozen["patients"], v.patients)), "dim_patient", run),
+                cu.run_patient_states(frozen["patients"], v.patients),
+                lambda versions: store.write(versions, "staging_versions", run)), "dim_patient", run),
             "doctor": lambda: store.write(cu.merge_dim_doctor(store.read("dim_doctor", last),
                                                               v.doctors), "dim_doctor", run),
             "diagnosis": lambda: store.write(cu.merge_dim_diagnosis(
                 store.read("dim_diagnosis", last), new_medical), "dim_diagnosis", run),
             "calendar": calendar,
         })
+        store.drop("staging_versions", run)
         if not build_fact:
             return
         fact = cu.keyed_fact(cu.build_fact(v, dims["calendar"], self._fact_parts(v)), dims["patient"], dims["doctor"],
                              dims["diagnosis"], dims["calendar"])
         store.write(fact, "fact_healthcare", run)
 
-    # ------------------------------------------------------------ views
-    def table(self, name: str) -> DataFrame | None:
-        if name in APPEND_ONLY:
     def _fact_parts(self, v: va.Validated) -> int | None:
         """Into how many partitions the fact's rows are dealt, so that a task's rows fit
         in memory; None leaves it to Spark, as for a table of a few tasks' rows."""
@@ -289,6 +288,9 @@ class Warehouse:
             return None
         return max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
 
+    # ------------------------------------------------------------ views
+    def table(self, name: str) -> DataFrame | None:
+        if name in APPEND_ONLY:
             return self.store.read_parts(name)
         if name == "patients":
             return self.store.read_latest(name, "patient_id")
