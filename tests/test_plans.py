@@ -147,3 +147,10 @@ def test_patient_states_move_by_patient_once(spark):
     kept = []
     dim = cu.merge_dim_patient(None, states, lambda versions: kept.append(versions) or versions)
     assert len(kept) == 1 and [(r.patient_sk, r.patient_id, r.age) for r in dim.collect()] == [(1, "P1", 30)]
+
+
+def test_rows_are_numbered_once_for_their_keys(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "name string, batch int")
+    keyed = assign_keys(rows, "sk", ["name"], batch="batch")
+    assert len(_where(_plan(keyed), "Window [row_number()")) == 1
+    assert sorted(tuple(r) for r in keyed.select("name", "sk").collect()) == [("a", 1), ("b", 2)]

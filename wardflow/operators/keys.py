@@ -51,20 +51,19 @@ def assign_keys(df: DataFrame, key_col: str, identity: Sequence[str],
     order = [F.col(h).asc()] + [F.col(c).asc_nulls_first() for c in identity]
     within = Window.partitionBy(*batch_cols, b).orderBy(*order)
     numbered = with_hash.withColumn("_key_pos", F.row_number().over(within))
-    # Counted from the numbered rows themselves, so both branches share one
-    # shuffle of the input instead of computing it twice.
-    counts = numbered.groupBy(*batch_cols, b).agg(F.max("_key_pos").alias("_key_n"))
+    # Counted where the rows lie: one row per batch and bucket moves.
+    counts = with_hash.groupBy(*batch_cols, b).agg(F.count(F.lit(1)).alias("_key_n"))
     earlier = (Window.unboundedPreceding, -1)
     in_batch = Window.partitionBy(*batch_cols).orderBy(b).rowsBetween(*earlier)
     offsets = counts.select(*batch_cols, b, F.coalesce(F.sum("_key_n").over(in_batch), F.lit(0)).alias("_key_off"))
-    keyed = numbered.join(offsets, [*batch_cols, b])
-    start_col = start if isinstance(start, Column) else F.lit(start)
     if batch:
         # One row per load passes through one partition here, whatever the loads hold.
         loads = counts.groupBy(batch).agg(F.sum("_key_n").alias("_key_n"))
         before = Window.orderBy(batch).rowsBetween(*earlier)
         loads = loads.select(batch, F.coalesce(F.sum("_key_n").over(before), F.lit(0)).alias("_key_start"))
-        keyed = keyed.join(loads, batch)
-        start_col = start_col + F.col("_key_start")
+        offsets = offsets.join(loads, batch).withColumn("_key_off", F.col("_key_off") + F.col("_key_start")).drop("_key_start")
+    # One join on the columns by which the numbered rows already lie together.
+    keyed = numbered.join(offsets, [*batch_cols, b])
+    start_col = start if isinstance(start, Column) else F.lit(start)
     return (keyed.withColumn(key_col, (start_col + F.col("_key_off") + F.col("_key_pos")).cast("bigint"))
-            .drop(h, b, "_key_pos", "_key_off", "_key_start"))
+            .drop(h, b, "_key_pos", "_key_off"))
