@@ -154,3 +154,12 @@ def test_rows_are_numbered_once_for_their_keys(spark):
     keyed = assign_keys(rows, "sk", ["name"], batch="batch")
     assert len(_where(_plan(keyed), "Window [row_number()")) == 1
     assert sorted(tuple(r) for r in keyed.select("name", "sk").collect()) == [("a", 1), ("b", 2)]
+
+
+def test_a_single_part_is_read_without_grouping(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wardflow-plan-"))
+    for run, name in ((1, "Ann"), (2, "Eve")):
+        store.write(spark.createDataFrame([("P1", name, run)], f"patient_id string, name string, {RUN} long"), "patients", run)
+        latest = store.read_latest("patients", "patient_id", as_of=run)
+        assert bool(_where(_plan(latest), "Aggregate")) == (run == 2)
+        assert [tuple(r) for r in latest.collect()] == [("P1", name)]

@@ -89,14 +89,17 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.path(table, version))
 
-    def read_parts(self, table: str, as_of: int | None = None) -> DataFrame | None:
-        """All committed parts of a table, or None."""
+    def _part_paths(self, table: str, as_of: int | None) -> list[str]:
         limit = self.last_committed() if as_of is None else as_of
         if limit is None:
-            return None
+            return []
         merged = [r for r in self._runs_with_success(table, _MERGED_DIR) if r <= limit][-1:]
         paths = [f"{self.root}/{table}/upto={r}" for r in merged]
-        paths += [self.path(table, r) for r in self._runs_with_success(table) if (merged or [-1])[0] < r <= limit]
+        return paths + [self.path(table, r) for r in self._runs_with_success(table) if (merged or [-1])[0] < r <= limit]
+
+    def read_parts(self, table: str, as_of: int | None = None) -> DataFrame | None:
+        """All committed parts of a table, or None."""
+        paths = self._part_paths(table, as_of)
         return self.spark.read.parquet(*paths) if paths else None
 
     def read_latest(self, table: str, key: str, as_of: int | None = None) -> DataFrame | None:
@@ -106,6 +109,8 @@ class TableStore:
         if parts is None:
             return None
         columns = [c for c in parts.columns if c != RUN]
+        if len(self._part_paths(table, as_of)) == 1:   # a part has one row for each key
+            return parts.select(*columns)
         last = (parts.where(F.col(key).isNotNull()).groupBy(key)
                 .agg(F.max_by(F.struct(*columns), RUN).alias("_row")).select("_row.*"))
         return last.unionByName(parts.where(F.col(key).isNull()).select(*columns))
